@@ -1,0 +1,72 @@
+"""Frequent items in bounded memory (mergeable Misra–Gries summaries).
+
+Each task keeps at most ``k`` counters over its slice of the items. When a chunk of items
+pushes it past ``k`` counters, every counter is lowered by the (k+1)-th largest value and
+counters at or below zero are dropped; that value is added to the task's ``slack``. A
+counter therefore undercounts its item by at most the slack, an item without a counter
+occurred at most slack times, and the slack is at most (items of the task)/(k+1)
+(Misra and Gries, 1982; Agarwal et al., "Mergeable summaries", 2012).
+
+Adding the counters of all tasks and the total slack gives an estimate ``est`` with
+c ≤ est ≤ c + N/(k+1) for every item, where N is the number of items. Only the summaries
+(≤ k rows per task) are shuffled; no task ever holds a full frequency table.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarry.workspace import checkpoint_root
+
+SUMMARY_SCHEMA = "item string, count long, slack long, items long"
+
+
+def _summarise(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        slack = 0
+        items = 0
+        for batch in batches:
+            values = batch["item"].dropna()
+            items += len(values)
+            if values.empty:
+                continue
+            counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(counters) > k:
+                cut = int(counters.nlargest(k + 1).iloc[-1])
+                counters = counters - cut
+                counters = counters[counters > 0]
+                slack += cut
+        out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.values.astype("int64")})
+        out["slack"] = 0
+        out["items"] = 0
+        tail = pd.DataFrame({"item": [None], "count": [0], "slack": [slack], "items": [items]})
+        yield pd.concat([out, tail], ignore_index=True)
+
+    return run
+
+
+def frequent_items(items: DataFrame, column: str, support: float, error: float) -> DataFrame:
+    """Items whose estimated count is at least ``support``·N, with ``est_count``.
+
+    Every item occurring at least ``support``·N times is returned, none occurring fewer
+    than (support − error)·N times, and c ≤ est_count ≤ c + error·N.
+    """
+    spark = items.sparkSession
+    k = max(1, math.ceil(2.0 / error))
+    summaries = items.select(F.col(column).cast("string").alias("item")).mapInPandas(_summarise(k), SUMMARY_SCHEMA)
+    checkpoint_root(spark)
+    summaries = summaries.checkpoint(eager=True)
+    totals = summaries.agg(F.sum("slack").alias("slack"), F.sum("items").alias("items")).first()
+    slack, total = int(totals["slack"] or 0), int(totals["items"] or 0)
+    estimates = (
+        summaries.where(F.col("item").isNotNull())
+        .groupBy("item")
+        .agg((F.sum("count") + F.lit(slack)).alias("est_count"))
+    )
+    return estimates.where(F.col("est_count") >= F.lit(support * total)).withColumnRenamed("item", column)
