@@ -21,13 +21,15 @@ STORED_COLUMNS = (*CATEGORICAL, "price", *NUMERIC)
 # The identity, review and location columns the hand-off leaves out.
 DROPPED_COLUMNS = ("id", "name", "host_id", "host_name", "latitude", "longitude", "last_review", "reviews_per_month")
 
-# The 16 listing columns with their types, in table order.
-LISTING_SCHEMA = (
-    "id bigint, name string, host_id bigint, host_name string, neighbourhood_group string, "
-    "neighbourhood string, latitude double, longitude double, room_type string, price int, "
-    "minimum_nights int, number_of_reviews int, last_review date, reviews_per_month double, "
-    "calculated_host_listings_count int, availability_365 int"
+# The 16 listing columns with their SQL types, in table order.
+LISTING_COLUMNS = (
+    ("id", "bigint"), ("name", "string"), ("host_id", "bigint"), ("host_name", "string"),
+    ("neighbourhood_group", "string"), ("neighbourhood", "string"), ("latitude", "double"),
+    ("longitude", "double"), ("room_type", "string"), ("price", "int"), ("minimum_nights", "int"),
+    ("number_of_reviews", "int"), ("last_review", "date"), ("reviews_per_month", "double"),
+    ("calculated_host_listings_count", "int"), ("availability_365", "int"),
 )
+LISTING_SCHEMA = ", ".join(f"{name} {dtype}" for name, dtype in LISTING_COLUMNS)
 
 MIN_AVAILABILITY = 15
 
