@@ -93,10 +93,15 @@ def split_lines(export: DataFrame, codepage: str = "cp1251") -> DataFrame:
 
 
 def parse_export(export: DataFrame, codepage: str = "cp1251") -> DataFrame:
-    """Typed listing rows of every data line: file_name, line_no, received_at and the 16 columns."""
+    """Typed listing rows of every data line: file_name, line_no, received_at and the 16 columns.
+
+    The typed row comes out of a one-row generator (``inline``) so that later filters on
+    typed columns (such as dropping incomplete rows) stay above it: a filter pushed below
+    would repeat the CSV parse for every column it tests. Each line is parsed once.
+    """
     split = split_lines(export, codepage)
-    typed = [typed_field(name, F.col("fields")[name]).alias(name) for name in FIELD_NAMES]
-    return split.select("file_name", "line_no", "received_at", *typed)
+    typed = F.struct(*[typed_field(name, F.col("fields")[name]).alias(name) for name in FIELD_NAMES])
+    return split.select("file_name", "line_no", "received_at", F.inline(F.array(typed)))
 
 
 # Reasons a data line breaks the export format, in the order they are checked.
