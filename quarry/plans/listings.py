@@ -142,15 +142,18 @@ def approx_distinct_hosts(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 def host_listings(listings: DataFrame) -> DataFrame:
     """Distinct listing ids per host, with the stated counts' range.
 
-    Rows are reduced to distinct (host, listing, stated count) first; that step shuffles
-    on all three columns, so a management company with a tenth of all listings spreads
-    over every task instead of landing in one.
+    Rows are first reduced to one per (host, listing), a shuffle on both columns, so a
+    management company with a tenth of all listings spreads over every task instead of
+    landing in one; the per-host step then combines on each task before its shuffle.
     """
-    per_listing = listings.select("host_id", "id", "calculated_host_listings_count").distinct()
+    per_listing = listings.groupBy("host_id", "id").agg(
+        F.min("calculated_host_listings_count").alias("low"),
+        F.max("calculated_host_listings_count").alias("high"),
+    )
     return per_listing.groupBy("host_id").agg(
-        F.count_distinct("id").alias("listings"),
-        F.min("calculated_host_listings_count").alias("stated_min"),
-        F.max("calculated_host_listings_count").alias("stated_max"),
+        F.count(F.lit(1)).alias("listings"),
+        F.min("low").alias("stated_min"),
+        F.max("high").alias("stated_max"),
     )
 
 
