@@ -72,18 +72,29 @@ def create_text_table(
     schema: StructType | str,
     location: str | None = None,
     options: Mapping[str, str] | None = None,
+    stored_as: str = "csv",
 ) -> None:
     """Declare a delimited text table unless it already exists (``CREATE TABLE IF NOT EXISTS``).
 
-    The table is comma-separated CSV by default; an existing table keeps its rows.
+    ``stored_as='csv'`` (the default) is a Spark CSV table that round-trips any text and
+    works with any catalog. ``stored_as='textfile'`` is a Hive text table (comma-delimited,
+    no quoting, so commas inside values split fields); it needs a Hive-enabled session.
+    An existing table keeps its rows.
     """
     ddl = schema if isinstance(schema, str) else ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields
     )
+    where = f" LOCATION '{location}'" if location else ""
+    if stored_as == "textfile":
+        sep = (options or {}).get("sep", ",")
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) ROW FORMAT DELIMITED FIELDS TERMINATED BY '{_sql_text(sep)}' "
+            f"STORED AS TEXTFILE{where}"
+        )
+        return
     opts = dict(HANDOFF_OPTIONS)
     opts.update(options or {})
     rendered = ", ".join(f"'{k}' '{_sql_text(v)}'" for k, v in opts.items())
-    where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING csv OPTIONS ({rendered}){where}")
 
 
