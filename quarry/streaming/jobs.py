@@ -108,10 +108,11 @@ def draw_hourly(
 
     The state is one entry per (hour, run) holding the run's positions seen (at most ten)
     and its extremes, so a repeated (run, pos) row changes nothing and a late row updates
-    its hour whenever it arrives. No watermark drops late rows.
+    its hour whenever it arrives. No watermark drops late rows. Hours are tumbling windows
+    of the stored wall-clock times, independent of the session time zone.
     """
     rows = file_stream(spark, source, files_per_batch=files_per_batch)
-    per_run = rows.groupBy(F.date_trunc("hour", F.col("drawn_at")).alias("window_start"), "run_id").agg(
+    per_run = rows.groupBy(F.window(F.col("drawn_at"), "1 hour").start.alias("window_start"), "run_id").agg(
         F.collect_set("pos").alias("positions"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
