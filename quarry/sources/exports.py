@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.codepage import decode_bytes
-from quarry.functions.keys import canonical_whole_number
+from quarry.functions.keys import canonical_whole_number, is_whole_number
 from quarry.operators.cleaning import LISTING_COLUMNS
 
 FIELD_TYPES = dict(LISTING_COLUMNS)
@@ -111,14 +111,15 @@ QUARANTINE_REASONS = ("short", "long", "no_id", "bad_number", "bad_date")
 def line_problems(width: int = len(FIELD_NAMES)) -> Column:
     """ARRAY<STRING> of the format problems of a split line (empty when it is fine).
 
-    Fields a short line lacks are null and are not type-checked.
+    Fields a short line lacks are null and are not type-checked. A number field is bad
+    when its text is not a whole number (or decimal), whatever its size.
     """
     f = F.col("fields")
 
     def bad(name: str, parsed: Column) -> Column:
         return f[name].isNotNull() & (f[name] != "") & parsed.isNull()
 
-    numbers = [bad(n, whole_number(f[n], FIELD_TYPES[n])) for n in WHOLE_FIELDS]
+    numbers = [bad(n, F.when(is_whole_number(f[n]), F.lit(True))) for n in WHOLE_FIELDS]
     numbers += [bad(n, decimal_number(f[n])) for n in DECIMAL_FIELDS]
     dates = [bad(n, iso_date(f[n])) for n in DATE_FIELDS]
     checks = [

@@ -67,7 +67,9 @@ def load(data_dir: str):
             problems.append("long")
         if padded[0] is None or padded[0] == "":
             problems.append("no_id")
-        if any(padded[i] not in (None, "") and values[n] is None for i, (n, k) in enumerate(FIELDS) if k in ("whole", "decimal")):
+        if any(padded[i] not in (None, "") and not WHOLE.match(padded[i]) for i, (n, k) in enumerate(FIELDS) if k == "whole") or any(
+            padded[i] not in (None, "") and not DECIMAL.match(padded[i]) for i, (n, k) in enumerate(FIELDS) if k == "decimal"
+        ):
             problems.append("bad_number")
         if any(padded[i] not in (None, "") and values[n] is None for i, (n, k) in enumerate(FIELDS) if k == "date"):
             problems.append("bad_date")
