@@ -73,6 +73,26 @@ def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def draw_logging_delay(spark: SparkSession, data_dir: str, late_after_hours: float = 1.0) -> DataFrame:
+    """Per day of drawing: logged rows, rows logged more than ``late_after_hours`` after their
+    draw, and the longest delay in hours.
+
+    The delays show how late rows can arrive in the draw stream, which bounds how long
+    hourly statistics keep changing after their hour has passed.
+    """
+    draws = read_table(spark, data_dir, "number_draws")
+    delay = F.timestamp_diff("MICROSECOND", F.col("drawn_at"), F.col("logged_at")).cast("double") / F.lit(3_600_000_000.0)
+    return (
+        draws.select(F.to_date("drawn_at").alias("draw_date"), delay.alias("delay_hours"))
+        .groupBy("draw_date")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("delay_hours") > F.lit(late_after_hours)).alias("late_rows"),
+            F.max("delay_hours").alias("max_delay_hours"),
+        )
+    )
+
+
 # --- Plain-SQL statements of the same results (DuckDB dialect) -------------------------
 
 OVERALL_MIN_MAX_SQL = """
@@ -96,6 +116,13 @@ FROM range(0, 101) v LEFT JOIN draws d ON d.value = v.range
 GROUP BY v.range
 """
 
+DRAW_LOGGING_DELAY_SQL = """
+SELECT CAST(drawn_at AS DATE) AS draw_date, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(logged_at) - epoch_us(drawn_at) > 3600000000) AS late_rows,
+       max((epoch_us(logged_at) - epoch_us(drawn_at)) / 3600000000.0) AS max_delay_hours
+FROM number_draws GROUP BY ALL
+"""
+
 RUN_COMPLETENESS_SQL = """
 SELECT run_id, count(*) AS logged_rows, count(DISTINCT pos) AS positions,
        count(DISTINCT pos) FILTER (WHERE value IS NULL) AS null_values,

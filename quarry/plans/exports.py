@@ -10,8 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.keys import is_whole_number
 from quarry.operators.upsert import latest_versions, upsert
-from quarry.sources.exports import FIELD_NAMES, parse_export, quarantine_split, snapshot_date
+from quarry.sources.exports import (
+    FIELD_NAMES,
+    FIELD_TYPES,
+    decimal_number,
+    iso_date,
+    parse_export,
+    quarantine_split,
+    snapshot_date,
+    split_lines,
+)
 from quarry.sources.tables import ensure_database, qualified, read_table, save_as_table
 from quarry.workspace import fresh_folder
 
@@ -134,3 +144,39 @@ def export_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.col("listings"), F.lit(0)).alias("listings"),
         "late_files",
     )
+
+
+def export_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot date and listing column: data lines, and how many hold the field empty
+    (or lack it), malformed for its type, or valid.
+
+    A quality profile of the export files, to see which columns and days break the format.
+    Each line is split once and its 16 fields are classified in one pass; the unpivot feeds
+    an aggregation that combines per task before shuffling.
+    """
+    lines = split_lines(read_table(spark, data_dir, "listing_export"))
+    f = F.col("fields")
+
+    def status(name: str):
+        text = f[name]
+        dtype = FIELD_TYPES[name]
+        if dtype in ("int", "bigint"):
+            fits = is_whole_number(text)
+        elif dtype == "double":
+            fits = decimal_number(text).isNotNull()
+        elif dtype == "date":
+            fits = iso_date(text).isNotNull()
+        else:
+            fits = F.lit(True)
+        return F.when(text.isNull() | (text == ""), F.lit("empty")).when(fits, F.lit("valid")).otherwise(F.lit("malformed"))
+
+    cells = lines.select(
+        snapshot_date(F.col("file_name")).alias("snapshot_date"),
+        F.explode(F.array(*[F.struct(F.lit(n).alias("column_name"), status(n).alias("status")) for n in FIELD_NAMES])).alias("c"),
+    ).select("snapshot_date", "c.column_name", "c.status")
+    return cells.groupBy("snapshot_date", "column_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("status") == "empty").alias("empty"),
+        F.count_if(F.col("status") == "malformed").alias("malformed"),
+        F.count_if(F.col("status") == "valid").alias("valid"),
+    )

@@ -103,3 +103,31 @@ def test_snapshot_merge_and_price_changes(spark, case):
             if snapshot[key]["price"] != values["price"]:
                 expected[key] = (snapshot[key]["price"], values["price"], values["price"] - snapshot[key]["price"])
     assert changes == expected
+
+
+def test_field_quality_matches_python_reading(spark, case):
+    data_dir, rows = case
+    kinds = dict(ref.FIELDS)
+    expected = {}
+    for r in rows:
+        fields = ref.split(r["line"])
+        padded = fields + [None] * (len(ref.FIELDS) - len(fields))
+        for i, (name, kind) in enumerate(ref.FIELDS):
+            text = padded[i]
+            if text in (None, ""):
+                state = "empty"
+            elif kind == "whole":
+                state = "valid" if ref.WHOLE.match(text) else "malformed"
+            elif kind == "decimal":
+                state = "valid" if ref.DECIMAL.match(text) else "malformed"
+            elif kind == "date":
+                state = "valid" if ref.typed(name, kind, text) is not None else "malformed"
+            else:
+                state = "valid"
+            key = (ref.snapshot(r["file_name"]), name)
+            counts = expected.setdefault(key, {"lines": 0, "empty": 0, "malformed": 0, "valid": 0})
+            counts["lines"] += 1
+            counts[state] += 1
+    got = {(r.snapshot_date, r.column_name): {"lines": r.lines, "empty": r.empty, "malformed": r.malformed, "valid": r.valid}
+           for r in q.export_field_quality(spark, data_dir).collect()}
+    assert kinds and got == expected

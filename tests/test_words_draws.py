@@ -15,6 +15,7 @@ CASES = [
     (draws.min_max_report, draws.MIN_MAX_REPORT_SQL),
     (draws.value_histogram, draws.VALUE_HISTOGRAM_SQL),
     (draws.run_completeness, draws.RUN_COMPLETENESS_SQL),
+    (draws.draw_logging_delay, draws.DRAW_LOGGING_DELAY_SQL),
     (records.record_messages, records.RECORD_MESSAGES_SQL),
 ]
 
