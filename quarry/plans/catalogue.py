@@ -67,13 +67,10 @@ def coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def coverage_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product type, the makers covered by that type's stock table."""
-    product = read_table(spark, data_dir, "product")
+def all_stock(spark: SparkSession, data_dir: str, columns=("id", "model")) -> DataFrame:
+    """Units of every stock table, tagged with the table (``stock``) and its product ``type``."""
     parts = [
-        covered_makers(product, read_table(spark, data_dir, table), type_value).select(
-            F.lit(type_value).alias("type"), "maker"
-        )
+        read_table(spark, data_dir, table).select(F.lit(table).alias("stock"), F.lit(type_value).alias("type"), *columns)
         for type_value, table in STOCK_TABLES.items()
     ]
     result = parts[0]
@@ -82,6 +79,31 @@ def coverage_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def coverage_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product type, the makers covered by that type's stock table.
+
+    One pass over the catalogue: its rows meet the distinct (type, model) pairs of all
+    stock tables in one join, and coverage is decided per (type, maker).
+    """
+    members = (
+        read_table(spark, data_dir, "product")
+        .where(F.col("type").isin(*STOCK_TABLES))
+        .withColumn("key", model_key(F.col("model")))
+    )
+    present = (
+        all_stock(spark, data_dir, ("model",))
+        .select(F.col("type").alias("stock_type"), F.col("model").cast("bigint").alias("stock_key"))
+        .where(F.col("stock_key").isNotNull())
+        .distinct()
+        .withColumn("present", F.lit(True))
+    )
+    marked = members.join(
+        present, (F.col("type") == F.col("stock_type")) & (F.col("key") == F.col("stock_key")), "left"
+    )
+    missing = F.col("model").isNotNull() & F.col("present").isNull()
+    return marked.groupBy("type", "maker").agg(F.count_if(missing).alias("missing")).where("missing = 0").select("type", "maker")
+
+
 def missing_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PC catalogue models (maker, model as stored) that keep their maker from coverage."""
     members = products_of_type(read_table(spark, data_dir, "product"), "PC").where(F.col("model").isNotNull())
@@ -97,21 +119,24 @@ def orphan_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_type_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock units matching a catalogue model whose type is not the stock table's type."""
-    product = read_table(spark, data_dir, "product").select(model_key(F.col("model")).alias("key"), "type")
-    parts = []
-    for type_value, table in STOCK_TABLES.items():
-        wrong = product.where(F.col("key").isNotNull() & ~F.col("type").eqNullSafe(F.lit(type_value))).distinct()
-        units = read_table(spark, data_dir, table).select("id", "model").where(F.col("model").isNotNull()).distinct()
-        parts.append(
-            units.join(wrong, F.col("model").cast("bigint") == F.col("key"))
-            .select(F.lit(table).alias("stock"), "id", "model", F.col("type").alias("product_type"))
-            .distinct()
-        )
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    """Stock units matching a catalogue model whose type is not the stock table's type.
+
+    All stock tables are matched against the distinct (key, type) pairs of the catalogue in
+    one join.
+    """
+    product = (
+        read_table(spark, data_dir, "product")
+        .select(model_key(F.col("model")).alias("key"), F.col("type").alias("product_type"))
+        .where(F.col("key").isNotNull())
+        .distinct()
+    )
+    units = all_stock(spark, data_dir).where(F.col("model").isNotNull()).distinct()
+    matched = units.join(product, F.col("model").cast("bigint") == F.col("key"))
+    return (
+        matched.where(~F.col("product_type").eqNullSafe(F.col("type")))
+        .select("stock", "id", "model", "product_type")
+        .distinct()
+    )
 
 
 # Problems the catalogue audit reports, in the order they are checked.
@@ -136,19 +161,19 @@ def catalogue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maker_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per type and maker: distinct matching units, their price total and mean price."""
-    product = read_table(spark, data_dir, "product")
-    parts = []
-    for type_value, table in STOCK_TABLES.items():
-        owners = products_of_type(product, type_value).where(F.col("key").isNotNull()).select("maker", "key").distinct()
-        units = read_table(spark, data_dir, table).select("id", "model", "price").where(F.col("model").isNotNull()).distinct()
-        parts.append(
-            units.join(owners, F.col("model").cast("bigint") == F.col("key"))
-            .select(F.lit(type_value).alias("type"), "maker", "id", "price")
-            .distinct()
-        )
-    owned = parts[0]
-    for part in parts[1:]:
-        owned = owned.unionByName(part)
+    owners = (
+        read_table(spark, data_dir, "product")
+        .where(F.col("type").isin(*STOCK_TABLES))
+        .select(F.col("type").alias("owner_type"), "maker", model_key(F.col("model")).alias("key"))
+        .where(F.col("key").isNotNull())
+        .distinct()
+    )
+    units = all_stock(spark, data_dir, ("id", "model", "price")).where(F.col("model").isNotNull()).distinct()
+    owned = (
+        units.join(owners, (F.col("type") == F.col("owner_type")) & (F.col("model").cast("bigint") == F.col("key")))
+        .select("type", "maker", "id", "price")
+        .distinct()
+    )
     return owned.groupBy("type", "maker").agg(
         F.count(F.lit(1)).alias("units"),
         F.sum("price").cast("bigint").alias("total_price"),
