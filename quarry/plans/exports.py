@@ -180,3 +180,167 @@ def export_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("status") == "malformed").alias("malformed"),
         F.count_if(F.col("status") == "valid").alias("valid"),
     )
+
+
+# --- Plain-SQL statements of the same results (DuckDB dialect) -------------------------
+#
+# The lines are decoded byte by byte: bytes below 0x80 are ASCII, the upper half maps
+# through the code page's table (taken from Python's codec, U+FFFD where undefined).
+# Fields are the ';'-separated items of ';' || line, quoted items unquoted.
+
+_UPPER_CODEPOINTS = ", ".join(str(ord(c)) for c in bytes(range(0x80, 0x100)).decode("cp1251", errors="replace"))
+_BYTE = "('0x' || substr(h, 2 * i + 1, 2))::INTEGER"
+
+
+def _typed_sql(name: str, index: int) -> str:
+    field = f"fields[{index + 1}]"
+    dtype = FIELD_TYPES[name]
+    if dtype in ("int", "bigint"):
+        target = "INTEGER" if dtype == "int" else "BIGINT"
+        return f"TRY_CAST(regexp_extract({field}, '^\\s*([+-]?[0-9]+)\\s*$', 1) AS {target}) AS {name}"
+    if dtype == "double":
+        pattern = "^\\s*([+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?)\\s*$"
+        return f"TRY_CAST(NULLIF(regexp_extract({field}, '{pattern}', 1), '') AS DOUBLE) AS {name}"
+    if dtype == "date":
+        return f"CASE WHEN regexp_full_match({field}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({field} AS DATE) END AS {name}"
+    return f"{field} AS {name}"
+
+
+EXPORT_LINES_CTE = f"""
+hexed AS (
+  SELECT file_name, line_no, received_at, hex(raw) AS h, octet_length(raw) AS n FROM listing_export WHERE line_no <> 0
+),
+decoded AS (
+  SELECT file_name, line_no, received_at,
+         array_to_string(list_transform(range(0, n), lambda i: chr(CASE WHEN {_BYTE} < 128 THEN {_BYTE}
+                         ELSE ([{_UPPER_CODEPOINTS}])[{_BYTE} - 127] END)), '') AS line
+  FROM hexed
+),
+items AS (
+  SELECT file_name, line_no, received_at,
+         regexp_extract_all(';' || line, ';("(?:[^"]|"")*"|[^;]*)', 1) AS items
+  FROM decoded
+),
+split AS (
+  SELECT file_name, line_no, received_at, len(items) AS n_fields,
+         list_transform(items, lambda f: NULLIF(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')) AS fields
+  FROM items
+),
+parsed AS (
+  SELECT file_name, line_no, received_at, n_fields, fields,
+         CAST(regexp_extract(file_name, 'exports/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS DATE) AS snapshot_date,
+         {", ".join(_typed_sql(name, i) for i, name in enumerate(FIELD_NAMES))}
+  FROM split
+)"""
+
+_COLUMNS = ", ".join(FIELD_NAMES)
+
+LISTING_FILE_LOAD_SQL = f"""
+WITH {EXPORT_LINES_CTE}
+SELECT file_name, line_no, {_COLUMNS} FROM parsed
+"""
+
+EXPORT_LATEST_STATE_SQL = f"""
+WITH {EXPORT_LINES_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY snapshot_date DESC, received_at DESC, file_name DESC,
+                                line_no DESC) AS r
+  FROM parsed WHERE id IS NOT NULL
+)
+SELECT snapshot_date, {_COLUMNS} FROM ranked WHERE r = 1
+"""
+
+LISTING_SNAPSHOT_MERGE_SQL = f"""
+WITH {EXPORT_LINES_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY snapshot_date DESC, received_at DESC, file_name DESC,
+                                line_no DESC) AS r
+  FROM parsed WHERE id IS NOT NULL
+),
+latest AS (SELECT {_COLUMNS} FROM ranked WHERE r = 1),
+snapshot AS (SELECT DISTINCT ON (id) {_COLUMNS} FROM listings)
+SELECT * FROM latest
+UNION ALL
+SELECT * FROM snapshot WHERE id NOT IN (SELECT id FROM latest)
+"""
+
+PRICE_CHANGES_SQL = f"""
+WITH {EXPORT_LINES_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY snapshot_date DESC, received_at DESC, file_name DESC,
+                                line_no DESC) AS r
+  FROM parsed WHERE id IS NOT NULL
+),
+snapshot AS (SELECT DISTINCT id, price FROM listings)
+SELECT s.id, s.price AS old_price, r.price AS new_price, CAST(r.price AS BIGINT) - s.price AS change
+FROM snapshot s JOIN ranked r ON r.id = s.id AND r.r = 1
+WHERE s.price IS NOT NULL AND r.price IS NOT NULL AND s.price <> r.price
+"""
+
+_FILES_CTE = """
+files AS (
+  SELECT file_name, CAST(regexp_extract(file_name, 'exports/([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS snapshot_date,
+         min(received_at) AS received_at
+  FROM listing_export GROUP BY file_name
+),
+timed AS (
+  SELECT *, (epoch_us(received_at) - epoch_us(CAST(snapshot_date + INTERVAL 1 DAY AS TIMESTAMP))) / 3600000000.0 AS hours_late
+  FROM files
+)"""
+
+LATE_EXPORT_FILES_SQL = f"""
+WITH {_FILES_CTE}
+SELECT file_name, snapshot_date, received_at, hours_late FROM timed WHERE hours_late > 24
+"""
+
+EXPORT_DAILY_COUNTS_SQL = f"""
+WITH {EXPORT_LINES_CTE}, {_FILES_CTE},
+lines AS (
+  SELECT CAST(regexp_extract(file_name, 'exports/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS DATE) AS snapshot_date,
+         count(DISTINCT (file_name, line_no)) AS lines
+  FROM listing_export WHERE line_no > 0 GROUP BY 1
+),
+ids AS (SELECT snapshot_date, count(DISTINCT id) AS listings FROM parsed WHERE id IS NOT NULL GROUP BY 1),
+per_date AS (SELECT snapshot_date, count(*) AS files, count(*) FILTER (WHERE hours_late > 24) AS late_files FROM timed GROUP BY 1)
+SELECT p.snapshot_date, p.files, coalesce(l.lines, 0) AS lines, coalesce(i.listings, 0) AS listings, p.late_files
+FROM per_date p LEFT JOIN lines l USING (snapshot_date) LEFT JOIN ids i USING (snapshot_date)
+"""
+
+EXPORT_QUARANTINE_SQL = f"""
+WITH {EXPORT_LINES_CTE},
+checked AS (
+  SELECT DISTINCT file_name, line_no, n_fields, fields,
+    list_bool_or([
+      {", ".join(f"fields[{i + 1}] IS NOT NULL AND NOT regexp_full_match(fields[{i + 1}], '\\s*[+-]?[0-9]+\\s*')" for i, n in enumerate(FIELD_NAMES) if FIELD_TYPES[n] in ("int", "bigint"))},
+      {", ".join(f"fields[{i + 1}] IS NOT NULL AND NOT regexp_full_match(fields[{i + 1}], '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')" for i, n in enumerate(FIELD_NAMES) if FIELD_TYPES[n] == "double")}
+    ]) AS bad_number,
+    {" OR ".join(f"(fields[{i + 1}] IS NOT NULL AND last_review IS NULL)" for i, n in enumerate(FIELD_NAMES) if FIELD_TYPES[n] == "date")} AS bad_date
+  FROM parsed
+)
+SELECT file_name, line_no, 'short' AS reason FROM checked WHERE n_fields < 16
+UNION ALL SELECT file_name, line_no, 'long' FROM checked WHERE n_fields > 16
+UNION ALL SELECT file_name, line_no, 'no_id' FROM checked WHERE fields[1] IS NULL
+UNION ALL SELECT file_name, line_no, 'bad_number' FROM checked WHERE bad_number
+UNION ALL SELECT file_name, line_no, 'bad_date' FROM checked WHERE bad_date
+"""
+
+EXPORT_FIELD_QUALITY_SQL = f"""
+WITH {EXPORT_LINES_CTE},
+cells AS (
+  SELECT snapshot_date, column_name, status FROM (
+    SELECT snapshot_date,
+           unnest([{", ".join(repr(n) for n in FIELD_NAMES)}]) AS column_name,
+           unnest([{", ".join(
+               f"CASE WHEN fields[{i + 1}] IS NULL THEN 'empty' WHEN {n} IS NOT NULL OR "
+               f"(regexp_full_match(fields[{i + 1}], '\\s*[+-]?[0-9]+\\s*') AND '{FIELD_TYPES[n]}' IN ('int', 'bigint')) "
+               f"OR '{FIELD_TYPES[n]}' = 'string' THEN 'valid' ELSE 'malformed' END"
+               for i, n in enumerate(FIELD_NAMES))}]) AS status
+    FROM parsed
+  )
+)
+SELECT snapshot_date, column_name, count(*) AS lines,
+       count(*) FILTER (WHERE status = 'empty') AS empty,
+       count(*) FILTER (WHERE status = 'malformed') AS malformed,
+       count(*) FILTER (WHERE status = 'valid') AS valid
+FROM cells GROUP BY ALL
+"""

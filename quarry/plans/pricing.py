@@ -26,6 +26,7 @@ from quarry.models.price import (
     sparse_features,
 )
 from quarry.operators.cleaning import CATEGORICAL, STORED_COLUMNS, clean_listings
+from quarry.plans.exports import EXPORT_LINES_CTE
 from quarry.sources.tables import read_table
 from quarry.workspace import fresh_folder
 
@@ -152,6 +153,17 @@ def unseen_category_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- Plain-SQL statements of the same results (DuckDB dialect) -------------------------
 
+LISTING_PREPARATION_SQL = f"""
+WITH {EXPORT_LINES_CTE}
+SELECT neighbourhood_group, avg(price) AS average_price, min(price) AS min_price, max(price) AS max_price,
+       count(*) AS count
+FROM parsed
+WHERE neighbourhood_group IS NOT NULL AND neighbourhood IS NOT NULL AND room_type IS NOT NULL
+  AND price IS NOT NULL AND minimum_nights IS NOT NULL AND number_of_reviews IS NOT NULL
+  AND calculated_host_listings_count IS NOT NULL AND availability_365 IS NOT NULL AND availability_365 > 15
+GROUP BY neighbourhood_group
+"""
+
 _SPLIT_CTE = """
 cleaned AS (
   SELECT id, neighbourhood_group, neighbourhood, room_type, price, minimum_nights, number_of_reviews,

@@ -14,8 +14,11 @@ from quarry.functions.messages import record_message
 from quarry.functions.tokens import explode_tokens
 from quarry.operators.cleaning import STORED_COLUMNS, clean_listings
 from quarry.operators.division import covered_groups
-from quarry.plans.catalogue import products_of_type
-from quarry.plans.exports import VERSION_ORDER
+from quarry.plans.catalogue import MAKER_COVERAGE_SQL, products_of_type
+from quarry.plans.exports import EXPORT_LATEST_STATE_SQL, VERSION_ORDER
+from quarry.plans.pricing import LISTING_PREPARATION_SQL
+from quarry.plans.records import RECORD_MESSAGES_SQL
+from quarry.plans.words import WORD_COUNT_SQL
 from quarry.sources.exports import FIELD_NAMES, parse_export, snapshot_date
 from quarry.streaming.common import file_stream, overwrite_each_batch, start
 
@@ -155,3 +158,18 @@ PRICE_SUMMARY_COLUMNS = ("neighbourhood_group", "average_price", "min_price", "m
 UPSERT_COLUMNS = ("snapshot_date", *FIELD_NAMES)
 DRAW_HOURLY_COLUMNS = ("window_start", "runs", "draws", "min_value", "max_value")
 CLEANED_COLUMNS = STORED_COLUMNS
+
+
+# Plain-SQL statements (DuckDB dialect) of each stream's result once all input has arrived:
+# the batch statements of the same results, and the hourly draw statistics.
+EXPORT_PRICE_SUMMARY_SQL = LISTING_PREPARATION_SQL
+EXPORT_UPSERT_SQL = EXPORT_LATEST_STATE_SQL
+STOCK_COVERAGE_SQL = MAKER_COVERAGE_SQL
+WORD_COUNTS_SQL = WORD_COUNT_SQL
+RECORD_MESSAGES_STREAM_SQL = RECORD_MESSAGES_SQL
+DRAW_HOURLY_SQL = """
+WITH draws AS (SELECT DISTINCT run_id, pos, value, drawn_at FROM number_draws)
+SELECT date_trunc('hour', drawn_at) AS window_start, count(DISTINCT run_id) AS runs, count(*) AS draws,
+       min(value) AS min_value, max(value) AS max_value
+FROM draws GROUP BY 1
+"""

@@ -131,3 +131,23 @@ def test_field_quality_matches_python_reading(spark, case):
     got = {(r.snapshot_date, r.column_name): {"lines": r.lines, "empty": r.empty, "malformed": r.malformed, "valid": r.valid}
            for r in q.export_field_quality(spark, data_dir).collect()}
     assert kinds and got == expected
+
+
+SQL_CASES = [
+    (q.listing_file_load, q.LISTING_FILE_LOAD_SQL),
+    (q.export_latest_state, q.EXPORT_LATEST_STATE_SQL),
+    (q.listing_snapshot_merge, q.LISTING_SNAPSHOT_MERGE_SQL),
+    (q.price_changes, q.PRICE_CHANGES_SQL),
+    (q.late_export_files, q.LATE_EXPORT_FILES_SQL),
+    (q.export_daily_counts, q.EXPORT_DAILY_COUNTS_SQL),
+    (q.export_quarantine, q.EXPORT_QUARANTINE_SQL),
+    (q.export_field_quality, q.EXPORT_FIELD_QUALITY_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", SQL_CASES, ids=[f.__name__ for f, _ in SQL_CASES])
+def test_matches_sql(spark, case, query, sql):
+    from tests.oracle import assert_same
+
+    data_dir, _ = case
+    assert_same(query(spark, data_dir), data_dir, sql)

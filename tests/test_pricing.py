@@ -10,6 +10,7 @@ from quarry.plans import pricing as q
 from tests.oracle import assert_same
 
 CASES = [
+    (q.listing_preparation, q.LISTING_PREPARATION_SQL),
     (q.listing_split, q.LISTING_SPLIT_SQL),
     (q.category_index, q.CATEGORY_INDEX_SQL),
     (q.unseen_category_rows, q.UNSEEN_CATEGORY_ROWS_SQL),
