@@ -7,6 +7,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from quarry.sources.tables import ensure_database, qualified
+from quarry.workspace import fresh_folder
 
 
 def session(app_name: str) -> SparkSession:
@@ -30,6 +31,12 @@ class Outputs:
         self.database = database
         ensure_database(spark, database, f"{self.root}/_database" if database else None)
 
+    @classmethod
+    def fresh(cls, spark: SparkSession, label: str) -> "Outputs":
+        """Outputs of one run in a new folder and a new database of their own."""
+        folder = fresh_folder(spark, label)
+        return cls(spark, folder, "quarry_" + folder.rsplit("-", 1)[-1])
+
     def name(self, table: str) -> str:
         return qualified(table, self.database)
 

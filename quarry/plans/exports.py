@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.keys import is_whole_number
+from quarry.jobs.common import Outputs
 from quarry.operators.upsert import latest_versions, upsert
 from quarry.sources.exports import (
     FIELD_NAMES,
@@ -22,8 +23,7 @@ from quarry.sources.exports import (
     snapshot_date,
     split_lines,
 )
-from quarry.sources.tables import ensure_database, qualified, read_table, save_as_table
-from quarry.workspace import fresh_folder
+from quarry.sources.tables import read_table, save_as_table
 
 # Order of versions of one listing: newest snapshot, then latest arrival, then file and line.
 VERSION_ORDER = ("snapshot_date", "received_at", "file_name", "line_no")
@@ -39,12 +39,9 @@ def listing_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line that breaks the file format, once per reason, as a published table."""
     _, bad = quarantine_split(read_table(spark, data_dir, "listing_export"))
-    work = fresh_folder(spark, "quarantine")
-    database = "quarry_" + work.rsplit("-", 1)[-1]
-    ensure_database(spark, database, f"{work}/db")
-    table = qualified("export_quarantine", database)
-    save_as_table(bad, table, f"{work}/export_quarantine")
-    return spark.table(table)
+    outputs = Outputs.fresh(spark, "quarantine")
+    save_as_table(bad, outputs.name("export_quarantine"), outputs.path("export_quarantine"))
+    return spark.table(outputs.name("export_quarantine"))
 
 
 def latest_state(export: DataFrame) -> DataFrame:

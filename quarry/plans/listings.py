@@ -12,16 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.jobs.common import Outputs
 from quarry.operators.cleaning import STORED_COLUMNS, clean_listings
-from quarry.sources.tables import (
-    create_text_table,
-    ensure_database,
-    insert_overwrite,
-    qualified,
-    read_table,
-    save_as_table,
-)
-from quarry.workspace import fresh_folder
+from quarry.sources.tables import create_text_table, insert_overwrite, read_table, save_as_table
 
 
 def cleaned(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
@@ -51,11 +44,9 @@ def publish_price_distribution(rows: DataFrame, name: str = "price_distribution"
 
 def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price summary per district group over cleaned listings, published as a table."""
-    work = fresh_folder(spark, "price-distribution")
-    database = "quarry_" + work.rsplit("-", 1)[-1]
-    ensure_database(spark, database, f"{work}/db")
+    outputs = Outputs.fresh(spark, "price-distribution")
     return publish_price_distribution(
-        cleaned(spark, data_dir), qualified("price_distribution", database), f"{work}/price_distribution"
+        cleaned(spark, data_dir), outputs.name("price_distribution"), outputs.path("price_distribution")
     )
 
 
@@ -212,14 +203,12 @@ def handoff_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     Create-if-absent keeps the table; insert-overwrite replaces its rows and binds columns by
     position. Text with commas, quotes, Cyrillic letters and surrounding blanks survives.
     """
-    work = fresh_folder(spark, "handoff")
-    database = "quarry_" + work.rsplit("-", 1)[-1]
-    ensure_database(spark, database, f"{work}/db")
-    table = qualified("processed_listings", database)
+    outputs = Outputs.fresh(spark, "handoff")
+    table, location = outputs.name("processed_listings"), outputs.path("processed_listings")
     rows = cleaned(spark, data_dir)
-    create_text_table(spark, table, HANDOFF_SCHEMA, f"{work}/processed_listings")
+    create_text_table(spark, table, HANDOFF_SCHEMA, location)
     insert_overwrite(rows, table)
-    create_text_table(spark, table, HANDOFF_SCHEMA, f"{work}/processed_listings")
+    create_text_table(spark, table, HANDOFF_SCHEMA, location)
     insert_overwrite(rows.where(F.col("availability_365") > 200), table)
     return spark.table(table).select(*STORED_COLUMNS)
 

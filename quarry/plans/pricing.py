@@ -28,7 +28,6 @@ from quarry.models.price import (
 from quarry.operators.cleaning import CATEGORICAL, STORED_COLUMNS, clean_listings
 from quarry.plans.exports import EXPORT_LINES_CTE
 from quarry.sources.tables import read_table
-from quarry.workspace import fresh_folder
 
 
 def cleaned_with_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +35,8 @@ def cleaned_with_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outputs(spark: SparkSession, label: str) -> tuple[Outputs, str]:
-    work = fresh_folder(spark, label)
-    return Outputs(spark, work, "quarry_" + work.rsplit("-", 1)[-1]), f"{work}/model"
+    outputs = Outputs.fresh(spark, label)
+    return outputs, outputs.path("model")
 
 
 def listing_split(spark: SparkSession, data_dir: str) -> DataFrame:
