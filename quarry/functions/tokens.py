@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The separators between tokens: U+0020, U+0009, U+000A, U+000D, U+000C.
-SEPARATORS = r"[ \t\n\r\f]+"
+# A token: a maximal run of characters other than the separators U+0020, U+0009,
+# U+000A, U+000D and U+000C.
+TOKEN = r"[^ \t\n\r\f]+"
 
 
 def tokens(text: Column) -> Column:
-    """ARRAY<STRING> of the tokens of ``text``; empty for null or blank text."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SEPARATORS), lambda t: t != "")
+    """ARRAY<STRING> of the tokens of ``text``; empty for null or blank text.
+
+    The tokens are extracted directly (no empty pieces to filter out afterwards).
+    """
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(0))
 
 
 def explode_tokens(text: Column, name: str = "word") -> Column:
