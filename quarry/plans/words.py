@@ -63,25 +63,31 @@ def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 
 def words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file: lines, lines without tokens, tokens and distinct tokens.
+    """Per file: lines, lines without tokens, tokens and distinct tokens, in one pass.
 
-    Distinct words are found by de-duplicating (file, word) pairs, a shuffle on both
-    columns, so one large file spreads over all tasks.
+    Each line becomes one summary item (word null: the line's own counts) plus one item
+    per token. The first aggregation is on (file, word), a shuffle on both columns, so one
+    large file spreads over all tasks; the second combines per file on each task first.
     """
     lines = read_table(spark, data_dir, "text_lines").select("file_name", tokens(F.col("line")).alias("toks"))
-    per_file = lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.size("toks") == 0).alias("empty_lines"),
-        F.sum(F.size("toks")).cast("bigint").alias("tokens"),
+    line_item = F.struct(
+        F.lit(None).cast("string").alias("word"),
+        F.lit(1).alias("lines"),
+        (F.size("toks") == 0).cast("int").alias("empty"),
+        F.size("toks").alias("tokens"),
     )
-    distinct_words = (
-        lines.select("file_name", F.explode("toks").alias("word"))
-        .distinct()
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("distinct_words"))
+    token_items = F.transform(
+        "toks", lambda t: F.struct(t.alias("word"), F.lit(0).alias("lines"), F.lit(0).alias("empty"), F.lit(0).alias("tokens"))
     )
-    return per_file.join(distinct_words, "file_name", "left").select(
-        "file_name", "lines", "empty_lines", "tokens", F.coalesce("distinct_words", F.lit(0)).alias("distinct_words")
+    items = lines.select("file_name", F.explode(F.concat(F.array(line_item), token_items)).alias("i")).select("file_name", "i.*")
+    per_word = items.groupBy("file_name", "word").agg(
+        F.sum("lines").alias("lines"), F.sum("empty").alias("empty"), F.sum("tokens").alias("tokens")
+    )
+    return per_word.groupBy("file_name").agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("empty").cast("bigint").alias("empty_lines"),
+        F.sum("tokens").cast("bigint").alias("tokens"),
+        F.count("word").alias("distinct_words"),
     )
 
 
