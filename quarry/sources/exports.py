@@ -29,8 +29,8 @@ DATE_FIELDS = tuple(n for n, t in LISTING_COLUMNS if t == "date")
 SEPARATOR = ";"
 CSV_OPTIONS = {"sep": SEPARATOR, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-# A decimal number with '.' as point and optional surrounding blanks.
-DECIMAL_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# A decimal number with '.' as point and optional surrounding blanks; group 1 is the number.
+DECIMAL_NUMBER = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Snapshot date in a file name such as 'exports/2026-01-13/batch-000009.csv'.
 SNAPSHOT_IN_NAME = r"exports/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
@@ -60,7 +60,7 @@ def whole_number(text: Column, dtype: str) -> Column:
 
 
 def decimal_number(text: Column) -> Column:
-    return F.when(text.rlike(DECIMAL_NUMBER), F.trim(text).try_cast("double"))
+    return F.when(text.rlike(DECIMAL_NUMBER), F.regexp_extract(text, DECIMAL_NUMBER, 1).try_cast("double"))
 
 
 def iso_date(text: Column) -> Column:
