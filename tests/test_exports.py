@@ -4,7 +4,7 @@ import pytest
 
 from quarry.plans import exports as q
 from quarry.sources.exports import FIELD_NAMES
-from tests import export_reference as ref
+from tests import export_python_reading as ref
 
 
 @pytest.fixture(scope="module", params=["sf001", "odd_dir"])
