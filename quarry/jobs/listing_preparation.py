@@ -1,6 +1,7 @@
-"""Listing preparation job: raw export lines in; cleaned hand-off table and price summary out.
+"""Listing preparation job: raw export files in; cleaned hand-off table and price summary out.
 
-Decodes the Windows-1251 export lines, skips header lines, binds fields by position,
+The input is either the export files themselves or a table of their lines. Decodes
+Windows-1251, skips header lines, binds fields by position,
 keeps the eight stored columns as whole numbers where numeric, drops incomplete rows and
 rows available 15 days a year or fewer, then publishes
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.jobs.common import Outputs, parser, session
 from quarry.operators.cleaning import STORED_COLUMNS, clean_listings
 from quarry.plans.listings import price_summary
-from quarry.sources.exports import parse_export
+from quarry.sources.exports import parse_export, read_export_files
 from quarry.sources.tables import create_text_table, insert_overwrite, save_as_table
 
 HANDOFF_COLUMNS = (
@@ -31,21 +32,28 @@ def handoff_schema(keep_id: bool) -> str:
     return ", ".join(f"{n} {t}" for n, t in columns)
 
 
-def prepared_rows(export: DataFrame, keep_id: bool = False) -> DataFrame:
-    """Cleaned listing rows parsed from export lines (with ``id`` first when ``keep_id``)."""
-    parsed = parse_export(export)
+def read_export(spark: SparkSession, path: str, export_format: str = "lines") -> DataFrame:
+    """Typed listing rows of an export: a Parquet table of raw lines, or the raw files."""
+    if export_format == "files":
+        return read_export_files(spark, path)
+    return parse_export(spark.read.parquet(path))
+
+
+def prepared_rows(parsed: DataFrame, keep_id: bool = False) -> DataFrame:
+    """Cleaned listing rows of typed export rows (with ``id`` first when ``keep_id``)."""
     if keep_id:
         parsed = parsed.where(F.col("id").isNotNull())
     return clean_listings(parsed, keep=("id",) if keep_id else ())
 
 
-def run(spark: SparkSession, export: DataFrame, outputs: Outputs, keep_id: bool = False) -> DataFrame:
-    """Publish ``processed_listings`` and ``price_distribution``; returns the summary table.
+def run(spark: SparkSession, parsed: DataFrame, outputs: Outputs, keep_id: bool = False) -> DataFrame:
+    """Publish ``processed_listings`` and ``price_distribution`` from typed export rows;
+    returns the summary table.
 
     The cleaned rows are written once to the hand-off table; the summary is computed from
     that table rather than from a second parse of the raw lines.
     """
-    rows = prepared_rows(export, keep_id)
+    rows = prepared_rows(parsed, keep_id)
     table = outputs.name("processed_listings")
     create_text_table(spark, table, handoff_schema(keep_id), outputs.path("processed_listings"))
     insert_overwrite(rows, table)
@@ -56,11 +64,14 @@ def run(spark: SparkSession, export: DataFrame, outputs: Outputs, keep_id: bool
 
 def main(argv: list[str] | None = None) -> None:
     p = parser(__doc__.splitlines()[0])
-    p.add_argument("--export", required=True, help="Parquet table of raw export lines (file_name, line_no, received_at, raw)")
+    p.add_argument("--export", required=True, help="export files, or a Parquet table of their lines")
+    p.add_argument("--export-format", choices=("lines", "files"), default="lines",
+                   help="lines: Parquet table (file_name, line_no, received_at, raw); files: the raw files")
     p.add_argument("--keep-id", action="store_true", help="keep the listing id in the hand-off table")
     args = p.parse_args(argv)
     spark = session("listing-preparation")
-    run(spark, spark.read.parquet(args.export), Outputs(spark, args.output, args.database), args.keep_id)
+    parsed = read_export(spark, args.export, args.export_format)
+    run(spark, parsed, Outputs(spark, args.output, args.database), args.keep_id)
 
 
 if __name__ == "__main__":

@@ -27,6 +27,7 @@ from quarry.models.price import (
 )
 from quarry.operators.cleaning import CATEGORICAL, STORED_COLUMNS, clean_listings
 from quarry.plans.exports import EXPORT_LINES_CTE
+from quarry.sources.exports import parse_export
 from quarry.sources.tables import read_table
 
 
@@ -85,14 +86,14 @@ def price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw export lines to published predictions in one run (preparation, training, scoring)."""
     outputs, model_path = _outputs(spark, "price-daily")
-    export = read_table(spark, data_dir, "listing_export")
-    return price_daily.run(spark, export, model_path, outputs).select("id", "prediction", *STORED_COLUMNS)
+    parsed = parse_export(read_table(spark, data_dir, "listing_export"))
+    return price_daily.run(spark, parsed, model_path, outputs).select("id", "prediction", *STORED_COLUMNS)
 
 
 def listing_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse and clean the export lines; publish the hand-off table and the price summary."""
     outputs, _ = _outputs(spark, "listing-preparation")
-    return preparation_job.run(spark, read_table(spark, data_dir, "listing_export"), outputs)
+    return preparation_job.run(spark, parse_export(read_table(spark, data_dir, "listing_export")), outputs)
 
 
 def model_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,15 +32,25 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: StructType | str, sep
 
 
 def csv_scan_inferred(
-    spark: SparkSession, path: str, sep: str = ";", encoding: str = "cp1251", schema: StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    sep: str = ";",
+    encoding: str = "cp1251",
+    schema: StructType | str | None = None,
+    options: dict[str, str] | None = None,
+    path_column: str | None = None,
 ) -> DataFrame:
     """Read delimited files with a header, in a single-byte code page such as Windows-1251.
 
     Spark 4 reads only Unicode and ISO-8859-1 charsets, so the file is read as ISO-8859-1
     and text columns and column names are then mapped to the code page (lossless for
-    single-byte code pages). Pass ``schema`` to skip the extra pass that inference costs.
+    single-byte code pages). Pass ``schema`` to skip the extra pass that inference costs,
+    ``options`` for further CSV options (such as ``escape``), and ``path_column`` to add
+    each row's file path under that name.
     """
     reader = spark.read.option("header", "true").option("sep", sep).option("encoding", "ISO-8859-1")
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     source = reader.csv(path)
     names = [_recode_name(f.name, encoding) for f in source.schema.fields]
@@ -48,6 +58,8 @@ def csv_scan_inferred(
         (recode_text(F.col(f"`{f.name}`"), encoding) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")).alias(n)
         for f, n in zip(source.schema.fields, names)
     ]
+    if path_column:
+        columns.append(F.col("_metadata.file_path").alias(path_column))
     return source.select(*columns)
 
 

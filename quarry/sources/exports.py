@@ -13,12 +13,13 @@ are parsed inside whole-stage code generation on every task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.codepage import decode_bytes
 from quarry.functions.keys import canonical_whole_number, is_whole_number
 from quarry.operators.cleaning import LISTING_COLUMNS
+from quarry.sources.delimited import csv_scan_inferred
 
 FIELD_TYPES = dict(LISTING_COLUMNS)
 FIELD_NAMES = tuple(FIELD_TYPES)
@@ -104,6 +105,20 @@ def parse_export(export: DataFrame, codepage: str = "cp1251") -> DataFrame:
     return split.select("file_name", "line_no", "received_at", F.inline(F.array(typed)))
 
 
+def read_export_files(spark: SparkSession, path: str, codepage: str = "cp1251") -> DataFrame:
+    """Typed listing rows straight from raw export files on storage, with ``file_name``.
+
+    The same reading as :func:`parse_export` (header line skipped in every file, fields
+    bound by position, strict typing), for files that have not been loaded as lines.
+    Folders are searched recursively (exports sit in one folder per snapshot date), and
+    files are split across tasks by the CSV reader.
+    """
+    options = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": "true"}
+    texts = csv_scan_inferred(spark, path, SEPARATOR, codepage, _TEXT_SCHEMA, options, "file_name")
+    typed = F.struct(*[typed_field(name, F.col(name)).alias(name) for name in FIELD_NAMES])
+    return texts.select("file_name", F.inline(F.array(typed)))
+
+
 # Reasons a data line breaks the export format, in the order they are checked.
 QUARANTINE_REASONS = ("short", "long", "no_id", "bad_number", "bad_date")
 

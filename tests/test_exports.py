@@ -151,3 +151,33 @@ def test_matches_sql(spark, case, query, sql):
 
     data_dir, _ = case
     assert_same(query(spark, data_dir), data_dir, sql)
+
+
+def test_export_files_read_like_export_lines(spark, case, tmp_path):
+    import collections
+    import os
+
+    import pyarrow.parquet as pq
+
+    from quarry.sources.exports import read_export_files
+
+    data_dir, _ = case
+    table = pq.read_table(f"{data_dir}/listing_export.parquet").to_pylist()
+    files = collections.defaultdict(dict)
+    for r in table:
+        files[r["file_name"]][r["line_no"]] = r["raw"]
+    for name, lines in files.items():
+        path = tmp_path / name
+        os.makedirs(path.parent, exist_ok=True)
+        path.write_bytes(b"".join(lines[i] + b"\n" for i in sorted(lines)))
+    from_files = collections.Counter(
+        (os.path.relpath(r.file_name.removeprefix("file:"), tmp_path),) + tuple(repr(v) for v in r[1:])
+        for r in read_export_files(spark, str(tmp_path)).collect()
+    )
+    distinct_lines = {(r["file_name"], r["line_no"]) for r in table if r["line_no"] != 0}
+    from_lines = collections.Counter(
+        (r.file_name,) + tuple(repr(v) for v in r[2:])
+        for r in q.listing_file_load(spark, data_dir).dropDuplicates(["file_name", "line_no"]).collect()
+    )
+    assert sum(from_lines.values()) == len(distinct_lines)
+    assert from_files == from_lines

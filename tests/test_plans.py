@@ -60,6 +60,8 @@ def test_partial_aggregation_before_shuffle(spark, sf001):
 def test_export_lines_parsed_once(spark, sf001):
     from quarry.jobs.listing_preparation import prepared_rows
 
-    text = _formatted(prepared_rows(spark.read.parquet(f"{sf001}/listing_export.parquet")))
+    from quarry.sources.exports import parse_export
+
+    text = _formatted(prepared_rows(parse_export(spark.read.parquet(f"{sf001}/listing_export.parquet"))))
     filters = [line for line in text.splitlines() if line.startswith("Condition")]
     assert all("from_csv" not in line for line in filters)

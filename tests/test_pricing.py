@@ -127,7 +127,9 @@ def test_daily_run_is_repeatable(spark, sf001):
     from quarry.jobs import price_daily
     from quarry.workspace import fresh_folder
 
-    export = spark.read.parquet(f"{sf001}/listing_export.parquet")
+    from quarry.sources.exports import parse_export
+
+    export = parse_export(spark.read.parquet(f"{sf001}/listing_export.parquet"))
     work = fresh_folder(spark, "daily-test")
     outputs = Outputs(spark, work, "daily_test_db")
     first = sorted(tuple(r) for r in price_daily.run(spark, export, f"{work}/model", outputs).collect())
