@@ -40,3 +40,18 @@ def test_word_count_application(tmp_path):
         if name.startswith("part-"):
             lines += (tmp_path / "out" / name).read_text(encoding="utf-8").splitlines()
     assert sorted(lines) == sorted(["a\t2", "A\t1", "a,\t1", "b\t1"])
+
+
+def test_stream_application_resumes_from_checkpoint(tmp_path):
+    import pyarrow as pa
+
+    source = tmp_path / "source"
+    source.mkdir()
+    # Made-up text lines arriving in two files, with a restart in between.
+    pq.write_table(pa.table({"file_name": ["f", "f"], "line_no": [0, 1], "line": ["a b", "b c"]}), str(source / "1.parquet"))
+    args = ["word-counts", "--source", str(source), "--output", str(tmp_path / "out"), "--checkpoint", str(tmp_path / "cp")]
+    _run("quarry.jobs.streams", *args)
+    pq.write_table(pa.table({"file_name": ["g"], "line_no": [0], "line": ["c c a"]}), str(source / "2.parquet"))
+    _run("quarry.jobs.streams", *args)
+    counts = dict(zip(*pq.read_table(str(tmp_path / "out")).select(["word", "count"]).to_pydict().values()))
+    assert counts == {"a": 2, "b": 2, "c": 3}
