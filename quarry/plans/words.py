@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.tokens import explode_tokens, tokens
 from quarry.operators.heavy_hitters import frequent_items
 from quarry.sources.tables import read_table
-from quarry.sources.text import read_counts_text, render_counts, write_lines
+from quarry.sources.text import read_counts_text, render_counts, text_sink
 from quarry.workspace import fresh_folder
 
 
@@ -24,7 +24,7 @@ def word_counts(lines: DataFrame, column: str = "line") -> DataFrame:
 
 def count_words_to_text(lines: DataFrame, out_path: str, column: str = "line") -> None:
     """Write one 'word<TAB>count' line per word into a folder of text files."""
-    write_lines(render_counts(word_counts(lines, column)), out_path)
+    text_sink(word_counts(lines, column), out_path, sep="\t")
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:

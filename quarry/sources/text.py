@@ -21,6 +21,13 @@ def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     lines.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
 
 
+def text_sink(df: DataFrame, path: str, sep: str = "\t", null_value: str = "\\N") -> None:
+    """Write every row as one line, its columns joined by ``sep`` (null as ``null_value``),
+    into a folder of text part files, replacing the folder."""
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit(null_value)) for c in df.columns]
+    write_lines(df.select(F.concat_ws(sep, *fields).alias("line")), path)
+
+
 def render_counts(counts: DataFrame, key: str = "word", value: str = "count", sep: str = "\t") -> DataFrame:
     """Render (key, value) rows as 'key<sep>value' text lines in column ``line``."""
     return counts.select(F.concat_ws(sep, F.col(key), F.col(value).cast("string")).alias("line"))

@@ -6,7 +6,7 @@ from quarry.functions.hashing import hash_bucket
 from quarry.sources.delimited import csv_scan_inferred, csv_scan_typed
 from quarry.sources.random_draws import random_integers
 from quarry.sources.tables import create_text_table, insert_overwrite
-from quarry.sources.text import read_counts_text, render_counts, write_lines
+from quarry.sources.text import read_counts_text, render_counts, text_sink, write_lines
 
 
 def test_typed_csv_is_permissive(spark, tmp_path):
@@ -62,3 +62,10 @@ def test_counts_text_round_trip(spark, tmp_path):
     write_lines(render_counts(counts), str(tmp_path / "out"))
     back = sorted(map(tuple, read_counts_text(spark, str(tmp_path / "out")).collect()))
     assert back == sorted(map(tuple, counts.collect()))
+
+
+def test_text_sink_renders_nulls(spark, tmp_path):
+    df = spark.createDataFrame([("a", 1, None), (None, 2, 3.5)], "k string, n int, x double")
+    text_sink(df, str(tmp_path / "out"), sep="|")
+    lines = sorted(r.value for r in spark.read.text(str(tmp_path / "out")).collect())
+    assert lines == ["\\N|2|3.5", "a|1|\\N"]
