@@ -82,11 +82,16 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_files(export: DataFrame) -> DataFrame:
-    """One row per export file: snapshot date, arrival time and hours after the snapshot day.
+    """One row per export file: snapshot date, arrival time, hours after the snapshot day
+    and the number of distinct data lines.
 
     Times have no time zone; the difference is taken between wall-clock values as stored.
+    Only the light columns are read (the raw bytes are pruned from the scan).
     """
-    files = export.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    files = export.groupBy("file_name").agg(
+        F.min("received_at").alias("received_at"),
+        F.count_distinct(F.when(F.col("line_no") > 0, F.col("line_no"))).alias("lines"),
+    )
     day_end = F.date_add(snapshot_date(F.col("file_name")), 1).cast("timestamp_ntz")
     arrived = F.col("received_at").cast("timestamp_ntz")
     hours = F.timestamp_diff("MICROSECOND", day_end, arrived).cast("double") / F.lit(3_600_000_000.0)
@@ -95,34 +100,27 @@ def export_files(export: DataFrame) -> DataFrame:
         snapshot_date(F.col("file_name")).alias("snapshot_date"),
         "received_at",
         hours.alias("hours_late"),
+        "lines",
     )
 
 
 def late_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files received more than a day after their snapshot day ended."""
     files = export_files(read_table(spark, data_dir, "listing_export"))
-    return files.where(F.col("hours_late") > F.lit(LATE_AFTER_HOURS))
+    return files.where(F.col("hours_late") > F.lit(LATE_AFTER_HOURS)).drop("lines")
 
 
 def export_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot date: files, distinct data lines, distinct listing ids and late files.
 
-    File-level facts are aggregated per file first (a small relation); listing ids are
-    de-duplicated per date in a separate aggregation; the two meet in a join of per-date rows.
+    File-level facts (arrival, distinct lines) are aggregated per file first, a small
+    relation; listing ids are de-duplicated per date in a separate aggregation over the
+    parsed lines; the two meet in a join of per-date rows.
     """
     export = read_table(spark, data_dir, "listing_export")
-    files = export_files(export)
-    lines = (
-        export.where(F.col("line_no") > 0)
-        .select("file_name", "line_no")
-        .distinct()
-        .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
-    per_file = files.join(lines, "file_name", "left")
-    per_date = per_file.groupBy("snapshot_date").agg(
+    per_date = export_files(export).groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("files"),
-        F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.sum("lines").cast("bigint").alias("lines"),
         F.count_if(F.col("hours_late") > F.lit(LATE_AFTER_HOURS)).alias("late_files"),
     )
     ids = (
