@@ -9,10 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``path`` as a stream (schema taken from the folder if not given)."""
-    if schema is None:
-        schema = spark.read.parquet(path).schema
+def file_stream(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``path`` as a stream of rows of ``schema``."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -20,8 +20,15 @@ from quarry.plans.pricing import LISTING_PREPARATION_SQL
 from quarry.plans.records import RECORD_MESSAGES_SQL
 from quarry.plans.words import WORD_COUNT_SQL
 from quarry.sources.exports import FIELD_NAMES, parse_export, snapshot_date
+from quarry.sources.delimited import PC_SCHEMA
 from quarry.streaming.common import file_stream, overwrite_each_batch, start
 
+# Layouts of the arriving files, so a stream can start before its first file lands.
+EXPORT_LINE_SCHEMA = "file_name string, line_no int, received_at timestamp_ntz, raw binary"
+TEXT_LINE_SCHEMA = "file_name string, line_no bigint, line string"
+DRAW_SCHEMA = "run_id bigint, pos int, value int, drawn_at timestamp_ntz, logged_at timestamp_ntz"
+RECORD_SCHEMA = "record_id bigint, name string, role string, received_at timestamp_ntz"
+
 
 def export_price_summary(
     spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int | None = None, trigger: dict | None = None
@@ -30,7 +37,7 @@ def export_price_summary(
 
     The state is one (sum, min, max, count) per group; the mean is derived from it.
     """
-    lines = file_stream(spark, source, files_per_batch=files_per_batch)
+    lines = file_stream(spark, source, EXPORT_LINE_SCHEMA, files_per_batch)
     rows = clean_listings(parse_export(lines))
     summary = rows.groupBy("neighbourhood_group").agg(
         F.sum(F.col("price").cast("bigint")).alias("total"),
@@ -56,7 +63,7 @@ def export_upsert(
     The state holds one version per id and only ever moves to a newer one by the order
     (snapshot date, arrival, file, line), so a late file never overrides newer data.
     """
-    lines = file_stream(spark, source, files_per_batch=files_per_batch)
+    lines = file_stream(spark, source, EXPORT_LINE_SCHEMA, files_per_batch)
     parsed = parse_export(lines).where(F.col("id").isNotNull()).withColumn("snapshot_date", snapshot_date(F.col("file_name")))
     columns = ["snapshot_date", *FIELD_NAMES]
     payload = [c for c in columns if c != "id"]
@@ -83,7 +90,7 @@ def stock_coverage(
     covered makers are recomputed from the catalogue and that set (sizes bounded by the
     catalogue, not by the stock). Stock is only added, so a maker never leaves.
     """
-    units = file_stream(spark, source, files_per_batch=files_per_batch)
+    units = file_stream(spark, source, PC_SCHEMA, files_per_batch)
     keys = units.select(F.col("model").cast("bigint").alias("key")).where(F.col("key").isNotNull()).groupBy("key").count()
     members = products_of_type(product, type_value)
 
@@ -99,7 +106,7 @@ def word_counts(
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
     """Running word counts of streamed text lines; counts never decrease."""
-    lines = file_stream(spark, source, files_per_batch=files_per_batch)
+    lines = file_stream(spark, source, TEXT_LINE_SCHEMA, files_per_batch)
     counts = lines.select(explode_tokens(F.col(column))).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return start(counts, checkpoint, overwrite_each_batch(output), "complete", trigger, "word_counts")
 
@@ -114,7 +121,7 @@ def draw_hourly(
     its hour whenever it arrives. No watermark drops late rows. Hours are tumbling windows
     of the stored wall-clock times, independent of the session time zone.
     """
-    rows = file_stream(spark, source, files_per_batch=files_per_batch)
+    rows = file_stream(spark, source, DRAW_SCHEMA, files_per_batch)
     per_run = rows.groupBy(F.window(F.col("drawn_at"), "1 hour").start.alias("window_start"), "run_id").agg(
         F.collect_set("pos").alias("positions"),
         F.min("value").alias("min_value"),
@@ -141,7 +148,7 @@ def record_messages(
     The file sink commits each batch's files in its own log under the output folder, so
     readers of the folder never see a batch twice, also across restarts.
     """
-    records = file_stream(spark, source, files_per_batch=files_per_batch)
+    records = file_stream(spark, source, RECORD_SCHEMA, files_per_batch)
     messages = records.select("record_id", record_message(F.col("name"), F.col("role")).alias("message"))
     writer = (
         messages.writeStream.outputMode("append")
