@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
-def _run(module: str, *args: str) -> None:
+def _run(module: str, *args: str, cwd: str | None = None) -> None:
     env = dict(os.environ, PYSPARK_SUBMIT_ARGS="--master local[2] --conf spark.ui.enabled=false pyspark-shell", PYTHONPATH=REPO)
-    subprocess.run([sys.executable, "-m", module, *args], check=True, env=env, cwd=str(REPO), timeout=600)
+    subprocess.run([sys.executable, "-m", module, *args], check=True, env=env, cwd=cwd, timeout=600)
 
 
 def test_maker_coverage_application(tmp_path):
@@ -26,7 +26,10 @@ def test_maker_coverage_application(tmp_path):
     )
     out = tmp_path / "out"
     for _ in range(2):
-        _run("quarry.jobs.maker_coverage", "--product", str(tmp_path / "product"), "--stock", str(tmp_path / "pc"), "--output", str(out))
+        _run(
+            "quarry.jobs.maker_coverage", "--product", str(tmp_path / "product"), "--stock", str(tmp_path / "pc"),
+            "--output", str(out), cwd=str(tmp_path),
+        )
     makers = sorted(pq.read_table(str(out / "pc_makers")).column("maker").to_pylist())
     assert makers == ["A", "B", "D"]
 
@@ -34,7 +37,7 @@ def test_maker_coverage_application(tmp_path):
 def test_word_count_application(tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.txt").write_text(" a  A a, a\nb\r\n\n", encoding="utf-8")
-    _run("quarry.jobs.word_count", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "out"))
+    _run("quarry.jobs.word_count", "--input", str(tmp_path / "in"), "--output", str(tmp_path / "out"), cwd=str(tmp_path))
     lines = []
     for name in sorted(os.listdir(tmp_path / "out")):
         if name.startswith("part-"):
@@ -50,8 +53,8 @@ def test_stream_application_resumes_from_checkpoint(tmp_path):
     # Made-up text lines arriving in two files, with a restart in between.
     pq.write_table(pa.table({"file_name": ["f", "f"], "line_no": [0, 1], "line": ["a b", "b c"]}), str(source / "1.parquet"))
     args = ["word-counts", "--source", str(source), "--output", str(tmp_path / "out"), "--checkpoint", str(tmp_path / "cp")]
-    _run("quarry.jobs.streams", *args)
+    _run("quarry.jobs.streams", *args, cwd=str(tmp_path))
     pq.write_table(pa.table({"file_name": ["g"], "line_no": [0], "line": ["c c a"]}), str(source / "2.parquet"))
-    _run("quarry.jobs.streams", *args)
+    _run("quarry.jobs.streams", *args, cwd=str(tmp_path))
     counts = dict(zip(*pq.read_table(str(tmp_path / "out")).select(["word", "count"]).to_pydict().values()))
     assert counts == {"a": 2, "b": 2, "c": 3}
