@@ -58,3 +58,29 @@ def test_stream_application_resumes_from_checkpoint(tmp_path):
     _run("quarry.jobs.streams", *args, cwd=str(tmp_path))
     counts = dict(zip(*pq.read_table(str(tmp_path / "out")).select(["word", "count"]).to_pydict().values()))
     assert counts == {"a": 2, "b": 2, "c": 3}
+
+
+def test_daily_price_application_from_raw_files(tmp_path, data_root):
+    # A rerun over the same files must leave the same predictions.
+    import collections
+
+    table = pq.read_table(os.path.join(data_root, "odd", "listing_export.parquet")).to_pylist()
+    files = collections.defaultdict(dict)
+    for r in table:
+        files[r["file_name"]][r["line_no"]] = r["raw"]
+    for name, lines in files.items():
+        path = tmp_path / "in" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(b"".join(lines[i] + b"\n" for i in sorted(lines)))
+    args = ["--export", str(tmp_path / "in"), "--export-format", "files", "--model", str(tmp_path / "model"),
+            "--output", str(tmp_path / "out")]
+    _run("quarry.jobs.price_daily", *args, cwd=str(tmp_path))
+    first = pq.read_table(str(tmp_path / "out" / "price_prediction")).to_pylist()
+    _run("quarry.jobs.price_daily", *args, cwd=str(tmp_path))
+    second = pq.read_table(str(tmp_path / "out" / "price_prediction")).to_pylist()
+    def key(row):
+        return (row["id"], row["prediction"])
+
+    assert len(first) > 0 and sorted(first, key=key) == sorted(second, key=key)
+    assert (tmp_path / "model" / "stages").is_dir()
+    assert pq.read_table(str(tmp_path / "out" / "price_distribution")).num_rows > 0
