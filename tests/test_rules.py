@@ -53,3 +53,18 @@ def test_indexer_and_encoder_defaults(spark):
     assert coded == {"c": [1.0, 0.0], "a": [0.0, 1.0], "b": [0.0, 0.0]}
     scored = model.transform(spark.createDataFrame([("a",), ("z",), (None,)], "v string"))
     assert [r.v for r in scored.collect()] == ["a"]
+
+
+def test_single_category_column_is_named_in_the_error(spark):
+    import pytest
+
+    from quarry.models.price import fit_price_model
+
+    rows = [("g", f"n{i % 3}", "room", 100 + i, 1, i, 2, 30) for i in range(30)]
+    df = spark.createDataFrame(
+        rows,
+        "neighbourhood_group string, neighbourhood string, room_type string, price int, minimum_nights int, "
+        "number_of_reviews int, calculated_host_listings_count int, availability_365 int",
+    )
+    with pytest.raises(Exception, match="neighbourhood_group"):
+        fit_price_model(df)
