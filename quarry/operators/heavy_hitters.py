@@ -8,8 +8,10 @@ occurred at most slack times, and the slack is at most (items of the task)/(k+1)
 (Misra and Gries, 1982; Agarwal et al., "Mergeable summaries", 2012).
 
 Adding the counters of all tasks and the total slack gives an estimate ``est`` with
-c ≤ est ≤ c + N/(k+1) for every item, where N is the number of items. Only the summaries
-(≤ k rows per task) are shuffled; no task ever holds a full frequency table.
+c ≤ est ≤ c + N/(k+1) for every item, where N is the number of items. Summaries of many
+partitions are merged in a tree with the same rule, which keeps the bound (every cut
+removes at least k+1 times its size from the total). Only the summaries (≤ k rows per
+task) are shuffled; no task ever holds a full frequency table.
 """
 
 from __future__ import annotations
@@ -26,7 +28,26 @@ from quarry.workspace import checkpoint_root
 SUMMARY_SCHEMA = "item string, count long, slack long, items long"
 
 
+def _cut(counters: pd.Series, k: int) -> tuple[pd.Series, int]:
+    """Lower all counters by the (k+1)-th largest and drop those at or below zero."""
+    if len(counters) <= k:
+        return counters, 0
+    cut = int(counters.nlargest(k + 1).iloc[-1])
+    lowered = counters - cut
+    return lowered[lowered > 0], cut
+
+
+def _emit(counters: pd.Series, slack: int, items: int) -> pd.DataFrame:
+    out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.values.astype("int64")})
+    out["slack"] = 0
+    out["items"] = 0
+    tail = pd.DataFrame({"item": [None], "count": [0], "slack": [slack], "items": [items]})
+    return pd.concat([out, tail], ignore_index=True)
+
+
 def _summarise(k: int):
+    """Summarise the raw items of one partition."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
         slack = 0
@@ -37,21 +58,50 @@ def _summarise(k: int):
             if values.empty:
                 continue
             counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = int(counters.nlargest(k + 1).iloc[-1])
-                counters = counters - cut
-                counters = counters[counters > 0]
-                slack += cut
-        out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.values.astype("int64")})
-        out["slack"] = 0
-        out["items"] = 0
-        tail = pd.DataFrame({"item": [None], "count": [0], "slack": [slack], "items": [items]})
-        yield pd.concat([out, tail], ignore_index=True)
+            counters, cut = _cut(counters, k)
+            slack += cut
+        yield _emit(counters, slack, items)
+
+    return run
+
+
+def _merge(k: int):
+    """Merge the summaries that meet in one partition into one summary of at most k counters."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        slack = 0
+        items = 0
+        for batch in batches:
+            slack += int(batch["slack"].sum())
+            items += int(batch["items"].sum())
+            named = batch[batch["item"].notna()]
+            if named.empty:
+                continue
+            counters = counters.add(named.groupby("item")["count"].sum(), fill_value=0).astype("int64")
+            counters, cut = _cut(counters, k)
+            slack += cut
+        yield _emit(counters, slack, items)
 
     return run
 
 
-def frequent_items(items: DataFrame, column: str, support: float, error: float) -> DataFrame:
+def summarise(items: DataFrame, k: int, fan_in: int = 16, max_partitions: int = 64) -> DataFrame:
+    """Misra–Gries summaries of column ``item``: at most k counters per partition.
+
+    Partition summaries are merged in a tree: ``fan_in`` neighbouring partitions are
+    coalesced (no shuffle) and merged into one, until at most ``max_partitions`` remain, so
+    the number of summary rows stays bounded however many partitions the input has.
+    """
+    summaries = items.mapInPandas(_summarise(k), SUMMARY_SCHEMA)
+    partitions = summaries.rdd.getNumPartitions()
+    while partitions > max_partitions:
+        partitions = max(max_partitions, -(-partitions // fan_in))
+        summaries = summaries.coalesce(partitions).mapInPandas(_merge(k), SUMMARY_SCHEMA)
+    return summaries
+
+
+def frequent_items(items: DataFrame, column: str, support: float, error: float, max_partitions: int = 64) -> DataFrame:
     """Items whose estimated count is at least ``support``·N, with ``est_count``.
 
     Every item occurring at least ``support``·N times is returned, none occurring fewer
@@ -59,9 +109,9 @@ def frequent_items(items: DataFrame, column: str, support: float, error: float)
     """
     spark = items.sparkSession
     k = max(1, math.ceil(2.0 / error))
-    summaries = items.select(F.col(column).cast("string").alias("item")).mapInPandas(_summarise(k), SUMMARY_SCHEMA)
+    source = items.select(F.col(column).cast("string").alias("item"))
     checkpoint_root(spark)
-    summaries = summaries.checkpoint(eager=True)
+    summaries = summarise(source, k, max_partitions=max_partitions).checkpoint(eager=True)
     totals = summaries.agg(F.sum("slack").alias("slack"), F.sum("items").alias("items")).first()
     slack, total = int(totals["slack"] or 0), int(totals["items"] or 0)
     estimates = (
