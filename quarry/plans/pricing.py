@@ -208,3 +208,49 @@ marked AS (
 )
 SELECT * FROM marked WHERE unseen_column IS NOT NULL
 """
+
+FEATURE_VECTORS_SQL = f"""
+WITH {_SPLIT_CTE},
+train AS (SELECT * FROM cleaned WHERE bucket < 80),
+vals AS (
+  SELECT 'neighbourhood_group' AS column_name, neighbourhood_group AS value FROM train UNION ALL
+  SELECT 'neighbourhood', neighbourhood FROM train UNION ALL
+  SELECT 'room_type', room_type FROM train
+),
+counts AS (SELECT column_name, value, count(*) AS frequency FROM vals GROUP BY ALL),
+idx AS (
+  SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY frequency DESC, value) - 1 AS idx
+  FROM counts
+),
+slots AS (
+  SELECT count(*) FILTER (WHERE column_name = 'neighbourhood_group') - 1 AS s1,
+         count(*) FILTER (WHERE column_name = 'neighbourhood') - 1 AS s2,
+         count(*) FILTER (WHERE column_name = 'room_type') - 1 AS s3
+  FROM idx
+),
+coded AS (
+  SELECT t.*, g.idx AS gi, n.idx AS ni, r.idx AS ri, s.s1, s.s2, s.s3
+  FROM train t, slots s,
+       idx g, idx n, idx r
+  WHERE g.column_name = 'neighbourhood_group' AND g.value = t.neighbourhood_group
+    AND n.column_name = 'neighbourhood' AND n.value = t.neighbourhood
+    AND r.column_name = 'room_type' AND r.value = t.room_type
+),
+entries AS (
+  SELECT id, s1 + s2 + s3 + 4 AS size,
+         list_filter([
+           {{'i': CASE WHEN gi < s1 THEN gi END, 'v': 1.0}},
+           {{'i': CASE WHEN ni < s2 THEN s1 + ni END, 'v': 1.0}},
+           {{'i': CASE WHEN ri < s3 THEN s1 + s2 + ri END, 'v': 1.0}},
+           {{'i': s1 + s2 + s3, 'v': CAST(minimum_nights AS DOUBLE)}},
+           {{'i': s1 + s2 + s3 + 1, 'v': CAST(number_of_reviews AS DOUBLE)}},
+           {{'i': s1 + s2 + s3 + 2, 'v': CAST(calculated_host_listings_count AS DOUBLE)}},
+           {{'i': s1 + s2 + s3 + 3, 'v': CAST(availability_365 AS DOUBLE)}}
+         ], lambda e: e.i IS NOT NULL AND e.v <> 0) AS e
+  FROM coded
+)
+SELECT id, CAST(size AS INTEGER) AS size,
+       CAST(list_transform(e, lambda x: x.i) AS INTEGER[]) AS indices,
+       list_transform(e, lambda x: x.v) AS "values"
+FROM entries
+"""

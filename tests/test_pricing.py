@@ -14,6 +14,7 @@ CASES = [
     (q.listing_split, q.LISTING_SPLIT_SQL),
     (q.category_index, q.CATEGORY_INDEX_SQL),
     (q.unseen_category_rows, q.UNSEEN_CATEGORY_ROWS_SQL),
+    (q.feature_vectors, q.FEATURE_VECTORS_SQL),
 ]
 
 
