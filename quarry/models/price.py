@@ -6,22 +6,25 @@ a ``OneHotEncoder`` (k−1 slots per column, the last index being the all-zero b
 a ``VectorAssembler`` appending the four numeric columns, and an unregularised
 ``LinearRegression`` for ``price`` with an intercept.
 
-Fitting runs on the executors: the indexer counts values with an aggregation, and the
-least-squares solver sums the normal equations (a features² matrix, a few hundred
-columns here) with a tree aggregation, so only that small matrix reaches the driver. A
-rank-deficient design falls back to L-BFGS; coefficients are then not unique, but
-predictions are. The fallback iterates on the already aggregated normal equations, so
-it is run to a tight tolerance.
+Fitting runs on the executors: the indexer counts values with an aggregation, the
+slots' correlation matrix and the least-squares normal equations (features² matrices, a
+few hundred columns here) are summed with tree aggregations, so only those small
+matrices reach the driver. Slots that are exact linear combinations of others (district
+groups are implied by their neighbourhoods) are left out of the regression with a
+``VectorSlicer``: the fitted values are those of the full design, and the equations are
+solved directly. Coefficients of a rank-deficient design are not unique; predictions are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +35,14 @@ LABEL = "price"
 SEED = 42
 TRAIN_SHARE = 0.8
 TRAIN_BUCKETS = 80  # buckets 0..79 of 100 train, 80..99 hold out
-# Iteration limit and tolerance of the fallback solver. It iterates on the aggregated
-# normal equations, not on the data, so a tight tolerance costs no extra pass over rows.
+# Iteration limit and tolerance of the iterative solver, used only if the normal equations
+# are still singular. It iterates on the aggregated equations, not on the data, so a tight
+# tolerance costs no extra pass over rows.
 MAX_ITER = 10000
 TOLERANCE = 1e-12
+# Variance left in a feature slot (on the correlation scale) below which it counts as a
+# linear combination of earlier slots and the intercept.
+DEPENDENCE_TOLERANCE = 1e-9
 
 
 def price_pipeline(categorical: Sequence[str] = CATEGORICAL, numeric: Sequence[str] = NUMERIC, label: str = LABEL) -> Pipeline:
@@ -53,9 +60,58 @@ def price_pipeline(categorical: Sequence[str] = CATEGORICAL, numeric: Sequence[s
     )
 
 
+def independent_slots(prepared: DataFrame, features: str = "features", tolerance: float = DEPENDENCE_TOLERANCE) -> list[int]:
+    """Feature slots that are not linear combinations of earlier slots and the intercept.
+
+    The slots' correlation matrix is summed on the executors in one pass (a slots × slots
+    matrix, a few hundred columns here); a greedy pivoted Cholesky factorisation on the
+    driver keeps each slot whose variance left after the kept slots exceeds ``tolerance``.
+    Constant slots go too: the intercept covers them.
+    """
+    matrix = Correlation.corr(prepared, features).head()[0].toArray()
+    keep: list[int] = []
+    factor = np.zeros((0, 0))
+    for j in range(matrix.shape[0]):
+        column = matrix[keep, j] if keep else np.zeros(0)
+        if not np.isfinite(matrix[j, j]) or not np.all(np.isfinite(column)) or not np.all(np.isfinite(matrix[j])):
+            continue
+        projection = np.linalg.solve(factor, column) if keep else np.zeros(0)
+        left = matrix[j, j] - float(projection @ projection)
+        if left > tolerance:
+            size = len(keep)
+            grown = np.zeros((size + 1, size + 1))
+            grown[:size, :size] = factor
+            grown[size, :size] = projection
+            grown[size, size] = np.sqrt(left)
+            factor = grown
+            keep.append(j)
+    return keep or [0]
+
+
 def fit_price_model(train: DataFrame) -> PipelineModel:
-    """Fit the pipeline on training rows only."""
-    return price_pipeline().fit(train)
+    """Fit the pipeline on training rows only.
+
+    Indexing, encoding and assembling are fitted first. When some feature slots are exact
+    linear combinations of others (neighbourhoods nested in district groups make the group
+    slots redundant), a ``VectorSlicer`` passes only independent slots to the regression.
+    Its column space, and so every prediction, is that of the full design, but the normal
+    equations stay positive definite and are solved directly rather than iteratively.
+    """
+    stages = price_pipeline().getStages()
+    features = Pipeline(stages=stages[:-1]).fit(train)
+    prepared = features.transform(train)
+    regression = stages[-1]
+    keep = independent_slots(prepared, regression.getFeaturesCol())
+    slots = len(prepared.schema[regression.getFeaturesCol()].metadata.get("ml_attr", {}).get("attrs", {}).get("binary", [])) + len(
+        prepared.schema[regression.getFeaturesCol()].metadata.get("ml_attr", {}).get("attrs", {}).get("numeric", [])
+    )
+    extra = []
+    if len(keep) < slots:
+        slicer = VectorSlicer(inputCol=regression.getFeaturesCol(), outputCol="independent_features", indices=keep)
+        prepared = slicer.transform(prepared)
+        regression = regression.copy().setFeaturesCol("independent_features")
+        extra.append(slicer)
+    return PipelineModel(stages=[*features.stages, *extra, regression.fit(prepared)])
 
 
 def save_model(model: PipelineModel, path: str) -> None:
@@ -110,7 +166,7 @@ def sparse_features(model: PipelineModel, rows: DataFrame, keep: Sequence[str] =
 
     ``model`` is the fitted feature stages, or a full pipeline whose regression is ignored.
     """
-    stages = [s for s in model.stages if not isinstance(s, LinearRegressionModel)]
+    stages = [s for s in model.stages if not isinstance(s, (LinearRegressionModel, VectorSlicer))]
     features = next(s for s in reversed(stages) if isinstance(s, VectorAssembler)).getOutputCol()
     prepared = PipelineModel(stages=stages).transform(rows)
     dense = prepared.select(*keep, vector_to_array(F.col(features)).alias("__a"))
@@ -125,12 +181,19 @@ def sparse_features(model: PipelineModel, rows: DataFrame, keep: Sequence[str] =
 
 def coefficients(model: PipelineModel, rows: DataFrame) -> list[tuple[str, int | None, float]]:
     """(term, slot, coefficient): the intercept, then one row per feature slot, named from
-    the assembler's metadata. ``rows`` supplies the schema only; nothing is computed."""
+    the assembler's metadata. Slots left out as linear combinations of others get 0, which
+    is one of the equivalent least-squares solutions. ``rows`` supplies the schema only."""
     regression = model.stages[-1]
-    prepared = PipelineModel(stages=model.stages[:-1]).transform(rows.limit(0))
-    attrs = prepared.schema[regression.getFeaturesCol()].metadata.get("ml_attr", {}).get("attrs", {})
+    slicers = [s for s in model.stages if isinstance(s, VectorSlicer)]
+    feature_stages = [s for s in model.stages if not isinstance(s, (LinearRegressionModel, VectorSlicer))]
+    assembler = next(s for s in reversed(feature_stages) if isinstance(s, VectorAssembler))
+    prepared = PipelineModel(stages=feature_stages).transform(rows.limit(0))
+    attrs = prepared.schema[assembler.getOutputCol()].metadata.get("ml_attr", {}).get("attrs", {})
     names = {a["idx"]: a.get("name", f"f{a['idx']}") for group in attrs.values() for a in group}
+    slots = slicers[0].getIndices() if slicers else list(range(len(regression.coefficients)))
+    values = dict(zip(slots, (float(c) for c in regression.coefficients.toArray())))
+    size = max(names) + 1 if names else len(slots)
     out: list[tuple[str, int | None, float]] = [("intercept", None, float(regression.intercept))]
-    for i, c in enumerate(regression.coefficients.toArray()):
-        out.append((names.get(i, f"f{i}"), i, float(c)))
+    for i in range(size):
+        out.append((names.get(i, f"f{i}"), i, values.get(i, 0.0)))
     return out

@@ -68,7 +68,7 @@ def test_predictions_match_least_squares(spark, sf001):
     merged = got.sort_values(["id", "prediction"]).reset_index(drop=True)
     want = ho.assign(prediction=expected).sort_values(["id", "prediction"]).reset_index(drop=True)
     scale = max(1.0, float(np.abs(want["prediction"]).max()))
-    assert np.abs(merged["prediction"] - want["prediction"]).max() <= 1e-6 * scale
+    assert np.abs(merged["prediction"] - want["prediction"]).max() <= 1e-9 * scale
     assert merged["id"].tolist() == want["id"].tolist()
 
 
