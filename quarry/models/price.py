@@ -60,8 +60,10 @@ def price_pipeline(categorical: Sequence[str] = CATEGORICAL, numeric: Sequence[s
     )
 
 
-def independent_slots(prepared: DataFrame, features: str = "features", tolerance: float = DEPENDENCE_TOLERANCE) -> list[int]:
-    """Feature slots that are not linear combinations of earlier slots and the intercept.
+def independent_slots(
+    prepared: DataFrame, features: str = "features", tolerance: float = DEPENDENCE_TOLERANCE
+) -> tuple[list[int], int]:
+    """(slots that are not linear combinations of earlier slots and the intercept, all slots).
 
     The slots' correlation matrix is summed on the executors in one pass (a slots × slots
     matrix, a few hundred columns here); a greedy pivoted Cholesky factorisation on the
@@ -85,7 +87,7 @@ def independent_slots(prepared: DataFrame, features: str = "features", tolerance
             grown[size, size] = np.sqrt(left)
             factor = grown
             keep.append(j)
-    return keep or [0]
+    return keep or [0], matrix.shape[0]
 
 
 def fit_price_model(train: DataFrame) -> PipelineModel:
@@ -101,10 +103,7 @@ def fit_price_model(train: DataFrame) -> PipelineModel:
     features = Pipeline(stages=stages[:-1]).fit(train)
     prepared = features.transform(train)
     regression = stages[-1]
-    keep = independent_slots(prepared, regression.getFeaturesCol())
-    slots = len(prepared.schema[regression.getFeaturesCol()].metadata.get("ml_attr", {}).get("attrs", {}).get("binary", [])) + len(
-        prepared.schema[regression.getFeaturesCol()].metadata.get("ml_attr", {}).get("attrs", {}).get("numeric", [])
-    )
+    keep, slots = independent_slots(prepared, regression.getFeaturesCol())
     extra = []
     if len(keep) < slots:
         slicer = VectorSlicer(inputCol=regression.getFeaturesCol(), outputCol="independent_features", indices=keep)
