@@ -44,12 +44,13 @@ def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(outputs.name("export_quarantine"))
 
 
-def latest_state(export: DataFrame) -> DataFrame:
-    """One row per listing id: its latest version across all export files."""
+def latest_state(export: DataFrame, columns=FIELD_NAMES) -> DataFrame:
+    """One row per listing id: ``snapshot_date`` and ``columns`` of its latest version
+    across all export files. Narrow ``columns`` keep the aggregation state small."""
     parsed = parse_export(export).where(F.col("id").isNotNull()).withColumn("snapshot_date", snapshot_date(F.col("file_name")))
-    columns = ["snapshot_date", *FIELD_NAMES]
-    ordered = parsed.select(*columns, *[c for c in VERSION_ORDER if c != "snapshot_date"])
-    return latest_versions(ordered, "id", VERSION_ORDER, columns)
+    wanted = ["snapshot_date", *[c for c in columns if c != "id"]]
+    ordered = parsed.select("id", *wanted, *[c for c in VERSION_ORDER if c not in wanted])
+    return latest_versions(ordered, "id", VERSION_ORDER, ["snapshot_date", "id", *wanted[1:]])
 
 
 def export_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,9 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     old = current_listings(read_table(spark, data_dir, "listings").select("id", "price")).select(
         "id", F.col("price").alias("old_price")
     )
-    new = latest_state(read_table(spark, data_dir, "listing_export")).select("id", F.col("price").alias("new_price"))
+    new = latest_state(read_table(spark, data_dir, "listing_export"), ("id", "price")).select(
+        "id", F.col("price").alias("new_price")
+    )
     both = old.join(new, "id").where(
         F.col("old_price").isNotNull() & F.col("new_price").isNotNull() & (F.col("old_price") != F.col("new_price"))
     )
