@@ -68,3 +68,33 @@ def test_single_category_column_is_named_in_the_error(spark):
     )
     with pytest.raises(Exception, match="neighbourhood_group"):
         fit_price_model(df)
+
+
+def test_nested_categories_are_sliced_and_solved_exactly(spark):
+    import numpy as np
+    from pyspark.ml.feature import VectorSlicer
+
+    from quarry.models.price import fit_price_model, score
+
+    # Made-up listings: neighbourhoods a and b lie in group G1, c in G2, so the group slot
+    # is implied by the neighbourhood slots.
+    rows = []
+    for i in range(60):
+        n = "abc"[i % 3]
+        g = "G2" if n == "c" else "G1"
+        room = "r1" if i % 2 else "r2"
+        price = 100 + 7 * (n == "a") - 5 * (n == "c") + 3 * (room == "r1") + 2 * (i % 5) + (i % 7) * 0.5
+        rows.append((g, n, room, int(price), i % 5, i % 7, 1 + i % 3, 20 + i))
+    schema = (
+        "neighbourhood_group string, neighbourhood string, room_type string, price int, minimum_nights int, "
+        "number_of_reviews int, calculated_host_listings_count int, availability_365 int"
+    )
+    df = spark.createDataFrame(rows, schema)
+    model = fit_price_model(df)
+    assert any(isinstance(s, VectorSlicer) for s in model.stages)
+    got = np.array([r.prediction for r in score(model, df).collect()])
+    design = np.array(
+        [[1.0, g == "G1", n == "a", n == "b", room == "r1", m, r, c, a] for g, n, room, _, m, r, c, a in rows], dtype=float
+    )
+    beta, *_ = np.linalg.lstsq(design, np.array([r[3] for r in rows], dtype=float), rcond=None)
+    assert np.allclose(got, design @ beta, atol=1e-8)
