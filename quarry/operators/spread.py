@@ -1,0 +1,22 @@
+"""Parallelism for CPU-heavy work on inputs stored in few, large splits."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it has fewer partitions.
+
+    Parquet is split by row group, so a table written as a few large row groups is read
+    by a few tasks. Before CPU-heavy per-row work (tokenising text, parsing lines) such an
+    input is spread so that every core works; an input already split at least that
+    finely, as any large table is, is returned unchanged and never pays the shuffle.
+    Streaming inputs are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 
 from quarry.functions.tokens import explode_tokens, tokens
 from quarry.operators.heavy_hitters import frequent_items
+from quarry.operators.spread import spread
 from quarry.sources.tables import read_table
 from quarry.sources.text import read_counts_text, render_counts, text_sink
 from quarry.workspace import fresh_folder
 
 
+def text_rows(spark: SparkSession, data_dir: str, table: str, columns) -> DataFrame:
+    """The text columns of a table, spread over all cores for tokenising."""
+    return spread(read_table(spark, data_dir, table).select(*columns))
+
+
 def word_counts(lines: DataFrame, column: str = "line") -> DataFrame:
     """(word, count) over all tokens of ``column``; counts sum to the number of tokens."""
     return lines.select(explode_tokens(F.col(column))).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
@@ -30,18 +36,18 @@ def count_words_to_text(lines: DataFrame, out_path: str, column: str = "line") -
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over all text lines, published as tab-separated text and read back."""
     out = fresh_folder(spark, "word-count") + "/counts"
-    count_words_to_text(read_table(spark, data_dir, "text_lines"), out)
+    count_words_to_text(text_rows(spark, data_dir, "text_lines", ["line"]), out)
     return read_counts_text(spark, out)
 
 
 def word_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts rendered as 'word<TAB>count' lines."""
-    return render_counts(word_counts(read_table(spark, data_dir, "text_lines")))
+    return render_counts(word_counts(text_rows(spark, data_dir, "text_lines", ["line"])))
 
 
 def top_words(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` most frequent words, ties by word in code-point order; ranks 1..n."""
-    counts = word_counts(read_table(spark, data_dir, "text_lines"))
+    counts = word_counts(text_rows(spark, data_dir, "text_lines", ["line"]))
     top = counts.orderBy(F.col("count").desc(), F.col("word").asc()).limit(n)
     order = Window.orderBy(F.col("count").desc(), F.col("word").asc())
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "word", "count")
@@ -49,14 +55,14 @@ def top_words(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.001, error: float = 0.0005) -> DataFrame:
     """Words with frequency at least ``support`` of all tokens, found with bounded memory per task."""
-    lines = read_table(spark, data_dir, "text_lines")
+    lines = text_rows(spark, data_dir, "text_lines", ["line"])
     found = frequent_items(lines.select(explode_tokens(F.col("line"))), "word", support, error)
     return found.select("word", F.col("est_count").cast("bigint").alias("est_count"))
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct tokens (HyperLogLog++), one row."""
-    lines = read_table(spark, data_dir, "text_lines")
+    lines = text_rows(spark, data_dir, "text_lines", ["line"])
     return lines.select(explode_tokens(F.col("line"))).agg(
         F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words")
     )
@@ -69,7 +75,9 @@ def words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     per token. The first aggregation is on (file, word), a shuffle on both columns, so one
     large file spreads over all tasks; the second combines per file on each task first.
     """
-    lines = read_table(spark, data_dir, "text_lines").select("file_name", tokens(F.col("line")).alias("toks"))
+    lines = text_rows(spark, data_dir, "text_lines", ["file_name", "line"]).select(
+        "file_name", tokens(F.col("line")).alias("toks")
+    )
     line_item = F.struct(
         F.lit(None).cast("string").alias("word"),
         F.lit(1).alias("lines"),
@@ -93,7 +101,7 @@ def words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over the text of every document (null text has no tokens)."""
-    return word_counts(read_table(spark, data_dir, "documents"), "text")
+    return word_counts(text_rows(spark, data_dir, "documents", ["text"]), "text")
 
 
 # --- Plain-SQL statements of the same results (DuckDB dialect) -------------------------

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quarry.functions.codepage import decode_bytes
 from quarry.functions.keys import canonical_whole_number, is_whole_number
 from quarry.operators.cleaning import LISTING_COLUMNS
+from quarry.operators.spread import spread
 from quarry.sources.delimited import csv_scan_inferred
 
 FIELD_TYPES = dict(LISTING_COLUMNS)
@@ -89,7 +90,7 @@ def split_lines(export: DataFrame, codepage: str = "cp1251") -> DataFrame:
 
     Keeps every export column; repeated lines stay.
     """
-    lines = decode_lines(export.where(F.col("line_no") != 0), codepage)
+    lines = decode_lines(spread(export.where(F.col("line_no") != 0)), codepage)
     return lines.withColumn("fields", text_fields(F.col("line"))).withColumn("n_fields", field_count(F.col("line")))
 
 
