@@ -71,23 +71,22 @@ def independent_slots(
     Constant slots go too: the intercept covers them.
     """
     matrix = Correlation.corr(prepared, features).head()[0].toArray()
+    size = matrix.shape[0]
+    usable = np.isfinite(np.diag(matrix))  # a constant slot has no correlations at all
+    factor = np.zeros((size, size))
     keep: list[int] = []
-    factor = np.zeros((0, 0))
-    for j in range(matrix.shape[0]):
-        column = matrix[keep, j] if keep else np.zeros(0)
-        if not np.isfinite(matrix[j, j]) or not np.all(np.isfinite(column)) or not np.all(np.isfinite(matrix[j])):
+    for j in range(size):
+        if not usable[j]:
             continue
-        projection = np.linalg.solve(factor, column) if keep else np.zeros(0)
-        left = matrix[j, j] - float(projection @ projection)
+        k = len(keep)
+        left = matrix[j, j] - factor[j, :k] @ factor[j, :k]
         if left > tolerance:
-            size = len(keep)
-            grown = np.zeros((size + 1, size + 1))
-            grown[:size, :size] = factor
-            grown[size, :size] = projection
-            grown[size, size] = np.sqrt(left)
-            factor = grown
+            pivot = np.sqrt(left)
+            factor[j, k] = pivot
+            below = slice(j + 1, size)
+            factor[below, k] = (matrix[below, j] - factor[below, :k] @ factor[j, :k]) / pivot
             keep.append(j)
-    return keep or [0], matrix.shape[0]
+    return keep or [0], size
 
 
 def fit_price_model(train: DataFrame) -> PipelineModel:

@@ -77,14 +77,14 @@ def test_nested_categories_are_sliced_and_solved_exactly(spark):
     from quarry.models.price import fit_price_model, score
 
     # Made-up listings: neighbourhoods a and b lie in group G1, c in G2, so the group slot
-    # is implied by the neighbourhood slots.
+    # is implied by the neighbourhood slots; every host states the same count, a constant.
     rows = []
     for i in range(60):
         n = "abc"[i % 3]
         g = "G2" if n == "c" else "G1"
         room = "r1" if i % 2 else "r2"
         price = 100 + 7 * (n == "a") - 5 * (n == "c") + 3 * (room == "r1") + 2 * (i % 5) + (i % 7) * 0.5
-        rows.append((g, n, room, int(price), i % 5, i % 7, 1 + i % 3, 20 + i))
+        rows.append((g, n, room, int(price), i % 5, i % 7, 2, 20 + i))
     schema = (
         "neighbourhood_group string, neighbourhood string, room_type string, price int, minimum_nights int, "
         "number_of_reviews int, calculated_host_listings_count int, availability_365 int"
