@@ -25,6 +25,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, Ve
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.ml.stat import Correlation
+from pyspark.storagelevel import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,19 +98,25 @@ def fit_price_model(train: DataFrame) -> PipelineModel:
     slots redundant), a ``VectorSlicer`` passes only independent slots to the regression.
     Its column space, and so every prediction, is that of the full design, but the normal
     equations stay positive definite and are solved directly rather than iteratively.
+    The training features are kept (memory, then disk) for the two passes and released.
     """
     stages = price_pipeline().getStages()
     features = Pipeline(stages=stages[:-1]).fit(train)
-    prepared = features.transform(train)
     regression = stages[-1]
-    keep, slots = independent_slots(prepared, regression.getFeaturesCol())
-    extra = []
-    if len(keep) < slots:
-        slicer = VectorSlicer(inputCol=regression.getFeaturesCol(), outputCol="independent_features", indices=keep)
-        prepared = slicer.transform(prepared)
-        regression = regression.copy().setFeaturesCol("independent_features")
-        extra.append(slicer)
-    return PipelineModel(stages=[*features.stages, *extra, regression.fit(prepared)])
+    cached = features.transform(train).select(regression.getFeaturesCol(), regression.getLabelCol())
+    prepared = cached.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        keep, slots = independent_slots(prepared, regression.getFeaturesCol())
+        extra = []
+        if len(keep) < slots:
+            slicer = VectorSlicer(inputCol=regression.getFeaturesCol(), outputCol="independent_features", indices=keep)
+            prepared = slicer.transform(prepared)
+            regression = regression.copy().setFeaturesCol("independent_features")
+            extra.append(slicer)
+        fitted = regression.fit(prepared)
+    finally:
+        cached.unpersist()
+    return PipelineModel(stages=[*features.stages, *extra, fitted])
 
 
 def save_model(model: PipelineModel, path: str) -> None:
