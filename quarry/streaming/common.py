@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -30,6 +31,59 @@ def overwrite_each_batch(output_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def upsert_each_batch(output: str, key: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink merging each batch's rows into the published table by ``key``.
+
+    Rows of the batch (one per key) replace the table's rows of the same key and new keys
+    are inserted. The table alternates between two folders: each batch reads the version
+    the marker ``_batch`` names, writes the merged rows into the other folder, and only
+    then moves the marker, so readers never see a half-written version. A batch replayed
+    after a failure finds the marker at its own id or before it, reads the same earlier
+    version and rewrites the same result.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        marked = _marker(spark, output)
+        if marked is None:
+            previous, target = None, "v0"
+        else:
+            marked_batch, folder = marked
+            other = "v1" if folder == "v0" else "v0"
+            if marked_batch < batch_id:
+                previous, target = folder, other
+            else:
+                # A replay of the batch the marker already records: its input version is
+                # still in the other folder (none for the first batch).
+                previous, target = (other if batch_id > 0 else None), folder
+        merged = batch
+        if previous is not None:
+            current = spark.read.parquet(f"{output}/{previous}")
+            merged = current.join(batch.select(key), key, "left_anti").unionByName(batch)
+        merged.write.mode("overwrite").parquet(f"{output}/{target}")
+        spark.createDataFrame([(batch_id, target)], "batch long, folder string").coalesce(1).write.mode(
+            "overwrite"
+        ).json(f"{output}/_batch")
+
+    return write
+
+
+def _marker(spark: SparkSession, output: str) -> tuple[int, str] | None:
+    try:
+        row = spark.read.schema("batch long, folder string").json(f"{output}/_batch").first()
+    except AnalysisException:
+        return None
+    return None if row is None else (int(row["batch"]), row["folder"])
+
+
+def read_upserted(spark: SparkSession, output: str) -> DataFrame:
+    """The current version of a table published by :func:`upsert_each_batch`."""
+    marked = _marker(spark, output)
+    if marked is None:
+        raise FileNotFoundError(f"no published version under {output}")
+    return spark.read.parquet(f"{output}/{marked[1]}")
+
+
 def start(
     stream: DataFrame,
     checkpoint: str,

@@ -21,7 +21,7 @@ from quarry.plans.records import RECORD_MESSAGES_SQL
 from quarry.plans.words import WORD_COUNT_SQL
 from quarry.sources.delimited import PC_SCHEMA
 from quarry.sources.exports import FIELD_NAMES, parse_export, snapshot_date
-from quarry.streaming.common import file_stream, overwrite_each_batch, start
+from quarry.streaming.common import file_stream, overwrite_each_batch, start, upsert_each_batch
 
 # Layouts of the arriving files, so a stream can start before its first file lands.
 EXPORT_LINE_SCHEMA = "file_name string, line_no int, received_at timestamp_ntz, raw binary"
@@ -58,10 +58,12 @@ def export_price_summary(
 def export_upsert(
     spark: SparkSession, source: str, output: str, checkpoint: str, files_per_batch: int | None = None, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Latest version of each listing id from streamed export lines.
+    """Latest version of each listing id from streamed export lines, upserted by id.
 
     The state holds one version per id and only ever moves to a newer one by the order
-    (snapshot date, arrival, file, line), so a late file never overrides newer data.
+    (snapshot date, arrival, file, line), so a late file never overrides newer data. Each
+    batch emits the ids it touched (update mode), and those rows are upserted into the
+    published table; read it with :func:`quarry.streaming.common.read_upserted`.
     """
     lines = file_stream(spark, source, EXPORT_LINE_SCHEMA, files_per_batch)
     parsed = parse_export(lines).where(F.col("id").isNotNull()).withColumn("snapshot_date", snapshot_date(F.col("file_name")))
@@ -71,7 +73,7 @@ def export_upsert(
         F.max_by(F.struct(*payload), F.struct(*[F.col(c) for c in VERSION_ORDER])).alias("v")
     )
     published = latest.select(*[F.col("id") if c == "id" else F.col(f"v.{c}").alias(c) for c in columns])
-    return start(published, checkpoint, overwrite_each_batch(output), "complete", trigger, "export_upsert")
+    return start(published, checkpoint, upsert_each_batch(output, "id"), "update", trigger, "export_upsert")
 
 
 def stock_coverage(
