@@ -1,10 +1,10 @@
 """Streaming applications: start one of the incremental jobs over a source folder.
 
 ``--trigger once`` processes what has arrived and stops (for scheduled runs);
-``export-upsert`` publishes through a marker, read it with
-``quarry.streaming.common.read_upserted``;
 ``--trigger every`` keeps running with a micro-batch every ``--interval``. Restarting
-with the same ``--checkpoint`` resumes after the last committed batch.
+with the same ``--checkpoint`` resumes after the last committed batch. The
+``export-upsert`` table is published through a marker; read it with
+``quarry.streaming.common.read_upserted``.
 """
 
 from __future__ import annotations
