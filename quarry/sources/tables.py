@@ -54,7 +54,8 @@ def save_as_table(df: DataFrame, name: str, path: str | None = None) -> None:
 
 # Options of the delimited hand-off tables. Values round-trip exactly: the separator,
 # quotes and line-ending characters are quoted, surrounding blanks are kept, an empty
-# string stays empty and NULL is written as \N.
+# string stays empty and NULL is written as \N. Quoted values may span lines, so each
+# file is read whole (the writer makes one file per task, so reads stay parallel).
 HANDOFF_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -62,6 +63,7 @@ HANDOFF_OPTIONS = {
     "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true",
     "encoding": "UTF-8",
 }
 
