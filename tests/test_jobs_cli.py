@@ -84,3 +84,15 @@ def test_daily_price_application_from_raw_files(tmp_path, data_root):
     assert len(first) > 0 and sorted(first, key=key) == sorted(second, key=key)
     assert (tmp_path / "model" / "stages").is_dir()
     assert pq.read_table(str(tmp_path / "out" / "price_distribution")).num_rows > 0
+
+
+def test_listing_preparation_application(tmp_path, data_root):
+    export = os.path.join(data_root, "sf0.01", "listing_export.parquet")
+    out = tmp_path / "out"
+    args = ["--export", export, "--output", str(out)]
+    _run("quarry.jobs.listing_preparation", *args, cwd=str(tmp_path))
+    _run("quarry.jobs.listing_preparation", *args, cwd=str(tmp_path))
+    summary = pq.read_table(str(out / "price_distribution")).to_pylist()
+    assert summary and sum(r["count"] for r in summary) > 0
+    handed_off = [p for p in os.listdir(out / "processed_listings") if p.startswith("part-")]
+    assert handed_off
