@@ -18,7 +18,7 @@ from quarry.jobs.common import Outputs, parser, session
 from quarry.operators.cleaning import STORED_COLUMNS, clean_listings
 from quarry.plans.listings import price_summary
 from quarry.sources.exports import parse_export, read_export_files
-from quarry.sources.tables import create_text_table, insert_overwrite, save_as_table
+from quarry.sources.tables import HANDOFF_OPTIONS, create_text_table, insert_overwrite, save_as_table
 
 HANDOFF_COLUMNS = (
     ("neighbourhood_group", "string"), ("neighbourhood", "string"), ("room_type", "string"), ("price", "int"),
@@ -39,6 +39,11 @@ def read_export(spark: SparkSession, path: str, export_format: str = "lines") ->
     return parse_export(spark.read.parquet(path))
 
 
+def read_handoff(spark: SparkSession, path: str, keep_id: bool = False) -> DataFrame:
+    """Read a hand-off table's files by location (for a later application without the catalog)."""
+    return spark.read.options(**HANDOFF_OPTIONS).schema(handoff_schema(keep_id)).csv(path)
+
+
 def prepared_rows(parsed: DataFrame, keep_id: bool = False) -> DataFrame:
     """Cleaned listing rows of typed export rows (with ``id`` first when ``keep_id``)."""
     if keep_id:

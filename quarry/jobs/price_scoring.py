@@ -23,11 +23,14 @@ def run(spark: SparkSession, holdout: DataFrame, model_path: str, outputs: Outpu
 
 def main(argv: list[str] | None = None) -> None:
     p = parser(__doc__.splitlines()[0])
-    p.add_argument("--table", required=True, help="catalog table of holdout rows")
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--table", help="catalog table of holdout rows")
+    source.add_argument("--holdout", help="location of the test_data Parquet files")
     p.add_argument("--model", required=True, help="model location")
     args = p.parse_args(argv)
     spark = session("price-scoring")
-    run(spark, spark.table(args.table), args.model, Outputs(spark, args.output, args.database))
+    holdout = spark.table(args.table) if args.table else spark.read.parquet(args.holdout)
+    run(spark, holdout, args.model, Outputs(spark, args.output, args.database))
 
 
 if __name__ == "__main__":

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.jobs.common import Outputs, parser, session
+from quarry.jobs.listing_preparation import read_handoff
 from quarry.models.price import fit_price_model, hash_split, random_split, save_model
 from quarry.operators.cleaning import STORED_COLUMNS
 from quarry.sources.tables import save_as_table
@@ -30,12 +31,16 @@ def run(spark: SparkSession, rows: DataFrame, model_path: str, outputs: Outputs,
 
 def main(argv: list[str] | None = None) -> None:
     p = parser(__doc__.splitlines()[0])
-    p.add_argument("--table", required=True, help="catalog table of cleaned listings")
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--table", help="catalog table of cleaned listings")
+    source.add_argument("--processed", help="location of the processed_listings hand-off files")
+    p.add_argument("--with-id", action="store_true", help="the hand-off files start with the listing id")
     p.add_argument("--model", required=True, help="model location")
     p.add_argument("--split", choices=("random", "hash"), default="random")
     args = p.parse_args(argv)
     spark = session("price-training")
-    run(spark, spark.table(args.table), args.model, Outputs(spark, args.output, args.database), args.split)
+    rows = spark.table(args.table) if args.table else read_handoff(spark, args.processed, args.with_id)
+    run(spark, rows, args.model, Outputs(spark, args.output, args.database), args.split)
 
 
 if __name__ == "__main__":

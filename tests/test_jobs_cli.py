@@ -96,3 +96,28 @@ def test_listing_preparation_application(tmp_path, data_root):
     assert summary and sum(r["count"] for r in summary) > 0
     handed_off = [p for p in os.listdir(out / "processed_listings") if p.startswith("part-")]
     assert handed_off
+
+
+def test_preparation_training_and_scoring_as_separate_applications(tmp_path, data_root):
+    # Three applications share only files: the hand-off table, the model and the holdout.
+    export = os.path.join(data_root, "sf0.01", "listing_export.parquet")
+    prep, train, score = tmp_path / "prep", tmp_path / "train", tmp_path / "score"
+    _run("quarry.jobs.listing_preparation", "--export", export, "--keep-id", "--output", str(prep), cwd=str(tmp_path))
+    _run(
+        "quarry.jobs.price_training", "--processed", str(prep / "processed_listings"), "--with-id", "--split", "hash",
+        "--model", str(tmp_path / "model"), "--output", str(train), cwd=str(tmp_path),
+    )
+    _run(
+        "quarry.jobs.price_scoring", "--holdout", str(train / "test_data"), "--model", str(tmp_path / "model"),
+        "--output", str(score), cwd=str(tmp_path),
+    )
+    _run(
+        "quarry.jobs.price_daily", "--export", export, "--model", str(tmp_path / "daily-model"),
+        "--output", str(tmp_path / "daily"), cwd=str(tmp_path),
+    )
+
+    def rows(path):
+        return sorted((r["id"], round(r["prediction"], 6)) for r in pq.read_table(str(path)).to_pylist())
+
+    separate = rows(score / "price_prediction")
+    assert separate and separate == rows(tmp_path / "daily" / "price_prediction")
