@@ -7,7 +7,7 @@ may arrive after files of newer snapshots, and such late files never override ne
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.keys import is_whole_number
@@ -144,6 +144,30 @@ def export_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing and snapshot date: the exported price, the price at the listing's previous
+    snapshot and the change, to study how prices move.
+
+    The version of a date is the latest by arrival, file and line (as for the current
+    state). The window runs per listing over its snapshot dates only, a few rows each.
+    """
+    parsed = parse_export(read_table(spark, data_dir, "listing_export")).where(F.col("id").isNotNull())
+    dated = parsed.select(
+        "id", snapshot_date(F.col("file_name")).alias("snapshot_date"), "price", "received_at", "file_name", "line_no"
+    )
+    per_date = dated.groupBy("id", "snapshot_date").agg(
+        F.max_by("price", F.struct("received_at", "file_name", "line_no")).alias("price")
+    )
+    previous = F.lag("price").over(Window.partitionBy("id").orderBy("snapshot_date"))
+    return per_date.select(
+        "id",
+        "snapshot_date",
+        "price",
+        previous.alias("previous_price"),
+        (F.col("price").cast("bigint") - previous).alias("change"),
+    )
+
+
 def export_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot date and listing column: data lines, and how many hold the field empty
     (or lack it), malformed for its type, or valid.
@@ -342,3 +366,15 @@ SELECT snapshot_date, column_name, count(*) AS lines,
        count(*) FILTER (WHERE status = 'valid') AS valid
 FROM cells GROUP BY ALL
 """
+
+LISTING_PRICE_HISTORY_SQL = f"""
+WITH {EXPORT_LINES_CTE},
+per_date AS (
+  SELECT id, snapshot_date, arg_max_null(price, (received_at, file_name, line_no)) AS price
+  FROM parsed WHERE id IS NOT NULL GROUP BY id, snapshot_date
+)
+SELECT id, snapshot_date, price,
+       lag(price) OVER (PARTITION BY id ORDER BY snapshot_date) AS previous_price,
+       CAST(price AS BIGINT) - lag(price) OVER (PARTITION BY id ORDER BY snapshot_date) AS change
+FROM per_date
+"""

@@ -158,6 +158,20 @@ def host_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("host_id", "listings", "stated_min", "stated_max", matches.alias("matches"))
 
 
+def host_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host with at least two listings: listings, and the least, greatest and mean nightly
+    price over them (each listing once), for spotting management companies and their range.
+    """
+    per_listing = read_table(spark, data_dir, "listings").groupBy("host_id", "id").agg(F.max("price").alias("price"))
+    per_host = per_listing.groupBy("host_id").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.avg("price").alias("avg_price"),
+    )
+    return per_host.where(F.col("listings") >= 2)
+
+
 def top_hosts(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` hosts with the most listings, ties by host id; ranks 1..n.
 
@@ -306,3 +320,9 @@ WITH {CLEANED_CTE}
 SELECT neighbourhood_group, neighbourhood, room_type, price, minimum_nights, number_of_reviews,
        calculated_host_listings_count, availability_365 FROM cleaned WHERE availability_365 > 200
 """
+
+HOST_PRICE_SPREAD_SQL = """
+SELECT host_id, count(*) AS listings, min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price
+FROM (SELECT host_id, id, max(price) AS price FROM listings GROUP BY host_id, id)
+GROUP BY host_id HAVING count(*) >= 2
+"""

@@ -142,6 +142,7 @@ SQL_CASES = [
     (q.export_daily_counts, q.EXPORT_DAILY_COUNTS_SQL),
     (q.export_quarantine, q.EXPORT_QUARANTINE_SQL),
     (q.export_field_quality, q.EXPORT_FIELD_QUALITY_SQL),
+    (q.listing_price_history, q.LISTING_PRICE_HISTORY_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ CASES = [
     (q.price_quantiles_by_group, q.PRICE_QUANTILES_BY_GROUP_SQL),
     (q.host_listing_counts, q.HOST_LISTING_COUNTS_SQL),
     (q.top_hosts, q.TOP_HOSTS_SQL),
+    (q.host_price_spread, q.HOST_PRICE_SPREAD_SQL),
     (q.listing_dedup, q.LISTING_DEDUP_SQL),
     (q.geo_cell_density, q.GEO_CELL_DENSITY_SQL),
     (q.handoff_table_roundtrip, q.HANDOFF_TABLE_ROUNDTRIP_SQL),
