@@ -88,10 +88,13 @@ def snapshot_date(file_name: Column) -> Column:
 def split_lines(export: DataFrame, codepage: str = "cp1251") -> DataFrame:
     """Data lines (not headers) with ``fields`` (text struct) and ``n_fields``.
 
-    Keeps every export column; repeated lines stay.
+    Keeps every export column; repeated lines stay. The split comes out of a one-row
+    generator so that filters on the fields (including the ones Spark infers) stay above
+    it and the line is decoded and split once.
     """
     lines = decode_lines(spread(export.where(F.col("line_no") != 0)), codepage)
-    return lines.withColumn("fields", text_fields(F.col("line"))).withColumn("n_fields", field_count(F.col("line")))
+    parts = F.struct(text_fields(F.col("line")).alias("fields"), field_count(F.col("line")).alias("n_fields"))
+    return lines.select(*lines.columns, F.inline(F.array(parts)))
 
 
 def parse_export(export: DataFrame, codepage: str = "cp1251") -> DataFrame:
