@@ -57,11 +57,18 @@ def test_partial_aggregation_before_shuffle(spark, sf001):
     assert "partial_count" in plan
 
 
-def test_export_lines_parsed_once(spark, sf001):
+@pytest.mark.parametrize("plan", ["prepared", "quarantine", "field_quality", "latest"])
+def test_export_lines_parsed_once(spark, sf001, plan):
     from quarry.jobs.listing_preparation import prepared_rows
-
-    from quarry.sources.exports import parse_export
-
-    text = _formatted(prepared_rows(parse_export(spark.read.parquet(f"{sf001}/listing_export.parquet"))))
+    from quarry.sources.exports import parse_export, quarantine_split
+
+    export = spark.read.parquet(f"{sf001}/listing_export.parquet")
+    frames = {
+        "prepared": lambda: prepared_rows(parse_export(export)),
+        "quarantine": lambda: quarantine_split(export)[1],
+        "field_quality": lambda: exports.export_field_quality(spark, sf001),
+        "latest": lambda: exports.export_latest_state(spark, sf001),
+    }
+    text = _formatted(frames[plan]())
     filters = [line for line in text.splitlines() if line.startswith("Condition")]
     assert all("from_csv" not in line for line in filters)
