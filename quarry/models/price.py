@@ -21,8 +21,14 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler, VectorSlicer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import (
+    OneHotEncoder,
+    OneHotEncoderModel,
+    StringIndexer,
+    StringIndexerModel,
+    VectorAssembler,
+    VectorSlicer,
+)
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.ml.stat import Correlation
 from pyspark.storagelevel import StorageLevel
@@ -167,20 +173,37 @@ def category_index(train: DataFrame, categorical: Sequence[str] = CATEGORICAL) -
 
 
 def sparse_features(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
-    """``keep`` columns, ``size`` and the non-zero slots (``indices``, ``values``) of each row's features.
+    """``keep`` columns, ``size`` and the non-zero slots (``indices``, ``values``) of each row's
+    assembled features, built from the category indices without forming dense vectors.
 
-    ``model`` is the fitted feature stages, or a full pipeline whose regression is ignored.
+    ``model`` holds the fitted indexer, encoder and assembler (a full price model works
+    too). Slots follow the assembler: each category block (its last level is the all-zero
+    baseline) and then the numeric columns; work per row is proportional to the non-zero
+    slots, however many categories there are.
     """
-    stages = [s for s in model.stages if not isinstance(s, (LinearRegressionModel, VectorSlicer))]
-    features = next(s for s in reversed(stages) if isinstance(s, VectorAssembler)).getOutputCol()
-    prepared = PipelineModel(stages=stages).transform(rows)
-    dense = prepared.select(*keep, vector_to_array(F.col(features)).alias("__a"))
-    positions = F.filter(F.sequence(F.lit(0), F.size("__a") - 1), lambda i: F.element_at("__a", i + 1) != 0)
-    return dense.select(
+    indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))
+    encoder = next(s for s in model.stages if isinstance(s, OneHotEncoderModel))
+    assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
+    drop_last = 1 if encoder.getDropLast() else 0
+    blocks = dict(zip(encoder.getOutputCols(), zip(encoder.getInputCols(), (len(labels) - drop_last for labels in indexer.labelsArray))))
+    entries = []
+    offset = 0
+    for column in assembler.getInputCols():
+        if column in blocks:
+            index_column, width = blocks[column]
+            level = F.col(index_column).cast("int")
+            entries.append(F.when(level < width, F.struct((F.lit(offset) + level).alias("i"), F.lit(1.0).alias("v"))))
+            offset += width
+        else:
+            value = F.col(column).cast("double")
+            entries.append(F.when(value != 0, F.struct(F.lit(offset).alias("i"), value.alias("v"))))
+            offset += 1
+    present = F.filter(F.array(*entries), lambda e: e.isNotNull())
+    return indexer.transform(rows).select(
         *keep,
-        F.size("__a").cast("int").alias("size"),
-        positions.cast("array<int>").alias("indices"),
-        F.transform(positions, lambda i: F.element_at("__a", i + 1)).alias("values"),
+        F.lit(offset).cast("int").alias("size"),
+        F.transform(present, lambda e: e["i"]).cast("array<int>").alias("indices"),
+        F.transform(present, lambda e: e["v"]).alias("values"),
     )
 
 

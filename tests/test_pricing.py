@@ -138,3 +138,27 @@ def test_daily_run_is_repeatable(spark, sf001):
     assert first == second and len(first) > 0
     summary = spark.table("daily_test_db.price_distribution").count()
     assert summary > 0
+
+
+def test_sparse_features_equal_the_assembled_vectors(spark, sf001):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    from quarry.models.price import price_pipeline, sparse_features
+
+    train, _ = hash_split(q.cleaned_with_id(spark, sf001))
+    features = Pipeline(stages=price_pipeline().getStages()[:-1]).fit(train)
+    dense = features.transform(train).select("id", vector_to_array("features").alias("a"))
+    expected = dense.select(
+        "id",
+        F.size("a").alias("size"),
+        F.filter(F.sequence(F.lit(0), F.size("a") - 1), lambda i: F.element_at("a", i + 1) != 0).alias("indices"),
+        "a",
+    ).select("id", "size", "indices", F.transform("indices", lambda i: F.element_at(F.col("a"), i + 1)).alias("values"))
+    got = sparse_features(features, train)
+
+    def rows(df):
+        return sorted((r.id, r.size, tuple(r.indices), tuple(r["values"])) for r in df.collect())
+
+    assert rows(got) == rows(expected)
