@@ -61,3 +61,16 @@ def test_tokens_match_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r[0] for r in df.select(tokens(F.col("t"))).collect()]
     assert got == [python_tokens(v) for v in values]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(ids=st.lists(st.integers(min_value=-(2**63), max_value=2**63 - 1), min_size=1, max_size=50))
+def test_hash_bucket_matches_python_md5(spark, ids):
+    import hashlib
+
+    from quarry.functions.hashing import hash_bucket
+
+    df = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    got = [r[0] for r in df.select(hash_bucket(F.col("id"))).collect()]
+    expected = [int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) % 100 for i in ids]
+    assert got == expected
