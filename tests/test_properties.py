@@ -74,3 +74,31 @@ def test_hash_bucket_matches_python_md5(spark, ids):
     got = [r[0] for r in df.select(hash_bucket(F.col("id"))).collect()]
     expected = [int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) % 100 for i in ids]
     assert got == expected
+
+
+def _render(fields):
+    def one(text):
+        return '"' + text.replace('"', '""') + '"' if (";" in text or '"' in text) else text
+
+    return ";".join(one(f) for f in fields)
+
+
+field_lists = st.lists(
+    st.lists(st.text(alphabet=st.sampled_from(list('ab ;"é7.,')), max_size=6), min_size=1, max_size=20),
+    min_size=1,
+    max_size=30,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=field_lists)
+def test_export_split_matches_the_written_fields(spark, lines):
+    from quarry.sources.exports import FIELD_NAMES, field_count, text_fields
+
+    df = spark.createDataFrame([(_render(f),) for f in lines], "line string")
+    got = df.select(field_count(F.col("line")).alias("n"), text_fields(F.col("line")).alias("f")).collect()
+    for fields, row in zip(lines, got):
+        assert row.n == len(fields)
+        expected = [(v if v != "" else None) for v in fields[: len(FIELD_NAMES)]]
+        expected += [None] * (len(FIELD_NAMES) - len(expected))
+        assert list(row.f) == expected
