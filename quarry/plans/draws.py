@@ -93,6 +93,27 @@ def draw_logging_delay(spark: SparkSession, data_dir: str, late_after_hours: flo
     )
 
 
+def draw_run_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per draw run with a gap: the positions 0–9 it lacks, and its longest delay between
+    drawing and logging in hours, to find unreliable loggers.
+
+    Positions are reduced to distinct (run, position) pairs first; the per-run set holds
+    only positions 0–9, so it never grows past ten entries.
+    """
+    draws = read_table(spark, data_dir, "number_draws")
+    delay = F.timestamp_diff("MICROSECOND", F.col("drawn_at"), F.col("logged_at")).cast("double") / F.lit(3_600_000_000.0)
+    per_pos = draws.groupBy("run_id", "pos").agg(F.max(delay).alias("delay"))
+    in_range = F.when(F.col("pos").between(0, POSITIONS - 1), F.col("pos"))
+    per_run = per_pos.groupBy("run_id").agg(
+        F.collect_set(in_range).alias("seen"), F.max("delay").alias("max_delay_hours")
+    )
+    missing = F.array_sort(F.array_except(F.sequence(F.lit(0), F.lit(POSITIONS - 1)), F.col("seen")))
+    return (
+        per_run.select("run_id", missing.alias("missing_positions"), "max_delay_hours")
+        .where(F.size("missing_positions") > 0)
+    )
+
+
 # --- Plain-SQL statements of the same results (DuckDB dialect) -------------------------
 
 OVERALL_MIN_MAX_SQL = """
@@ -131,3 +152,18 @@ SELECT run_id, count(*) AS logged_rows, count(DISTINCT pos) AS positions,
          AND count(DISTINCT pos) FILTER (WHERE value IS NULL) = 0 AS complete
 FROM number_draws GROUP BY run_id
 """
+
+DRAW_RUN_GAPS_SQL = """
+WITH runs AS (
+  SELECT run_id, list(DISTINCT pos) AS seen,
+         max((epoch_us(logged_at) - epoch_us(drawn_at)) / 3600000000.0) AS max_delay_hours
+  FROM number_draws GROUP BY run_id
+),
+gaps AS (
+  SELECT run_id, list_sort(list_filter(range(0, 10), lambda p: NOT list_contains(seen, p))) AS missing_positions,
+         max_delay_hours
+  FROM runs
+)
+SELECT run_id, CAST(missing_positions AS INTEGER[]) AS missing_positions, max_delay_hours
+FROM gaps WHERE len(missing_positions) > 0
+"""

@@ -16,6 +16,7 @@ CASES = [
     (draws.value_histogram, draws.VALUE_HISTOGRAM_SQL),
     (draws.run_completeness, draws.RUN_COMPLETENESS_SQL),
     (draws.draw_logging_delay, draws.DRAW_LOGGING_DELAY_SQL),
+    (draws.draw_run_gaps, draws.DRAW_RUN_GAPS_SQL),
     (records.record_messages, records.RECORD_MESSAGES_SQL),
 ]
 
