@@ -182,3 +182,15 @@ def test_export_files_read_like_export_lines(spark, case, tmp_path):
     )
     assert sum(from_lines.values()) == len(distinct_lines)
     assert from_files == from_lines
+
+
+def test_snapshot_merge_is_idempotent(spark, sf001, tmp_path):
+    merged = q.listing_snapshot_merge(spark, sf001)
+    merged.write.parquet(str(tmp_path / "listings.parquet"))
+    spark.read.parquet(f"{sf001}/listing_export.parquet").write.parquet(str(tmp_path / "listing_export.parquet"))
+    again = q.listing_snapshot_merge(spark, str(tmp_path))
+
+    def rows(df):
+        return sorted(repr(tuple(r)) for r in df.collect())
+
+    assert rows(again) == rows(merged)
