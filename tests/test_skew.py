@@ -28,6 +28,12 @@ def test_hot_maker_coverage_and_counts(spark, tmp_path):
         if all(int(m) in stocked for m in models)
     }
     assert covered == expected and "hot" in covered
+    cheapest = collections.defaultdict(set)
+    for r in catalogue.cheapest_pc_per_maker(spark, d).collect():
+        cheapest[r.maker].add(r.id)
+    hot_units = [(i, price) for i, m, *_, price in pc if 1000 <= m < 1600]
+    low = min(price for _, price in hot_units)
+    assert cheapest["hot"] == {i for i, price in hot_units if price == low}
     counts = {r.maker: (r.count_p_model, r.count_pc_model) for r in catalogue.coverage_counts(spark, d).collect()}
     units = collections.Counter(m for _, m, *_ in pc)
     assert counts["hot"] == (3000, 3000)
