@@ -21,6 +21,7 @@ from quarry.models.price import (
     TRAIN_BUCKETS,
     category_index as index_values,
     coefficients,
+    fit_price_model,
     hash_split,
     price_pipeline,
     sparse_features,
@@ -132,7 +133,7 @@ def prediction_preview(spark: SparkSession, data_dir: str, n: int = 2) -> DataFr
 def price_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and per-slot coefficients of the model fitted on the training rows."""
     train, _ = hash_split(cleaned_with_id(spark, data_dir))
-    model = price_pipeline().fit(train)
+    model = fit_price_model(train)
     return spark.createDataFrame(coefficients(model, train), "term string, slot int, coefficient double")
 
 

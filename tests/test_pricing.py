@@ -162,3 +162,20 @@ def test_sparse_features_equal_the_assembled_vectors(spark, sf001):
         return sorted((r.id, r.size, tuple(r.indices), tuple(r["values"])) for r in df.collect())
 
     assert rows(got) == rows(expected)
+
+
+def test_coefficients_reproduce_the_predictions(spark, sf001):
+    from pyspark.ml import Pipeline
+
+    from quarry.models.price import price_pipeline, sparse_features
+
+    coefs = {r.slot: r.coefficient for r in q.price_model_coefficients(spark, sf001).collect()}
+    intercept = coefs.pop(None)
+    train, holdout = hash_split(q.cleaned_with_id(spark, sf001))
+    features = Pipeline(stages=price_pipeline().getStages()[:-1]).fit(train)
+    slots = {r.id: (r.indices, r["values"]) for r in sparse_features(features, holdout).collect()}
+    predicted = {r.id: r.prediction for r in q.price_scoring(spark, sf001).collect()}
+    assert predicted
+    for listing, prediction in predicted.items():
+        indices, values = slots[listing]
+        assert abs(intercept + sum(coefs[i] * v for i, v in zip(indices, values)) - prediction) <= 1e-6 * max(1.0, abs(prediction))
