@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import simhash
+from quarry.llm import quality_rules, simhash
 from quarry.sources.tables import read_table
 
 
@@ -17,3 +17,10 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"),
     )
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its text statistics, and whether it holds enough content to keep."""
+    docs = read_table(spark, data_dir, "documents")
+    field = quality_rules.train_line_field(docs, read_table(spark, data_dir, "labels"), "doc_id", "text", "quality")
+    return quality_rules.assess(docs, field).withColumnRenamed("id", "doc_id")
