@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import quality_rules, simhash
+from quarry.llm import packing, quality_rules, simhash, token_blocks
 from quarry.sources.tables import read_table
+from quarry.workspace import fresh_folder
+
+
+def vocabulary_file(name: str) -> str:
+    """A file of the folder of tokenizer vocabularies that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +32,18 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     field = quality_rules.train_line_field(docs, read_table(spark, data_dir, "labels"), "doc_id", "text", "quality")
     return quality_rules.assess(docs, field).withColumnRenamed("id", "doc_id")
+
+
+def token_file(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Write the corpus as a token table in id order; per document its place, length and checksum in it."""
+    folder = fresh_folder(spark, "tokens")
+    docs = read_table(spark, data_dir, "documents")
+    token_blocks.write_tokens(docs, folder, vocabulary or vocabulary_file("byte_bpe_50k.json"), end_id=2)
+    return token_blocks.read_tokens(spark, folder, with_ids=False).select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """The corpus packed into training sequences of up to 2048 ids, one row per piece of a document."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = packing.pack_sequences(docs, vocabulary or vocabulary_file("word_bpe_49k.json"), end_id=1)
+    return pieces.withColumnRenamed("id", "doc_id")

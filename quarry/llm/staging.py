@@ -32,14 +32,17 @@ def raw_text(df: DataFrame, id_column: str, text_column: str, *more: str) -> Dat
 
 
 def map_rows(
-    df: DataFrame, per_slice: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str
+    df: DataFrame,
+    per_slice: Callable[[pa.RecordBatch], pa.RecordBatch | None],
+    schema: str,
+    rows_at_once: int = ROWS_AT_ONCE,
 ) -> DataFrame:
-    """Apply ``per_slice`` to a few hundred rows at a time, so that long texts stay few in memory."""
+    """Apply ``per_slice`` to few rows at a time, so that long texts stay few in memory."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                made = per_slice(batch.slice(at, ROWS_AT_ONCE))
+            for at in range(0, batch.num_rows, rows_at_once):
+                made = per_slice(batch.slice(at, rows_at_once))
                 if made is not None and made.num_rows:
                     yield made
 
