@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import packing, quality_rules, simhash, token_blocks
+from quarry.llm import language_model, packing, quality_rules, simhash, token_blocks
 from quarry.sources.tables import read_table
 from quarry.workspace import fresh_folder
 
@@ -47,3 +47,9 @@ def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None
     docs = read_table(spark, data_dir, "documents")
     pieces = packing.pack_sequences(docs, vocabulary or vocabulary_file("word_bpe_49k.json"), end_id=1)
     return pieces.withColumnRenamed("id", "doc_id")
+
+
+def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document its perplexity under a model of trusted text, and whether its language allows that much."""
+    found = language_model.classify(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return found.withColumnRenamed("id", "doc_id")

@@ -68,7 +68,7 @@ def correlated_partitions(bits: np.ndarray, parts: int) -> list[list[int]]:
     """Group the columns of a 0/1 matrix into ``parts`` groups, correlated columns together."""
     spread = bits.std(axis=0)
     centred = np.where(spread > 0, (bits - bits.mean(axis=0)) / np.where(spread > 0, spread, 1), 0.0)
-    likeness = np.abs(centred.T @ centred) / max(1, len(bits))
+    likeness = np.abs(centred.T @ centred) / len(bits)
     free = list(range(bits.shape[1]))
     groups = []
     for left in range(parts, 0, -1):
@@ -87,7 +87,7 @@ def _close_share(bits: np.ndarray, pairs: np.ndarray, group: list[int], most: in
     The larger of what sampled pairs show and what independent bits of the same
     frequencies would give, which also covers shares too small for the sample.
     """
-    ones = bits[:, group].mean(axis=0) if len(bits) else np.full(len(group), 0.5)
+    ones = bits[:, group].mean(axis=0)
     exact = np.ones(1)
     for p in ones:
         exact = np.convolve(exact, [p * p + (1 - p) ** 2, 2 * p * (1 - p)])
@@ -102,7 +102,8 @@ def probe_plan(sample: np.ndarray, rows: int, max_distance: int) -> list[tuple[l
     For each number of partitions, dynamic programming allocates the thresholds (-1 leaves
     a partition out) so that threshold + 1 sums to ``max_distance`` + 1.
     """
-    sample = sample.astype(np.uint64)
+    sample = sample.astype(np.uint64) if len(sample) else np.zeros(1, np.uint64)
+    rows = max(rows, 1)  # without rows every plan would cost nothing
     bits = ((sample[:, None] >> np.arange(BITS, dtype=np.uint64)) & np.uint64(1)).astype(float)
     draw = np.random.default_rng(0)
     pairs = np.empty(0, np.uint64)
@@ -205,14 +206,15 @@ def near_duplicates(
     ``component`` is the smallest id reachable by links, the row's own included. Texts with
     equal fingerprints meet as one row before the search, so copies add no candidates. A
     null or empty text, or one of white space, has fingerprint 0 and is linked like any
-    other. Rows with the same id each get a row; an empty table gives an empty result.
+    other. Rows with the same id each get a row. Rows without an id link nothing; they take
+    the component of an equal fingerprint, or null. An empty table gives an empty result.
     """
     prints = staged(fingerprints(docs, id_column, text_column, shingle_words), "fingerprints")
     distinct = staged(prints.groupBy("fp").agg(F.min("id").alias("node")), "distinct-fingerprints")
     rows = distinct.count()
     sample = [r.fp for r in distinct.orderBy(F.xxhash64("fp")).select("fp").limit(SAMPLE_FINGERPRINTS).collect()]
     plan = probe_plan(np.array(sample, dtype=np.int64).view(np.uint64), rows, max_distance)
-    probes = _probes(distinct, plan)
+    probes = _probes(distinct.where("node IS NOT NULL"), plan)
     shared = (
         probes.groupBy("part", "value")
         .agg(F.count(F.lit(1)).alias("n"), F.min("flipped").alias("only_flipped"))
