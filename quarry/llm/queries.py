@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import language_model, packing, quality_rules, simhash, token_blocks
+from quarry.llm import embeddings, language_model, packing, quality_rules, simhash, token_blocks
 from quarry.sources.tables import read_table
 from quarry.workspace import fresh_folder
 
@@ -53,3 +53,14 @@ def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its perplexity under a model of trusted text, and whether its language allows that much."""
     found = language_model.classify(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector how many others of its label have a cosine of at least 0.93, and which of the linked ones to keep."""
+    found = embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+    return found.select(
+        F.col("id").alias("vec_id"),
+        "n_links",
+        F.col("component").alias("component_id"),
+        F.col("id").eqNullSafe(F.col("component")).alias("kept"),
+    )

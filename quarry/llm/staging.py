@@ -82,11 +82,12 @@ def group_starts(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
 
 
 def in_tiles(df: DataFrame, keys: Sequence[str], spread_by: str, rows_in_group: str, block_rows: int) -> DataFrame:
-    """Deal groups out to tiles so that any two rows of a group meet in exactly one or more tiles.
+    """Deal groups out to tiles so that any two rows of a group meet in a tile.
 
     A group of n rows gets ceil(n / ``block_rows``) blocks, and each pair of blocks is a
     tile (``tile_x``, ``tile_y``): a large group is compared by many tasks, none of which
-    holds more than about two blocks.
+    holds more than about two blocks. ``own_block`` names a row's block; the rows of one
+    block also meet in the tile of that block alone.
     """
     blocks = F.ceil(F.col(rows_in_group) / F.lit(block_rows)).cast("int")
     own = F.pmod(F.xxhash64(F.col(spread_by)), F.col("blocks")).cast("int")
@@ -95,7 +96,7 @@ def in_tiles(df: DataFrame, keys: Sequence[str], spread_by: str, rows_in_group:
     return (
         dealt.withColumn("tile_x", F.least("own_block", "other_block"))
         .withColumn("tile_y", F.greatest("own_block", "other_block"))
-        .drop("blocks", "own_block", "other_block")
+        .drop("blocks", "other_block")
         .repartition(*keys, "tile_x", "tile_y")
         .sortWithinPartitions(*keys, "tile_x", "tile_y")
     )
