@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import embeddings, language_model, packing, quality_rules, simhash, token_blocks
+from quarry.llm import embeddings, language_model, packing, piece_encoding, quality_rules, simhash, token_blocks
+from quarry.llm import token_counts as transducers
 from quarry.sources.tables import read_table
 from quarry.workspace import fresh_folder
 
@@ -64,3 +65,17 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("component").alias("component_id"),
         F.col("id").eqNullSafe(F.col("component")).alias("kept"),
     )
+
+
+def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Per document its size in bytes and tokens, and whether it exceeds a context of 1024 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    counted = transducers.count_tokens(docs, vocabulary or vocabulary_file("byte_bpe_50k.json"), limit=1024)
+    return counted.withColumnRenamed("id", "doc_id")
+
+
+def piece_encodings(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Per document the pieces of its best cut, their checksum, and whether decoding restores the text."""
+    docs = read_table(spark, data_dir, "documents")
+    found = piece_encoding.encode_pieces(docs, model or vocabulary_file("piece_bpe_32k.model"), ranked=True, with_ids=False)
+    return found.drop("ids").withColumnRenamed("id", "doc_id")
