@@ -55,7 +55,9 @@ class TextEncoder:
             described = json.load(file)
         self._tokenizer = Tokenizer.from_file(path)
         self._pieces = _Pieces(self._tokenizer.model)
-        self._cut, self._steps = _pattern(described["pre_tokenizer"]), _steps(described["normalizer"])
+        self._cut = _pattern(described["pre_tokenizer"])
+        # Where no piece holds white space, it doesn't matter how that is written.
+        self._steps = _steps(described["normalizer"], keep_spaces=self._cut("a \t\n\u3000b") == ["a", "b"])
         self._special = {t["content"]: t["id"] for t in described["added_tokens"]}
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] or t["normalized"] for t in described["added_tokens"]):
             raise ValueError(f"{path}: added tokens that take white space or need whole words are not supported")
@@ -90,10 +92,15 @@ def _pattern(pre_tokenizer: dict):
     return regex.compile(split["pattern"]["Regex"]).findall
 
 
-def _steps(normalizer: dict | None) -> list:
-    """The functions that normalise a text, from the file's description."""
+def _steps(normalizer: dict | None, keep_spaces: bool) -> list:
+    """The functions that normalise a text, from the file's description.
+
+    With ``keep_spaces``, a step that only turns white space into one blank is left out.
+    """
     steps = []
     for step in (normalizer or {}).get("normalizers", [normalizer] if normalizer else []):
+        if keep_spaces and step["type"] == "Replace" and (step["pattern"].get("Regex"), step["content"]) == (r"\s+", " "):
+            continue
         if step["type"] in ("NFC", "NFKC", "NFD", "NFKD"):
             steps.append(lambda text, form=step["type"]: text if text.isascii() else unicodedata.normalize(form, text))
         elif step["type"] == "Lowercase":
