@@ -196,7 +196,8 @@ def classify(
     held_out = F.pmod(F.xxhash64("id"), F.lit(10)) < HELD_OUT
     language = F.col(language_column).cast("string").alias("lang")
     texts = raw_text(docs, id_column, text_column, language)
-    model = fit_model(texts.join(trusted.where(~held_out), "id").select("text"))
+    # A merge join at every size: disk use then follows the input instead of jumping when the labels outgrow a broadcast.
+    model = fit_model(texts.join(trusted.where(~held_out).hint("merge"), "id").select("text"))
     if model is None:
         return texts.select(
             "id", "lang", F.lit(None).cast("double").alias("perplexity"), F.lit(None).cast("double").alias("threshold"),
