@@ -18,9 +18,6 @@ CATEGORICAL = ("neighbourhood_group", "neighbourhood", "room_type")
 NUMERIC = ("minimum_nights", "number_of_reviews", "calculated_host_listings_count", "availability_365")
 STORED_COLUMNS = (*CATEGORICAL, "price", *NUMERIC)
 
-# The identity, review and location columns the hand-off leaves out.
-DROPPED_COLUMNS = ("id", "name", "host_id", "host_name", "latitude", "longitude", "last_review", "reviews_per_month")
-
 # The 16 listing columns with their SQL types, in table order.
 LISTING_COLUMNS = (
     ("id", "bigint"), ("name", "string"), ("host_id", "bigint"), ("host_name", "string"),

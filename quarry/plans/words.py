@@ -11,16 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.tokens import explode_tokens, tokens
-from quarry.operators.heavy_hitters import frequent_items
-from quarry.operators.spread import spread
 from quarry.sources.tables import read_table
 from quarry.sources.text import read_counts_text, render_counts, text_sink
 from quarry.workspace import fresh_folder
 
 
 def text_rows(spark: SparkSession, data_dir: str, table: str, columns) -> DataFrame:
-    """The text columns of a table, spread over all cores for tokenising."""
-    return spread(read_table(spark, data_dir, table).select(*columns))
+    """The text columns of a table."""
+    return read_table(spark, data_dir, table).select(*columns)
 
 
 def word_counts(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -53,11 +51,13 @@ def top_words(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "word", "count")
 
 
-def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.001, error: float = 0.0005) -> DataFrame:
-    """Words with frequency at least ``support`` of all tokens, found with bounded memory per task."""
-    lines = text_rows(spark, data_dir, "text_lines", ["line"])
-    found = frequent_items(lines.select(explode_tokens(F.col("line"))), "word", support, error)
-    return found.select("word", F.col("est_count").cast("bigint").alias("est_count"))
+def approx_top_words(spark: SparkSession, data_dir: str, support: float = 0.001, tracked: int = 16384) -> DataFrame:
+    """Words with frequency at least ``support`` of all tokens, found with ``tracked`` counters per task."""
+    words = text_rows(spark, data_dir, "text_lines", ["line"]).select(explode_tokens(F.col("line")))
+    most = 2 * int(1 / support)
+    summary = words.agg(F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("tokens"))
+    found = summary.select(F.explode("top").alias("found"), "tokens").where(F.col("found.count") >= F.lit(support) * F.col("tokens"))
+    return found.select(F.col("found.item").alias("word"), F.col("found.count").alias("est_count"))
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

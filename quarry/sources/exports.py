@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from quarry.functions.codepage import decode_bytes
 from quarry.functions.keys import canonical_whole_number, is_whole_number
 from quarry.operators.cleaning import LISTING_COLUMNS
-from quarry.operators.spread import spread
 from quarry.sources.delimited import csv_scan_inferred
 
 FIELD_TYPES = dict(LISTING_COLUMNS)
@@ -38,7 +37,8 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 SNAPSHOT_IN_NAME = r"exports/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 _TEXT_SCHEMA = ", ".join(f"`{name}` string" for name in FIELD_NAMES)
-_QUOTED = r'"([^"]|"")*"'
+# A doubled quote inside a field ends one such run and starts the next.
+_QUOTED = r'"[^"]*"'
 
 
 def decode_lines(export: DataFrame, codepage: str = "cp1251") -> DataFrame:
@@ -92,7 +92,7 @@ def split_lines(export: DataFrame, codepage: str = "cp1251") -> DataFrame:
     generator so that filters on the fields (including the ones Spark infers) stay above
     it and the line is decoded and split once.
     """
-    lines = decode_lines(spread(export.where(F.col("line_no") != 0)), codepage)
+    lines = decode_lines(export.where(F.col("line_no") != 0), codepage)
     parts = F.struct(text_fields(F.col("line")).alias("fields"), field_count(F.col("line")).alias("n_fields"))
     return lines.select(*lines.columns, F.inline(F.array(parts)))
 

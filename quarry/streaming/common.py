@@ -36,14 +36,16 @@ def upsert_each_batch(output: str, key: str) -> Callable[[DataFrame, int], None]
 
     Rows of the batch (one per key) replace the table's rows of the same key and new keys
     are inserted. The table alternates between two folders: each batch reads the version
-    the marker ``_batch`` names, writes the merged rows into the other folder, and only
-    then moves the marker, so readers never see a half-written version. A batch replayed
+    the newest marker in ``_batch`` names, writes the merged rows into the other folder, and only
+    then adds a marker of its own, so readers never see a half-written version and no stop
+    can lose the one before. A batch replayed
     after a failure finds the marker at its own id or before it, reads the same earlier
     version and rewrites the same result.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()
         marked = _marker(spark, output)
         if marked is None:
             previous, target = None, "v0"
@@ -62,15 +64,17 @@ def upsert_each_batch(output: str, key: str) -> Callable[[DataFrame, int], None]
             merged = current.join(batch.select(key), key, "left_anti").unionByName(batch)
         merged.write.mode("overwrite").parquet(f"{output}/{target}")
         spark.createDataFrame([(batch_id, target)], "batch long, folder string").coalesce(1).write.mode(
-            "overwrite"
+            "append"
         ).json(f"{output}/_batch")
+        batch.unpersist()
 
     return write
 
 
 def _marker(spark: SparkSession, output: str) -> tuple[int, str] | None:
     try:
-        row = spark.read.schema("batch long, folder string").json(f"{output}/_batch").first()
+        marks = spark.read.schema("batch long, folder string").json(f"{output}/_batch")
+        row = marks.orderBy(marks["batch"].desc()).first()
     except AnalysisException:
         return None
     return None if row is None else (int(row["batch"]), row["folder"])

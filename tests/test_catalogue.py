@@ -87,17 +87,16 @@ def test_repeats_never_change_coverage(spark, tmp_path):
 
 
 def test_small_catalogue_example(spark, tmp_path):
-    # A five-maker catalogue: A and B stock every PC model, E misses two, C and D sell no PCs.
+    # An invented catalogue: Alder and Cedar stock all their PC models, Birch lacks one, Dogwood sells no PCs.
     product = [
-        ("A", "1232", "PC"), ("A", "1233", "PC"), ("A", "1276", "Printer"), ("A", "1298", "Laptop"),
-        ("B", "1121", "PC"), ("B", "1750", "Laptop"),
-        ("C", "1321", "Laptop"),
-        ("D", "1288", "Printer"), ("D", "1433", "Printer"),
-        ("E", "1260", "PC"), ("E", "2112", "PC"), ("E", "2113", "PC"), ("E", "1434", "Printer"),
+        ("Alder", "71", "PC"), ("Alder", "905", "Laptop"),
+        ("Birch", "72", "PC"), ("Birch", "73", "PC"),
+        ("Cedar", "74", "PC"), ("Cedar", "75", "PC"), ("Cedar", "76", "PC"),
+        ("Dogwood", "640", "Printer"),
     ]
-    units = [1232] * 4 + [1233] * 4 + [1121] * 3 + [1260]
-    pc = [(i, m, 500, 64, 5, "12x", 600) for i, m in enumerate(units, start=1)]
+    units = [71, 71, 73, 74, 75, 75, 75, 76]
+    pc = [(i, m, 900, 32, 20, "8x", 410) for i, m in enumerate(units, start=1)]
     d = _write(spark, tmp_path, product, pc)
-    assert sorted(r.maker for r in c.maker_coverage(spark, d).collect()) == ["A", "B"]
+    assert sorted(r.maker for r in c.maker_coverage(spark, d).collect()) == ["Alder", "Cedar"]
     counts = {r.maker: (r.count_p_model, r.count_pc_model) for r in c.coverage_counts(spark, d).collect()}
-    assert counts == {"A": (8, 8), "B": (3, 3), "E": (3, 1)}
+    assert counts == {"Alder": (2, 2), "Birch": (2, 1), "Cedar": (5, 5)}

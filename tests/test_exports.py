@@ -194,3 +194,14 @@ def test_snapshot_merge_is_idempotent(spark, sf001, tmp_path):
         return sorted(repr(tuple(r)) for r in df.collect())
 
     assert rows(again) == rows(merged)
+
+
+def test_very_long_quoted_name(spark, tmp_path):
+    # A made-up line whose name holds a million characters, separators and doubled quotes among them.
+    name = 'ab;c""' * 170_000
+    line = f'7;"{name}";1;h;g;n;1.5;2.5;r;100;1;0;;;1;30'
+    row = ("exports/2026-01-01/batch-1.csv", 1, dt.datetime(2026, 1, 1, 5), line.encode("cp1251"))
+    frame = spark.createDataFrame([row], "file_name string, line_no int, received_at timestamp, raw binary")
+    frame.write.parquet(str(tmp_path / "listing_export.parquet"))
+    assert q.listing_file_load(spark, str(tmp_path)).first()["name"] == name.replace('""', '"')
+    assert q.export_quarantine(spark, str(tmp_path)).count() == 0

@@ -60,18 +60,6 @@ def test_approx_top_words_bounds(spark, request, where):
         assert exact[word] <= est <= exact[word] + 0.0005 * n
 
 
-def test_frequent_items_with_tiny_summaries(spark):
-    from quarry.operators.heavy_hitters import frequent_items
-
-    # Skewed items over many partitions; small summaries force many decrements.
-    items = [("hot",)] * 3000 + [(f"w{i % 50}",) for i in range(2000)] + [(f"rare{i}",) for i in range(5000)]
-    df = spark.createDataFrame(items, "item string").repartition(7)
-    n = len(items)
-    found = {r.item: r.est_count for r in frequent_items(df, "item", support=0.05, error=0.02).collect()}
-    assert "hot" in found and 3000 <= found["hot"] <= 3000 + 0.02 * n
-    assert all(not k.startswith("rare") for k in found)
-
-
 def test_approx_distinct_words_within_five_percent(spark, sf001):
     _, rows = duckdb_rows(sf001, f"WITH {words.TOKENS_CTE} SELECT count(DISTINCT word) FROM toks WHERE word <> ''")
     got = words.approx_distinct_words(spark, sf001).first()[0]
@@ -83,16 +71,3 @@ def test_min_max_of_no_rows(spark, tmp_path):
     row = draws.global_min_max(empty).first()
     assert (row.min_value, row.max_value) == (None, None)
 
-
-def test_frequent_items_tree_merge_keeps_the_bound(spark):
-    from quarry.operators.heavy_hitters import frequent_items
-
-    # Skewed items over many partitions, merged down to two summaries.
-    items = [("hot",)] * 3000 + [(f"w{i % 50}",) for i in range(2000)] + [(f"rare{i}",) for i in range(5000)]
-    df = spark.createDataFrame(items, "item string").repartition(20)
-    n = len(items)
-    exact = {"hot": 3000, **{f"w{i}": 40 for i in range(50)}}
-    found = {r.item: r.est_count for r in frequent_items(df, "item", 0.05, 0.02, max_partitions=2).collect()}
-    assert "hot" in found and 3000 <= found["hot"] <= 3000 + 0.02 * n
-    assert all(exact.get(k, 1) <= v <= exact.get(k, 1) + 0.02 * n for k, v in found.items())
-    assert all(not k.startswith("rare") for k in found)
