@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.staging import map_rows, raw_text, staged
-from quarry.llm.tokens import text_encoder
+from quarry.llm.tokens import newer_characters, text_encoder
 
 WINDOW = 2048
 SHARD_TOKENS = 2_000_000
@@ -39,10 +39,10 @@ PACKED = "id long, start long, length long, ids_crc32 long, doc_tokens long, seq
 
 def _cut_windows(vocabulary: str, end_id: int, window: int):
     """A row for each full window of a document, and one with its ids for the remainder."""
-    end = end_id.to_bytes(4, "little")
+    end, newer = end_id.to_bytes(4, "little"), newer_characters()
 
     def per_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoder = text_encoder(vocabulary)
+        encoder = text_encoder(vocabulary, newer)
         out = []
         for doc_id, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist()):
             ids = encoder.encode(text.decode("utf-8", "replace")) + end

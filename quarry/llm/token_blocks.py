@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.staging import ROWS_AT_ONCE, map_rows, raw_text
-from quarry.llm.tokens import text_encoder
+from quarry.llm.tokens import newer_characters, text_encoder
 
 BLOCK_IDS = 512
 PACKED_SHARE = 0.95
@@ -102,10 +102,10 @@ SEGMENTS = "shard long, segment long, doc_ids array<long>, lengths array<long>,
 
 def _segments(vocabulary: str, end_id: int):
     """Encode a partition in its order; a segment closes after ``SEGMENT_IDS`` ids, at a document's end."""
-    end = end_id.to_bytes(4, "little")
+    end, newer = end_id.to_bytes(4, "little"), newer_characters()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, segment = text_encoder(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, shard, segment = text_encoder(vocabulary, newer), TaskContext.get().partitionId(), 0
         doc_ids, lengths, parts, waiting = [], [], [], 0
 
         def closed() -> pa.RecordBatch:

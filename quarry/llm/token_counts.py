@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from quarry.llm.staging import map_rows, raw_text
-from quarry.llm.tokens import byte_letters
+from quarry.llm.tokens import byte_letters, matching_runs
 
 STRETCH = 64
 REMEMBERED_PIECES = 400_000
@@ -61,10 +61,8 @@ FOLLOW, STARTS = _boundary_machine()
 def character_classes() -> np.ndarray:
     """LETTER, NUMBER, OTHER or MORE_SPACE for every code point."""
     table = np.full(0x110000, OTHER, dtype=np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\s+", MORE_SPACE)):
-        for run in regex.finditer(pattern, every):
-            first, last = ord(every[run.start()]), ord(every[run.end() - 1])
+    for pattern, kind in ((r"\p{L}", LETTER), (r"\p{N}", NUMBER), (r"\s", MORE_SPACE)):
+        for first, last in matching_runs(pattern):
             table[first : last + 1] = kind
     return table
 

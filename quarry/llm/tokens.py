@@ -9,12 +9,14 @@ added special tokens; special strings inside a text become their own id, as they
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from array import array
 from functools import lru_cache
 
 import regex
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 # Distinct pieces a worker remembers (about 200 bytes each) before it starts afresh.
 REMEMBERED_PIECES = 800_000
@@ -23,6 +25,22 @@ REMEMBERED_PIECES = 800_000
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+def matching_runs(pattern: str) -> list[tuple[int, int]]:
+    """Runs of code points (first, last) that a pattern of one character matches in the tokenizers library."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    found = Split(Regex(f"(?:{pattern})+"), "removed", invert=True).pre_tokenize_str(every)
+    return [(ord(run[0]), ord(run[-1])) for run, _ in found]
+
+
+@lru_cache(maxsize=1)
+def newer_characters() -> str:
+    """A pattern for the letters and numbers that only the regex module's newer tables know."""
+    known = {kind: "".join(f"{chr(a)}-{chr(b)}" for a, b in matching_runs(kind)) for kind in (r"\p{L}", r"\p{N}")}
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    newer = [regex.findall(f"(?V1)[{kind}--[{runs}]]+", every) for kind, runs in known.items()]
+    return "[" + "".join(f"{run[0]}-{run[-1]}" for found in newer for run in found) + "]" if any(newer) else r"(?!)"
+
+
 def byte_letters() -> dict[int, str]:
     """The printable letter that stands for each byte in byte-level vocabularies.
 
@@ -50,9 +68,11 @@ class _Pieces(dict):
 class TextEncoder:
     """Encodes texts with a byte-level BPE vocabulary file of the tokenizers library."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, newer: str) -> None:
+        """``newer`` is the pattern of :func:`newer_characters`; the library encodes texts with those itself."""
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
+        self._newer = re.compile(newer)
         self._tokenizer = Tokenizer.from_file(path)
         self._pieces = _Pieces(self._tokenizer.model)
         self._cut = _pattern(described["pre_tokenizer"])
@@ -67,6 +87,8 @@ class TextEncoder:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
         if len(self._pieces) > REMEMBERED_PIECES:
             self._pieces.clear()
+        if not _is_latin(text) and self._newer.search(text):
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if self._special_cut is None or not any(s in text for s in self._special):
             return self._ordinary(text)
         parts = self._special_cut.split(text)
@@ -78,6 +100,15 @@ class TextEncoder:
         return b"".join(map(self._pieces.__getitem__, self._cut(text)))
 
 
+def _is_latin(text: str) -> bool:
+    """Whether a text has only Latin-1 characters, all long known; much faster than a search."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 def _pattern(pre_tokenizer: dict):
     """The function that cuts a text into pieces, from the file's description."""
     steps = pre_tokenizer.get("pretokenizers", [pre_tokenizer])
@@ -118,6 +149,6 @@ def _lower(text: str) -> str:
 
 
 @lru_cache(maxsize=4)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, newer: str) -> TextEncoder:
     """The encoder for a vocabulary file, kept by the Python worker from task to task."""
-    return TextEncoder(path)
+    return TextEncoder(path, newer)
