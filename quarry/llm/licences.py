@@ -53,7 +53,7 @@ class NoticeMatcher:
                     break
                 needed.add(term)
                 left -= weight * weight
-        self._needed = regex.compile(b"|".join(map(regex.escape, sorted(needed))))
+        self._needed = regex.compile(rb"(?<![a-z0-9])(?:" + b"|".join(map(regex.escape, sorted(needed))) + rb")(?![a-z0-9])")
 
     def _vector(self, terms: list[bytes]) -> dict[bytes, float]:
         rarity = {t: n * (1 + math.log((1 + self._files) / (1 + self._held.get(t, 0)))) for t, n in Counter(terms).items()}
