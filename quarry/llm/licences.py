@@ -63,9 +63,13 @@ class NoticeMatcher:
     def best(self, text: bytes, whole: bool) -> tuple[str | None, float]:
         """The notice closest to a line of the text, or to all of it if ``whole``, and its cosine."""
         lowered = text.lower()
-        starts = {lowered.rfind(b"\n", 0, m.start()) + 1 for m in self._needed.finditer(lowered)}
-        blocks = [lowered[s : e if (e := lowered.find(b"\n", s)) >= 0 else None] for s in sorted(starts)]
-        if whole and starts:
+        blocks, at = [], 0
+        while match := self._needed.search(lowered, at):  # once a line, so that long lines take linear time
+            start = lowered.rfind(b"\n", at, match.start()) + 1 or at
+            end = lowered.find(b"\n", match.end())
+            at = end + 1 if end >= 0 else len(lowered)
+            blocks.append(lowered[start:at])
+        if whole and blocks:
             blocks.append(lowered)
         found = (None, 0.0)
         for block in set(blocks):
