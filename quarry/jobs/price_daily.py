@@ -17,7 +17,7 @@ from quarry.jobs.common import Outputs, parser, session
 def run(spark: SparkSession, parsed: DataFrame, model_path: str, outputs: Outputs) -> DataFrame:
     """Run preparation, training and scoring on typed export rows; returns ``price_prediction``."""
     listing_preparation.run(spark, parsed, outputs, keep_id=True)
-    processed = spark.table(outputs.name("processed_listings"))
+    processed = spark.table(outputs.name(listing_preparation.handoff_name(keep_id=True)))
     holdout = price_training.run(spark, processed, model_path, outputs, split="hash")
     return price_scoring.run(spark, holdout, model_path, outputs)
 

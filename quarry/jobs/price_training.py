@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> None:
     p = parser(__doc__.splitlines()[0])
     source = p.add_mutually_exclusive_group(required=True)
     source.add_argument("--table", help="catalog table of cleaned listings")
-    source.add_argument("--processed", help="location of the processed_listings hand-off files")
+    source.add_argument("--processed", help="location of the hand-off files of listing_preparation")
     p.add_argument("--with-id", action="store_true", help="the hand-off files start with the listing id")
     p.add_argument("--model", required=True, help="model location")
     p.add_argument("--split", choices=("random", "hash"), default="random")

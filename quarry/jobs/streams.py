@@ -2,9 +2,9 @@
 
 ``--trigger once`` processes what has arrived and stops (for scheduled runs);
 ``--trigger every`` keeps running with a micro-batch every ``--interval``. Restarting
-with the same ``--checkpoint`` resumes after the last committed batch. The
-``export-upsert`` table is published through a marker; read it with
-``quarry.streaming.common.read_upserted``.
+with the same ``--checkpoint`` resumes after the last committed batch. All
+tables but that of ``record-messages`` are published through a marker; read them with
+``quarry.streaming.common.read_published``.
 """
 
 from __future__ import annotations

@@ -37,11 +37,17 @@ def listing_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line that breaks the file format, once per reason, as a published table."""
-    _, bad = quarantine_split(read_table(spark, data_dir, "listing_export"))
-    outputs = Outputs.fresh(spark, "quarantine")
+    """Every data line that breaks the file format, once per reason."""
+    return publish_quarantine(read_table(spark, data_dir, "listing_export"), Outputs.fresh(spark, "quarantine"))
+
+
+def publish_quarantine(export: DataFrame, outputs: Outputs) -> DataFrame:
+    """Replace two tables: ``accepted_lines``, the good data lines unchanged, and
+    ``export_quarantine``, the failing lines with their reasons; returns the latter's keys."""
+    good, bad = quarantine_split(export)
+    save_as_table(good, outputs.name("accepted_lines"), outputs.path("accepted_lines"))
     save_as_table(bad, outputs.name("export_quarantine"), outputs.path("export_quarantine"))
-    return spark.table(outputs.name("export_quarantine"))
+    return outputs.spark.table(outputs.name("export_quarantine")).select("file_name", "line_no", "reason")
 
 
 def latest_state(export: DataFrame, columns=FIELD_NAMES) -> DataFrame:
@@ -65,9 +71,18 @@ def current_listings(listings: DataFrame) -> DataFrame:
 
 def listing_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings snapshot with the export's latest versions upserted by id."""
-    base = current_listings(read_table(spark, data_dir, "listings")).select(*FIELD_NAMES)
-    changes = latest_state(read_table(spark, data_dir, "listing_export")).select(*FIELD_NAMES)
-    return upsert(base, changes, "id")
+    listings, export = read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "listing_export")
+    return publish_current_listings(listings, export, Outputs.fresh(spark, "current-listings"))
+
+
+def publish_current_listings(listings: DataFrame, export: DataFrame, outputs: Outputs) -> DataFrame:
+    """Replace the table ``current_listings`` by a snapshot updated from export lines.
+
+    The snapshot must not be that table itself; a repeated run leaves the same rows.
+    """
+    merged = upsert(current_listings(listings).select(*FIELD_NAMES), latest_state(export).select(*FIELD_NAMES), "id")
+    save_as_table(merged, outputs.name("current_listings"), outputs.path("current_listings"))
+    return outputs.spark.table(outputs.name("current_listings"))
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +159,24 @@ def export_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file its lines, listings, share of failing lines and arrival delay, to rank unreliable batches."""
+    export = read_table(spark, data_dir, "listing_export")
+    ids = parse_export(export).where(F.col("id").isNotNull()).select("file_name", "id").distinct()
+    listings = ids.groupBy("file_name").agg(F.count(F.lit(1)).alias("listings"))
+    failing = quarantine_split(export)[1].select("file_name", "line_no").distinct()
+    quarantined = failing.groupBy("file_name").agg(F.count(F.lit(1)).alias("quarantined_lines"))
+    return (
+        export_files(export).join(listings, "file_name", "left").join(quarantined, "file_name", "left")
+        .na.fill(0, ["listings", "quarantined_lines"])
+        .select(
+            "file_name", "snapshot_date", "lines", "listings", "quarantined_lines",
+            F.try_divide(F.col("quarantined_lines").cast("double"), "lines").alias("quarantined_share"),
+            F.col("hours_late").alias("delay_hours"),
+        )
+    )
+
+
 def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing and snapshot date: the exported price, the price at the listing's previous
     snapshot and the change, to study how prices move.
@@ -346,6 +379,16 @@ UNION ALL SELECT file_name, line_no, 'bad_number' FROM checked WHERE bad_number
 UNION ALL SELECT file_name, line_no, 'bad_date' FROM checked WHERE bad_date
 """
 
+EXPORT_FILE_PROFILE_SQL = f"""
+WITH {EXPORT_LINES_CTE}, {_FILES_CTE},
+lines AS (SELECT file_name, count(DISTINCT line_no) AS lines, count(DISTINCT id) AS listings FROM parsed GROUP BY 1),
+bad AS (SELECT file_name, count(DISTINCT line_no) AS quarantined_lines FROM ({EXPORT_QUARANTINE_SQL}) GROUP BY 1)
+SELECT t.file_name, t.snapshot_date, coalesce(lines, 0) AS lines, coalesce(listings, 0) AS listings,
+       coalesce(quarantined_lines, 0) AS quarantined_lines,
+       CAST(coalesce(quarantined_lines, 0) AS DOUBLE) / lines AS quarantined_share, t.hours_late AS delay_hours
+FROM timed t LEFT JOIN lines USING (file_name) LEFT JOIN bad USING (file_name)
+"""
+
 EXPORT_FIELD_QUALITY_SQL = f"""
 WITH {EXPORT_LINES_CTE},
 cells AS (

@@ -159,12 +159,13 @@ def _any(tests: list[Column]) -> Column:
 
 
 def quarantine_split(export: DataFrame, codepage: str = "cp1251") -> tuple[DataFrame, DataFrame]:
-    """Split data lines into (good lines as export rows, one row per failing line and reason).
+    """Split data lines into (good lines as export rows, one row per failing line and reason, with the line).
 
     Problems are computed once per line in a single pass; good lines keep the export's
     columns unchanged, and repeated failing lines give one row per reason.
     """
     checked = split_lines(export, codepage).withColumn("problems", line_problems())
     good = checked.where(F.size("problems") == 0).select(*export.columns)
-    bad = checked.select("file_name", "line_no", F.explode("problems").alias("reason")).distinct()
+    reasons = checked.select("file_name", "line_no", F.explode("problems").alias("reason"), "raw")
+    bad = reasons.groupBy("file_name", "line_no", "reason").agg(F.min("raw").alias("raw"))
     return good, bad

@@ -19,14 +19,19 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str, files_
 
 
 def overwrite_each_batch(output_path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink writing each batch's full result over the output table.
+    """A ``foreachBatch`` sink replacing the published table by each batch's full result.
 
-    A batch replayed after a failure writes the same rows again, so the table always
-    equals the result of the last committed batch.
+    The table alternates between two folders. Each result goes to the folder that is not
+    published, and only then a marker names it, so readers always find a whole table and a
+    stop at any point leaves the one before. Read it with :func:`read_published`.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        spark = batch.sparkSession
+        number, folder = _marker(spark, output_path) or (-1, "v1")
+        target = "v1" if folder == "v0" else "v0"
+        batch.write.mode("overwrite").parquet(f"{output_path}/{target}")
+        _mark(spark, output_path, number + 1, target)
 
     return write
 
@@ -63,14 +68,17 @@ def upsert_each_batch(output: str, key: str) -> Callable[[DataFrame, int], None]
             current = spark.read.parquet(f"{output}/{previous}")
             merged = current.join(batch.select(key), key, "left_anti").unionByName(batch)
         merged.write.mode("overwrite").parquet(f"{output}/{target}")
-        spark.createDataFrame([(batch_id, target)], "batch long, folder string").coalesce(1).write.mode(
-            "append"
-        ).json(f"{output}/_batch")
+        _mark(spark, output, batch_id, target)
         batch.unpersist()
 
     return write
 
 
+def _mark(spark: SparkSession, output: str, number: int, folder: str) -> None:
+    marker = spark.createDataFrame([(number, folder)], "batch long, folder string")
+    marker.coalesce(1).write.mode("append").json(f"{output}/_batch")
+
+
 def _marker(spark: SparkSession, output: str) -> tuple[int, str] | None:
     try:
         marks = spark.read.schema("batch long, folder string").json(f"{output}/_batch")
@@ -80,8 +88,8 @@ def _marker(spark: SparkSession, output: str) -> tuple[int, str] | None:
     return None if row is None else (int(row["batch"]), row["folder"])
 
 
-def read_upserted(spark: SparkSession, output: str) -> DataFrame:
-    """The current version of a table published by :func:`upsert_each_batch`."""
+def read_published(spark: SparkSession, output: str) -> DataFrame:
+    """The current version of a table published by one of the sinks above."""
     marked = _marker(spark, output)
     if marked is None:
         raise FileNotFoundError(f"no published version under {output}")

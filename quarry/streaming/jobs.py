@@ -63,7 +63,7 @@ def export_upsert(
     The state holds one version per id and only ever moves to a newer one by the order
     (snapshot date, arrival, file, line), so a late file never overrides newer data. Each
     batch emits the ids it touched (update mode), and those rows are upserted into the
-    published table; read it with :func:`quarry.streaming.common.read_upserted`.
+    published table; read it with :func:`quarry.streaming.common.read_published`.
     """
     lines = file_stream(spark, source, EXPORT_LINE_SCHEMA, files_per_batch)
     parsed = parse_export(lines).where(F.col("id").isNotNull()).withColumn("snapshot_date", snapshot_date(F.col("file_name")))
@@ -98,7 +98,7 @@ def stock_coverage(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         covered = covered_groups(members, "maker", F.col("model"), F.col("key"), batch.select("key"))
-        covered.write.mode("overwrite").parquet(output)
+        overwrite_each_batch(output)(covered, batch_id)
 
     return start(keys, checkpoint, publish, "complete", trigger, "stock_coverage")
 
@@ -137,7 +137,7 @@ def draw_hourly(
             F.min("min_value").alias("min_value"),
             F.max("max_value").alias("max_value"),
         )
-        hourly.write.mode("overwrite").parquet(output)
+        overwrite_each_batch(output)(hourly, batch_id)
 
     return start(per_run, checkpoint, publish, "complete", trigger, "draw_hourly")
 

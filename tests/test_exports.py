@@ -1,7 +1,9 @@
 import datetime as dt
+import uuid
 
 import pytest
 
+from quarry.jobs.common import Outputs
 from quarry.plans import exports as q
 from quarry.sources.exports import FIELD_NAMES
 from tests import export_python_reading as ref
@@ -37,6 +39,25 @@ def test_quarantine_matches_python_reading(spark, case):
     assert set(got) == expected
 
 
+def test_published_lines_and_listings_are_replaced_by_a_second_run(spark, case, tmp_path):
+    data_dir, rows = case
+    export, listings = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("listing_export", "listings"))
+    outputs = Outputs(spark, str(tmp_path), f"twice_{uuid.uuid4().hex}")
+    for _ in range(2):
+        q.publish_quarantine(export, outputs)
+        merged = q.publish_current_listings(listings, export, outputs)
+    raw = {(r.file_name, r.line_no): r.raw for r in export.collect()}
+    failing = {(r["file_name"], r["line_no"]) for r in rows if r["problems"]}
+    bad = spark.table(outputs.name("export_quarantine")).collect()
+    assert {(r.file_name, r.line_no) for r in bad} == failing
+    assert all(r.raw == raw[r.file_name, r.line_no] for r in bad)
+    good = spark.table(outputs.name("accepted_lines"))
+    assert good.columns == export.columns
+    accepted = export.where("line_no > 0").collect()
+    assert good.count() == sum((r.file_name, r.line_no) not in failing for r in accepted)
+    assert merged.count() == merged.select("id").distinct().count() > 0
+
+
 def test_latest_state_matches_python_reading(spark, case):
     data_dir, rows = case
     expected = ref.latest(rows)
@@ -141,6 +162,7 @@ SQL_CASES = [
     (q.late_export_files, q.LATE_EXPORT_FILES_SQL),
     (q.export_daily_counts, q.EXPORT_DAILY_COUNTS_SQL),
     (q.export_quarantine, q.EXPORT_QUARANTINE_SQL),
+    (q.export_file_profile, q.EXPORT_FILE_PROFILE_SQL),
     (q.export_field_quality, q.EXPORT_FIELD_QUALITY_SQL),
     (q.listing_price_history, q.LISTING_PRICE_HISTORY_SQL),
 ]

@@ -56,7 +56,7 @@ def test_stream_application_resumes_from_checkpoint(tmp_path):
     _run("quarry.jobs.streams", *args, cwd=str(tmp_path))
     pq.write_table(pa.table({"file_name": ["g"], "line_no": [0], "line": ["c c a"]}), str(source / "2.parquet"))
     _run("quarry.jobs.streams", *args, cwd=str(tmp_path))
-    counts = dict(zip(*pq.read_table(str(tmp_path / "out")).select(["word", "count"]).to_pydict().values()))
+    counts = dict(zip(*pq.read_table(str(tmp_path / "out" / "v1")).select(["word", "count"]).to_pydict().values()))
     assert counts == {"a": 2, "b": 2, "c": 3}
 
 
@@ -104,7 +104,7 @@ def test_preparation_training_and_scoring_as_separate_applications(tmp_path, dat
     prep, train, score = tmp_path / "prep", tmp_path / "train", tmp_path / "score"
     _run("quarry.jobs.listing_preparation", "--export", export, "--keep-id", "--output", str(prep), cwd=str(tmp_path))
     _run(
-        "quarry.jobs.price_training", "--processed", str(prep / "processed_listings"), "--with-id", "--split", "hash",
+        "quarry.jobs.price_training", "--processed", str(prep / "identified_listings"), "--with-id", "--split", "hash",
         "--model", str(tmp_path / "model"), "--output", str(train), cwd=str(tmp_path),
     )
     _run(

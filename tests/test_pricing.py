@@ -125,7 +125,7 @@ def test_quality_and_residuals_are_consistent(spark, sf001):
 
 
 def test_daily_run_is_repeatable(spark, sf001):
-    from quarry.jobs import price_daily
+    from quarry.jobs import listing_preparation, price_daily
     from quarry.workspace import fresh_folder
 
     from quarry.sources.exports import parse_export
@@ -133,6 +133,7 @@ def test_daily_run_is_repeatable(spark, sf001):
     export = parse_export(spark.read.parquet(f"{sf001}/listing_export.parquet"))
     work = fresh_folder(spark, "daily-test")
     outputs = Outputs(spark, work, "daily_test_db")
+    listing_preparation.run(spark, export, outputs)  # its own hand-off table must not get in the way
     first = sorted(tuple(r) for r in price_daily.run(spark, export, f"{work}/model", outputs).collect())
     second = sorted(tuple(r) for r in price_daily.run(spark, export, f"{work}/model", outputs).collect())
     assert first == second and len(first) > 0

@@ -1,4 +1,6 @@
-from quarry.streaming.common import read_upserted, upsert_each_batch
+import pytest
+
+from quarry.streaming.common import overwrite_each_batch, read_published, upsert_each_batch
 
 
 def test_upsert_sink_survives_a_replayed_batch(spark, tmp_path):
@@ -9,10 +11,10 @@ def test_upsert_sink_survives_a_replayed_batch(spark, tmp_path):
     write(spark.createDataFrame([(2, "B"), (3, "c")], schema), 1)
     # The same batch again, as after a failure before its commit.
     write(spark.createDataFrame([(2, "B"), (3, "c")], schema), 1)
-    assert sorted(map(tuple, read_upserted(spark, out).collect())) == [(1, "a"), (2, "B"), (3, "c")]
+    assert sorted(map(tuple, read_published(spark, out).collect())) == [(1, "a"), (2, "B"), (3, "c")]
     write(spark.createDataFrame([(1, "A")], schema), 2)
     write(spark.createDataFrame([(4, "d")], schema), 4)
-    assert sorted(map(tuple, read_upserted(spark, out).collect())) == [(1, "A"), (2, "B"), (3, "c"), (4, "d")]
+    assert sorted(map(tuple, read_published(spark, out).collect())) == [(1, "A"), (2, "B"), (3, "c"), (4, "d")]
 
 
 def test_upsert_sink_replays_the_first_batch(spark, tmp_path):
@@ -21,4 +23,18 @@ def test_upsert_sink_replays_the_first_batch(spark, tmp_path):
     batch = spark.createDataFrame([(1, "a")], "id bigint, v string")
     write(batch, 0)
     write(batch, 0)
-    assert [tuple(r) for r in read_upserted(spark, out).collect()] == [(1, "a")]
+    assert [tuple(r) for r in read_published(spark, out).collect()] == [(1, "a")]
+
+
+def test_replacing_sink_keeps_the_last_table_when_a_batch_stops_half_way(spark, tmp_path):
+    out = str(tmp_path / "table")
+    write = overwrite_each_batch(out)
+    write(spark.range(3), 0)
+    write(spark.range(5), 1)
+    # A result that fails while it is written, as when an application is stopped.
+    failing = spark.range(9).selectExpr("IF(id < 8, id, raise_error('stopped')) AS id")
+    with pytest.raises(Exception, match="stopped"):
+        write(failing, 2)
+    assert read_published(spark, out).count() == 5
+    write(spark.range(9), 2)
+    assert read_published(spark, out).count() == 9
