@@ -6,20 +6,21 @@ a ``OneHotEncoder`` (k−1 slots per column, the last index being the all-zero b
 a ``VectorAssembler`` appending the four numeric columns, and an unregularised
 ``LinearRegression`` for ``price`` with an intercept.
 
-Fitting runs on the executors: the indexer counts values with an aggregation, the
-slots' correlation matrix and the least-squares normal equations (features² matrices, a
-few hundred columns here) are summed with tree aggregations, so only those small
-matrices reach the driver. Slots that are exact linear combinations of others (district
-groups are implied by their neighbourhoods) are left out of the regression with a
-``VectorSlicer``: the fitted values are those of the full design, and the equations are
-solved directly. Coefficients of a rank-deficient design are not unique; predictions are.
+Fitting runs on the executors: the indexer counts values with an aggregation and the
+least-squares normal equations (a features² matrix, a few hundred columns here) are summed
+with a tree aggregation, so only those small results reach the driver. Slots that others
+imply exactly (district groups by their neighbourhoods) are left out of the regression with
+a ``VectorSlicer``: the fitted values are those of the full design, and the equations are
+solved directly. The solver refuses more than 4,096 features with an error. Coefficients of
+a rank-deficient design are not unique; predictions are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
+from fractions import Fraction
 
-import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     OneHotEncoder,
@@ -30,7 +31,6 @@ from pyspark.ml.feature import (
     VectorSlicer,
 )
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.ml.stat import Correlation
 from pyspark.storagelevel import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,14 +42,6 @@ LABEL = "price"
 SEED = 42
 TRAIN_SHARE = 0.8
 TRAIN_BUCKETS = 80  # buckets 0..79 of 100 train, 80..99 hold out
-# Iteration limit and tolerance of the iterative solver, used only if the normal equations
-# are still singular. It iterates on the aggregated equations, not on the data, so a tight
-# tolerance costs no extra pass over rows.
-MAX_ITER = 10000
-TOLERANCE = 1e-12
-# Variance left in a feature slot (on the correlation scale) below which it counts as a
-# linear combination of earlier slots and the intercept.
-DEPENDENCE_TOLERANCE = 1e-9
 
 
 def price_pipeline(categorical: Sequence[str] = CATEGORICAL, numeric: Sequence[str] = NUMERIC, label: str = LABEL) -> Pipeline:
@@ -60,63 +52,78 @@ def price_pipeline(categorical: Sequence[str] = CATEGORICAL, numeric: Sequence[s
             StringIndexer(inputCols=list(categorical), outputCols=indexed, handleInvalid="skip", stringOrderType="frequencyDesc"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded),
             VectorAssembler(inputCols=[*encoded, *numeric], outputCol="features"),
-            LinearRegression(
-                featuresCol="features", labelCol=label, predictionCol="prediction", maxIter=MAX_ITER, tol=TOLERANCE
-            ),
+            LinearRegression(featuresCol="features", labelCol=label, predictionCol="prediction", solver="normal"),
         ]
     )
 
 
-def independent_slots(
-    prepared: DataFrame, features: str = "features", tolerance: float = DEPENDENCE_TOLERANCE
-) -> tuple[list[int], int]:
-    """(slots that are not linear combinations of earlier slots and the intercept, all slots).
+def independent_levels(combinations: Iterable[Sequence[int]], widths: Sequence[int]) -> list[tuple[int, int]]:
+    """(column, level) of one-hot slots that span all slots, none implied by the others and the intercept.
 
-    The slots' correlation matrix is summed on the executors in one pass (a slots × slots
-    matrix, a few hundred columns here); a greedy pivoted Cholesky factorisation on the
-    driver keeps each slot whose variance left after the kept slots exceeds ``tolerance``.
-    Constant slots go too: the intercept covers them.
+    ``combinations`` are the distinct level combinations of the rows; column i has slots for
+    levels below ``widths[i]``. Exact elimination, so a level that differs from an implied
+    one in a single row stays, however many rows there are. Slots of the column with the
+    most levels are settled first, which keeps the remaining equations short.
     """
-    matrix = Correlation.corr(prepared, features).head()[0].toArray()
-    size = matrix.shape[0]
-    usable = np.isfinite(np.diag(matrix))  # a constant slot has no correlations at all
-    factor = np.zeros((size, size))
-    keep: list[int] = []
-    for j in range(size):
-        if not usable[j]:
-            continue
-        k = len(keep)
-        left = matrix[j, j] - factor[j, :k] @ factor[j, :k]
-        if left > tolerance:
-            pivot = np.sqrt(left)
-            factor[j, k] = pivot
-            below = slice(j + 1, size)
-            factor[below, k] = (matrix[below, j] - factor[below, :k] @ factor[j, :k]) / pivot
-            keep.append(j)
-    return keep or [0], size
+    intercept = (math.inf, 0, 0)
+    settled: dict[tuple, dict[tuple, Fraction]] = {}
+    widest = max(range(len(widths)), key=widths.__getitem__)
+    for levels in sorted(combinations, key=lambda c: c[widest]):
+        slots = [(width, column, level) for column, (width, level) in enumerate(zip(widths, levels)) if level < width]
+        equation = dict.fromkeys([intercept, *slots], Fraction(1))
+        while equation:
+            lead = max(equation)
+            factor = equation[lead]
+            if lead not in settled:
+                settled[lead] = {slot: value / factor for slot, value in equation.items()}
+                break
+            for slot, value in settled[lead].items():
+                left = equation.pop(slot, 0) - factor * value
+                if left:
+                    equation[slot] = left
+    return sorted((column, level) for width, column, level in settled if width != math.inf)
+
+
+def independent_slots(prepared: DataFrame, indexed: Sequence[str], widths: Sequence[int], numeric: Sequence[str]) -> list[int]:
+    """Feature slots to fit: independent category levels, and numeric columns that vary.
+
+    One aggregation finds the distinct category combinations, which grow with the
+    categories and not with the rows; only they reach the driver.
+    """
+    bounds = [f(c).alias(f"{name}_{c}") for c in numeric for name, f in (("least", F.min), ("greatest", F.max))]
+    found = prepared.groupBy(*indexed).agg(*bounds).collect()
+    starts = [sum(widths[:i]) for i in range(len(widths) + 1)]
+    levels = independent_levels([[int(row[c]) for c in indexed] for row in found], widths)
+    varying = [
+        starts[-1] + i
+        for i, c in enumerate(numeric)
+        if min(row[f"least_{c}"] for row in found) < max(row[f"greatest_{c}"] for row in found)
+    ]
+    return [starts[column] + level for column, level in levels] + varying
 
 
 def fit_price_model(train: DataFrame) -> PipelineModel:
     """Fit the pipeline on training rows only.
 
-    Indexing, encoding and assembling are fitted first. When some feature slots are exact
-    linear combinations of others (neighbourhoods nested in district groups make the group
-    slots redundant), a ``VectorSlicer`` passes only independent slots to the regression.
-    Its column space, and so every prediction, is that of the full design, but the normal
-    equations stay positive definite and are solved directly rather than iteratively.
-    The training features are kept (memory, then disk) for the two passes and released.
+    Indexing, encoding and assembling are fitted first. When some feature slots are implied
+    by others (neighbourhoods nested in district groups make the group slots redundant), a
+    ``VectorSlicer`` passes only independent slots to the regression. Its column space, and
+    so every prediction, is that of the full design, but the normal equations stay positive
+    definite. The training features are kept (memory, then disk) for both steps and released.
     """
     stages = price_pipeline().getStages()
     features = Pipeline(stages=stages[:-1]).fit(train)
+    encoder = next(s for s in features.stages if isinstance(s, OneHotEncoderModel))
     regression = stages[-1]
-    cached = features.transform(train).select(regression.getFeaturesCol(), regression.getLabelCol())
-    prepared = cached.persist(StorageLevel.MEMORY_AND_DISK)
+    indexed, widths = encoder.getInputCols(), [size - 1 for size in encoder.categorySizes]
+    needed = [regression.getFeaturesCol(), regression.getLabelCol(), *indexed, *NUMERIC]
+    cached = features.transform(train).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        keep, slots = independent_slots(prepared, regression.getFeaturesCol())
-        extra = []
-        if len(keep) < slots:
+        prepared, extra = cached, []
+        keep = independent_slots(cached, indexed, widths, NUMERIC) or [0]
+        if len(keep) < sum(widths) + len(NUMERIC):
             slicer = VectorSlicer(inputCol=regression.getFeaturesCol(), outputCol="independent_features", indices=keep)
-            prepared = slicer.transform(prepared)
+            prepared = slicer.transform(cached)
             regression = regression.copy().setFeaturesCol("independent_features")
             extra.append(slicer)
         fitted = regression.fit(prepared)

@@ -53,14 +53,17 @@ def save_as_table(df: DataFrame, name: str, path: str | None = None) -> None:
 
 
 # Options of the delimited hand-off tables. Values round-trip exactly: the separator,
-# quotes and line-ending characters are quoted, surrounding blanks are kept, an empty
-# string stays empty and NULL is written as \N. Quoted values may span lines, so each
-# file is read whole (the writer makes one file per task, so reads stay parallel).
+# quotes and line-ending characters are quoted, surrounding blanks are kept and an empty
+# string stays empty. NULL is written as U+FDD0, a code point that Unicode keeps out of
+# text, since a reader cannot tell a quoted null mark from a plain one. Quoted values may
+# span lines, so each file is read whole (the writer makes one file per task, so reads stay
+# parallel).
 HANDOFF_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
+    "nullValue": "\ufdd0",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",

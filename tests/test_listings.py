@@ -66,6 +66,7 @@ def test_handoff_keeps_awkward_text(spark, tmp_path):
         (2, "", "  padded  ", "a\\b", 20, 1, 2, 3, 250),
         (3, "keep", "n", "r", 30, 1, 2, 3, 100),
         (4, "two\nlines", "cr\r\nlf", "back\\slash", 40, 1, 2, 3, 201),
+        (5, "\\N", "lone\rreturn", "\r", 50, 1, 2, 3, 202),
     ]
     schema = (
         "id bigint, neighbourhood_group string, neighbourhood string, room_type string, price int, "

@@ -98,3 +98,32 @@ def test_nested_categories_are_sliced_and_solved_exactly(spark):
     )
     beta, *_ = np.linalg.lstsq(design, np.array([r[3] for r in rows], dtype=float), rcond=None)
     assert np.allclose(got, design @ beta, atol=1e-8)
+
+
+def test_independent_levels_span_every_slot():
+    import numpy as np
+
+    from quarry.models.price import independent_levels
+
+    def columns(combinations, slots):
+        return np.array([[1, *(levels[c] == level for c, level in slots)] for levels in combinations], dtype=float)
+
+    random = np.random.default_rng(3)
+    for _ in range(200):
+        sizes = random.integers(1, 6, 3)
+        combinations = {tuple(int(random.integers(size)) for size in sizes) for _ in range(int(random.integers(1, 12)))}
+        widths = [int(size) - 1 for size in sizes]
+        kept = independent_levels(combinations, widths)
+        every = [(c, level) for c, width in enumerate(widths) for level in range(width)]
+        rank = np.linalg.matrix_rank(columns(combinations, every))
+        assert len(kept) + 1 == rank == np.linalg.matrix_rank(columns(combinations, kept))
+
+
+def test_a_level_in_two_groups_keeps_the_group_slot():
+    from quarry.models.price import independent_levels
+
+    # 4,000 neighbourhoods nested in 5 groups; then one of them also occurs in a second group.
+    nested = [(n % 5, n, room) for n in range(4000) for room in range(3)]
+    widths = [4, 3999, 2]
+    assert len(independent_levels(nested, widths)) == 3999 + 2
+    assert len(independent_levels([*nested, (1, 0, 0)], widths)) == 3999 + 2 + 1
