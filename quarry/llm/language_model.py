@@ -28,6 +28,7 @@ ORDER = 4
 WINDOWS = SYMBOLS**ORDER
 # Trusted documents in ten that set the thresholds instead of training the model.
 HELD_OUT = 1
+LANGUAGE_SHARES = 256
 QUANTILE = 0.99
 # Room above the quantile, as a factor on the perplexity, for texts unlike the held-out ones.
 MARGIN = 1.25
@@ -212,6 +213,9 @@ def classify(
     )
     widest = limits.agg(F.max("own_threshold")).first()[0]
     threshold = F.coalesce(F.col("own_threshold"), F.lit(widest).cast("double"))
-    judged = scored.join(limits, "lang", "left").withColumn("threshold", threshold)
+    # One language may hold most rows, so each is joined in many shares.
+    spread = limits.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(LANGUAGE_SHARES - 1))))
+    share = F.pmod(F.xxhash64("id"), F.lit(LANGUAGE_SHARES)).cast("int")
+    judged = scored.withColumn("share", share).join(spread, ["lang", "share"], "left").withColumn("threshold", threshold)
     kept = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return judged.select("id", "lang", "perplexity", "threshold", kept.alias("kept"))
