@@ -30,8 +30,6 @@ WINDOWS = SYMBOLS**ORDER
 HELD_OUT = 1
 LANGUAGE_SHARES = 256
 QUANTILE = 0.99
-# Room above the quantile, as a factor on the perplexity, for texts unlike the held-out ones.
-MARGIN = 1.25
 COUNTED_AT_ONCE = 4_000_000
 
 _MARKS = ("\n", " ", ".", ",", "'", '"', "-", "!", "?", ":;", "()[]{}", "|<>", "#*$%&", "/\\", "_=+~^`@")
@@ -186,8 +184,8 @@ def classify(
     """(id, lang, perplexity, threshold, kept) of every row of ``docs``.
 
     Documents with a positive ``trusted_column`` in ``labels`` train the model, but for a
-    tenth that sets the thresholds: per language, the ``QUANTILE`` of their perplexities
-    times ``MARGIN``. A language without such documents, or a null one, gets the highest
+    tenth that sets the thresholds: per language, the ``QUANTILE`` of their perplexities.
+    A language without such documents, or a null one, gets the highest
     threshold of all. Empty and null texts are rejected. Without trusted text every text
     is kept and has no perplexity.
     """
@@ -208,7 +206,7 @@ def classify(
     limits = (
         scored.join(trusted.where(held_out), "id")
         .groupBy("lang")
-        .agg((F.percentile_approx("perplexity", QUANTILE, 10_000) * MARGIN).alias("own_threshold"))
+        .agg(F.percentile_approx("perplexity", QUANTILE, 10_000).alias("own_threshold"))
         .where("lang IS NOT NULL AND own_threshold IS NOT NULL")
     )
     widest = limits.agg(F.max("own_threshold")).first()[0]

@@ -105,6 +105,13 @@ def test_perplexity_tells_prose_from_noise(spark):
     assert (got[900], got[901], got[902]) == (False, False, True)
 
 
+def test_threshold_is_reached_by_a_trusted_text(spark):
+    draw = random.Random(7)
+    docs = spark.createDataFrame([(i, prose(draw, 80), "en", 1) for i in range(200)], "doc_id long, text string, lang string, quality int")
+    got = language_model.classify(docs.drop("quality"), docs.select("doc_id", "quality")).collect()
+    assert got[0].threshold in {r.perplexity for r in got}
+
+
 def test_window_probabilities_sum_to_one(spark):
     frame = spark.createDataFrame([(bytearray(b"the cat sat on the mat, the end"),), (bytearray(b"a hat"),)], "text binary")
     model = np.exp2(language_model.fit_model(frame).astype(float))
