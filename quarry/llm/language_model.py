@@ -1,13 +1,13 @@
-"""Quality by language-model perplexity: an n-gram model of trusted text scores every document.
+"""Quality by language-model perplexity: a word model of trusted text scores every document.
 
-The model is an interpolated modified Kneser-Ney model over characters folded to 64
-symbols, in windows of four. Counts of all trusted text are summed on the executors, and
-joins of the count tables on their contexts and suffixes give each window's probability.
+The model is an interpolated modified Kneser-Ney model over word trigrams. It grows with the
+trusted text: all trigrams are kept, in shards by the hash of their words, and no task holds
+more than a shard.
 
-There are at most 64^4 windows whatever the size of the corpus, so the finished model is a
-table of fixed size that every task holds, and scoring reads each document in place
-instead of shuffling its windows. A document is rejected when its perplexity lies above
-what nearly all trusted documents of its language reach that the model has not seen.
+Documents are scored in slices. A slice asks every shard once for each of its distinct
+n-grams, so a common n-gram costs a slice no more than a rare one, and the answers meet the
+slice's texts again. A document is rejected when its perplexity lies above what nearly all
+trusted documents of its language reach that the model has not seen.
 """
 
 from __future__ import annotations
@@ -15,94 +15,126 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from quarry.llm.staging import map_rows, raw_text, staged
+from quarry.llm.staging import raw_text, staged
 
-SYMBOLS = 64
-ORDER = 4
-WINDOWS = SYMBOLS**ORDER
 # Trusted documents in ten that set the thresholds instead of training the model.
 HELD_OUT = 1
 LANGUAGE_SHARES = 256
 QUANTILE = 0.99
-COUNTED_AT_ONCE = 4_000_000
+SLICE_BYTES = 4_000_000
+LEAST_SHARDS, SHARD_GRAMS = 256, 2_000_000
 
-_MARKS = ("\n", " ", ".", ",", "'", '"', "-", "!", "?", ":;", "()[]{}", "|<>", "#*$%&", "/\\", "_=+~^`@")
+_SPACE, _SINGLE, _LETTER = 0, 1, 2
+# Scripts written without spaces: each character counts as a word.
+_UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0xA4CF), (0xF900, 0xFAFF))
+_P1, _P2, _P3, _P4, _P5 = (
+    np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+)
+_BEFORE_TEXT = np.int64(0)
 
 
 @lru_cache(maxsize=1)
-def symbol_table() -> np.ndarray:
-    """The symbol of every character below U+10000: 0 is the start of a text.
-
-    a-z have a symbol each, other small letters share twelve, capitals two (ASCII and
-    others), letters without case four; then digits, common marks and all the rest.
-    """
-    table = np.full(0x10000, 61, dtype=np.uint8)
-    for code in range(0x10000):
+def _kinds() -> np.ndarray:
+    """Whether each character below U+20000 is space, a word of its own, or part of a word."""
+    table = np.full(0x20001, _SINGLE, dtype=np.uint8)
+    for code in range(0x20000):
         kind = unicodedata.category(chr(code))
-        if kind == "Ll":
-            table[code] = 27 + code % 12
-        elif kind in ("Lu", "Lt"):
-            table[code] = 40
-        elif kind[0] in "LM":
-            table[code] = 57 + code % 4
-        elif kind[0] == "N":
-            table[code] = 62
-        elif kind[0] == "Z":
-            table[code] = 63
-    for first, last, symbol, step in (("a", "z", 1, 1), ("A", "Z", 39, 0), ("0", "9", 41, 0)):
-        codes = np.arange(ord(first), ord(last) + 1)
-        table[codes] = symbol + step * np.arange(len(codes))
-    for i, marks in enumerate(_MARKS):
-        table[[ord(m) for m in marks]] = 42 + i
+        if kind[0] in "LMN":
+            table[code] = _LETTER
+        elif kind[0] in "ZC":
+            table[code] = _SPACE
+    for first, last in _UNSPACED:
+        part = table[first : last + 1]
+        part[part == _LETTER] = _SINGLE
     return table
 
 
-def windows_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The window that ends at each character of all texts in turn, and each text's length."""
+def _rotated(x: np.ndarray, bits: int) -> np.ndarray:
+    return x << np.uint64(bits) | x >> np.uint64(64 - bits)
+
+
+def gram_keys(*words: np.ndarray) -> np.ndarray:
+    """The value of Spark's ``xxhash64`` of columns of longs."""
+    key = np.uint64(42)
+    for word in words:
+        key = key + _P5 + np.uint64(8) ^ _rotated(word.view(np.uint64) * _P2, 31) * _P1
+        key = _rotated(key, 27) * _P1 + _P4
+        key = (key ^ key >> np.uint64(33)) * _P2
+        key = (key ^ key >> np.uint64(29)) * _P3
+        key = key ^ key >> np.uint64(32)
+    return key.view(np.int64)
+
+
+def trigrams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of each word of all texts in turn and of the two before it, and each text's number of words."""
     codes = [np.frombuffer(t.decode("utf-8", "replace").encode("utf-32-le", "replace"), "<u4") for t in texts]
     sizes = np.array([len(c) for c in codes], dtype=np.int64)
-    table, lead = symbol_table(), np.zeros(ORDER - 1, dtype=np.int32)
-    joined = np.concatenate([x for c in codes for x in (lead, table[np.minimum(c, 0xFFFF)])]).astype(np.int32)
-    windows = joined[ORDER - 1 :].copy()
-    for back in range(1, ORDER):
-        windows += joined[ORDER - 1 - back : len(joined) - back] * SYMBOLS**back
-    real = np.ones(len(windows), dtype=bool)
-    ends = np.cumsum(sizes + ORDER - 1)[:-1] - (ORDER - 1)
-    real[(ends[:, None] + np.arange(ORDER - 1)).ravel()] = False
-    return windows[real], sizes
-
-
-def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(WINDOWS, dtype=np.int32)
+    joined = np.concatenate(codes) if codes else np.zeros(0, "<u4")
+    kinds = _kinds()[np.minimum(joined, 0x20000)]
+    first = kinds == _SINGLE
+    follows = np.zeros(len(joined), dtype=bool)
+    follows[1:] = kinds[:-1] == _LETTER
+    text_starts = np.cumsum(sizes) - sizes
+    follows[text_starts[sizes > 0]] = False
+    first |= (kinds == _LETTER) & ~follows
+    before = np.concatenate([[0], np.cumsum(first)])
+    n_words = before[text_starts + sizes] - before[text_starts]
+    solid = kinds != _SPACE
+    starts = np.flatnonzero(first[solid])
+    if not len(starts):
+        none = np.zeros(0, dtype=np.int64)
+        return none, none, none, n_words
+    letters = joined[solid].astype(np.uint64)
+    lengths = np.diff(np.append(starts, len(letters)))
+    powers = np.multiply.accumulate(np.full(int(lengths.max()), _P3))
+    place = np.arange(len(letters)) - np.repeat(starts, lengths)
+    c = gram_keys(np.add.reduceat((letters + _P5) * _P2 * powers[place], starts).view(np.int64))
+    b, a = np.empty_like(c), np.empty_like(c)
+    b[1:], a[2:] = c[:-1], c[:-2]
+    opening = (np.cumsum(n_words) - n_words)[n_words > 0]
+    b[opening] = a[opening] = _BEFORE_TEXT
+    second = (opening + 1)[n_words[n_words > 0] > 1]
+    a[second] = _BEFORE_TEXT
+    return a, b, c, n_words
+
+
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows with a column ``text``, cut into tables of about ``SLICE_BYTES`` of text."""
     waiting, size = [], 0
-
-    def add() -> None:
-        found, times = np.unique(windows_of(waiting)[0], return_counts=True)
-        counts[found] += times.astype(np.int32)
-
     for batch in batches:
-        for text in batch["text"]:
-            waiting.append(text.as_py())
-            size += len(waiting[-1])
-            if size >= COUNTED_AT_ONCE:
-                add()
-                waiting, size = [], 0
+        at = 0
+        for i, text in enumerate(batch["text"]):
+            size += len(text.as_buffer() or b"")
+            if size >= SLICE_BYTES:
+                yield pa.Table.from_batches([*waiting, batch.slice(at, i + 1 - at)])
+                waiting, size, at = [], 0, i + 1
+        if at < batch.num_rows:
+            waiting.append(batch.slice(at))
     if waiting:
-        add()
-    found = np.flatnonzero(counts)
-    for at in range(0, len(found), 100_000):
-        part = found[at : at + 100_000]
-        yield pa.record_batch({"gram": pa.array(part.astype(np.int64)), "n": pa.array(counts[part].astype(np.int64))})
+        yield pa.Table.from_batches(waiting)
+
 
+def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in _in_slices(batches):
+        a, b, c, _ = trigrams_of(part["text"].to_pylist())
+        _, at, n = np.unique(gram_keys(a, b, c), return_index=True, return_counts=True)
+        for i in range(0, len(at), 100_000):
+            some = at[i : i + 100_000]
+            yield pa.record_batch({"a": a[some], "b": b[some], "c": c[some], "n": n[i : i + 100_000]})
 
-def _discount(n: Column, by_count: dict[int, int]) -> tuple[Column, list[float]]:
+
+def _discount(grams: DataFrame) -> Column:
     """Modified Kneser-Ney discounts for counts of one, two, and three or more."""
+    by_count = {r.n: r["count"] for r in grams.where("n <= 4").groupBy("n").count().collect()}
     once, twice = by_count.get(1, 0), by_count.get(2, 0)
     share = once / (once + 2 * twice) if once and twice else 0.5
     discounts = []
@@ -110,67 +142,140 @@ def _discount(n: Column, by_count: dict[int, int]) -> tuple[Column, list[float]]
         same, next_one = by_count.get(k, 0), by_count.get(k + 1, 0)
         guess = k - (k + 1) * share * next_one / same if same and next_one else 0.5 * k
         discounts.append(min(max(guess, 0.05), k - 0.05))
-    return F.when(n == 1, discounts[0]).when(n == 2, discounts[1]).otherwise(discounts[2]), discounts
-
-
-def fit_model(trusted: DataFrame) -> np.ndarray | None:
-    """log2 probability of each window's last character after the others; None without text.
-
-    ``trusted`` has the texts in column ``text`` as UTF-8 bytes.
-    """
-    counts = {ORDER: staged(trusted.mapInArrow(_count_windows, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "windows")}
-    for order in range(ORDER - 1, 0, -1):
-        suffix = (F.col("gram") % SYMBOLS**order).alias("gram")
-        counts[order] = counts[order + 1].select(suffix).groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    shorter = None
-    dense = np.full(1, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        grams = counts[order].withColumn("context", F.floor(F.col("gram") / SYMBOLS))
-        by_count = {r.n: r["count"] for r in grams.where("n <= 4").groupBy("n").count().collect()}
-        discount, _ = _discount(F.col("n"), by_count)
-        contexts = grams.groupBy("context").agg(F.sum("n").alias("total"), F.sum(discount).alias("held_back"))
-        joined = grams.join(contexts, "context").withColumn("spare", F.col("held_back") / F.col("total"))
-        own = F.greatest((F.col("n") - discount) / F.col("total"), F.lit(0.0))
-        if shorter is None:
-            grams = joined.select("gram", "context", "spare", (own + F.col("spare") / SYMBOLS).alias("p"))
+    return F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
+
+
+class Model(NamedTuple):
+    """An n-gram's discounted count, and the total and held-back counts of what follows it, by key."""
+
+    grams: DataFrame
+    size: int
+    total: float
+    unseen: float  # probability of a word that trusted text does not hold
+
+
+def fit_model(trusted: DataFrame) -> Model | None:
+    """The model of all texts in column ``text`` (UTF-8 bytes); None if they hold no word."""
+    counted = trusted.select("text").mapInArrow(_count_trigrams, "a long, b long, c long, n long")
+    three = staged(counted.groupBy("a", "b", "c").agg(F.sum("n").alias("n")), "trigrams")
+    two = staged(three.groupBy("b", "c").agg(F.count(F.lit(1)).alias("n")), "bigrams")
+    one = staged(two.groupBy("c").agg(F.count(F.lit(1)).alias("n")), "words")
+    zero = F.lit(0.0)
+    parts = []
+    for grams, words in ((three, ["a", "b", "c"]), (two, ["b", "c"]), (one, ["c"])):
+        discount = _discount(grams)
+        parts.append(grams.select(F.xxhash64(*words).alias("key"), (F.col("n") - discount).alias("own"), zero.alias("total"), zero.alias("held_back")))
+        sums = [F.sum("n").cast("double").alias("total"), F.sum(discount).alias("held_back")]
+        if len(words) > 1:
+            parts.append(grams.groupBy(*words[:-1]).agg(*sums).select(F.xxhash64(*words[:-1]).alias("key"), zero.alias("own"), "total", "held_back"))
         else:
-            lower = shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("lower"))
-            joined = joined.withColumn("suffix", F.col("gram") % SYMBOLS ** (order - 1)).join(lower, "suffix")
-            grams = joined.select("gram", "context", "spare", (own + F.col("spare") * F.col("lower")).alias("p"))
-        shorter = staged(grams, "probabilities")
-        seen = shorter.toArrow()
-        if not seen.num_rows:
-            return None
-        dense = _with_unseen(seen, dense, order)
-    return np.log2(dense).astype(np.float16)
-
-
-def _with_unseen(seen: pa.Table, shorter: np.ndarray, order: int) -> np.ndarray:
-    """Every window of one length: unseen ones take their context's spare share of the shorter one."""
-    spare = np.ones(SYMBOLS ** (order - 1), dtype=np.float32)
-    spare[seen["context"].to_numpy()] = seen["spare"].to_numpy()
-    dense = np.tile(shorter.astype(np.float32), SYMBOLS ** order // len(shorter)) * np.repeat(spare, SYMBOLS)
-    dense[seen["gram"].to_numpy()] = seen["p"].to_numpy()
-    return dense
-
-
-def perplexities(docs: DataFrame, model: np.ndarray, *keep: str) -> DataFrame:
-    """(id, perplexity, kept columns) of every row with columns ``id`` and ``text`` (bytes).
-
-    A text without characters has no perplexity (null).
+            whole = grams.agg(*sums, F.count(F.lit(1)).alias("words")).first()
+    if not whole.words:
+        return None
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return Model(rows, 2 * three.count(), whole.total, whole.held_back / whole.total / (whole.words + 1))
+
+
+def _keys_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(distinct keys in order, the places in them of each word's five n-grams, words of each text)."""
+    a, b, c, n_words = trigrams_of(texts)
+    keys = np.concatenate([gram_keys(a, b, c), gram_keys(a, b), gram_keys(b, c), gram_keys(b), gram_keys(c)])
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, places.reshape(5, -1), n_words
+
+
+def _shard_bounds(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Where each shard begins among ordered keys; the last bound is their number."""
+    firsts = np.arange(shards, dtype=np.int64) * (2**64 // shards) + np.int64(-(2**63)) if shards > 1 else np.array([-(2**63)])
+    return np.append(np.searchsorted(keys, firsts), len(keys))
+
+
+def _ask(shards: int, columns: list[str], schema: pa.Schema):
+    """Each slice's texts, with ``shard`` null, and its n-gram keys for each shard."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for i, part in enumerate(_in_slices(batches)):
+            n = part.num_rows
+            head = {"slice": pa.array([first + i] * n, pa.int64()), "shard": pa.nulls(n, pa.int32()), "keys": pa.nulls(n, pa.binary())}
+            yield from pa.table(head | {k: part[k] for k in columns}).cast(schema).to_batches()
+            keys, _, _ = _keys_of(part["text"].to_pylist())
+            ends = _shard_bounds(keys, shards)
+            asked = np.flatnonzero(np.diff(ends))
+            n = len(asked)
+            head = {
+                "slice": pa.array([first + i] * n, pa.int64()), "shard": pa.array(asked, pa.int32()),
+                "keys": pa.array([keys[ends[s] : ends[s + 1]].tobytes() for s in asked], pa.binary()),
+            }
+            yield from pa.table(head | {k: pa.nulls(n, schema.field(k).type) for k in columns}).cast(schema).to_batches()
+
+    return run
+
+
+def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
+    """For each row of keys their three values, as a table of 32-bit numbers."""
+    order = np.argsort(model["key"].to_numpy())
+    keys, starts = np.unique(model["key"].to_numpy()[order], return_index=True)
+    values = np.zeros((len(keys) + 1, 3), dtype=np.float32)
+    if len(keys):
+        for i, name in enumerate(("own", "total", "held_back")):
+            values[:-1, i] = np.add.reduceat(model[name].to_numpy()[order], starts)
+    found = []
+    for wanted in asked["keys"]:
+        wanted = np.frombuffer(wanted.as_buffer(), np.int64)
+        at = np.searchsorted(keys, wanted)
+        known = at < len(keys)
+        known[known] = keys[at[known]] == wanted[known]
+        found.append(values[np.where(known, at, len(keys))].tobytes())
+    return pa.table({"slice": asked["slice"], "shard": asked["shard"], "found": pa.array(found, pa.binary())})
+
+
+def _score(total: float, unseen: float, keep: tuple[str, ...]):
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        _, places, n_words = _keys_of(texts["text"].to_pylist())
+        answers = answers.sort_by("shard")
+        values = np.frombuffer(b"".join(answers["found"].to_pylist()), np.float32).reshape(-1, 3)
+        p = values[places[4], 0] / total + unseen
+        for gram, context in ((2, 3), (0, 1)):
+            own, (_, after, held_back) = values[places[gram], 0], values[places[context]].T
+            p = np.where(after > 0, (own + held_back * p) / np.maximum(after, 1), p)
+        sums = np.concatenate([[0.0], np.cumsum(np.log2(p), dtype=np.float64)])
+        ends = np.cumsum(n_words)
+        bits = -(sums[ends] - sums[ends - n_words]) / np.maximum(n_words, 1)
+        found = pa.array(np.exp2(bits), mask=n_words == 0)
+        return pa.table([texts["id"], found, *(texts[k] for k in keep)], names=["id", "perplexity", *keep])
+
+    return run
+
+
+def perplexities(docs: DataFrame, model: Model, *keep: str) -> DataFrame:
+    """(id, perplexity per word, kept columns) of every row with columns ``id`` and ``text`` (bytes).
+
+    A text without words has no perplexity (null).
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema.fields] if keep else []
-
-    def per_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
-        windows, sizes = windows_of(batch["text"].to_pylist())
-        sums = np.concatenate([[0.0], np.cumsum(shared.value[windows], dtype=np.float64)])
-        ends = np.cumsum(sizes)
-        bits = -(sums[ends] - sums[ends - sizes]) / np.maximum(sizes, 1)
-        found = pa.array(np.exp2(bits), mask=sizes == 0)
-        return pa.record_batch([batch["id"], found, *(batch[k] for k in keep)], names=["id", "perplexity", *keep])
-
-    return map_rows(docs, per_slice, ", ".join(["id long", "perplexity double", *kinds]))
+    shards = LEAST_SHARDS
+    while shards * SHARD_GRAMS < model.size:
+        shards *= 2
+    docs = docs.select("id", "text", *keep)
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
+    own = [(f.name, f.type) for f in to_arrow_schema(docs.schema)]
+    schema = pa.schema([("slice", pa.int64()), ("shard", pa.int32()), ("keys", pa.binary()), *own])
+    asked = staged(docs.mapInArrow(_ask(shards, docs.columns, schema), f"slice long, shard int, keys binary, {kinds}"), "slices")
+    # Shards are ranges of the keys, so that a slice's answers in shard order are in the order of its keys.
+    width = 2**64 // shards
+    shard = (F.shiftright("key", width.bit_length() - 1) + F.lit(shards // 2)).cast("int")
+    requests = asked.where("shard IS NOT NULL").select("slice", "shard", "keys")
+    answers = (
+        requests.groupBy("shard").cogroup(model.grams.withColumn("shard", shard).groupBy("shard"))
+        .applyInArrow(_answer, "slice long, shard int, found binary")
+    )
+    texts = asked.where("shard IS NULL").select("slice", *docs.columns)
+    kept = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema.fields) if keep else ""
+    return texts.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+        _score(model.total, model.unseen, keep), f"id long, perplexity double{kept}"
+    )
 
 
 def classify(
@@ -186,7 +291,7 @@ def classify(
     Documents with a positive ``trusted_column`` in ``labels`` train the model, but for a
     tenth that sets the thresholds: per language, the ``QUANTILE`` of their perplexities.
     A language without such documents, or a null one, gets the highest
-    threshold of all. Empty and null texts are rejected. Without trusted text every text
+    threshold of all. Texts without words are rejected. Without trusted text every text
     is kept and has no perplexity.
     """
     trusted = (

@@ -112,10 +112,29 @@ def test_threshold_is_reached_by_a_trusted_text(spark):
     assert got[0].threshold in {r.perplexity for r in got}
 
 
-def test_window_probabilities_sum_to_one(spark):
-    frame = spark.createDataFrame([(bytearray(b"the cat sat on the mat, the end"),), (bytearray(b"a hat"),)], "text binary")
-    model = np.exp2(language_model.fit_model(frame).astype(float))
-    assert np.allclose(model.reshape(-1, 64).sum(axis=1), 1, atol=0.01)
+def test_perplexity_tells_word_order(spark):
+    draw = random.Random(8)
+    # Made-up sentences, and the same words in any order.
+    sentences = [draw.choices(WORDS, k=12) for _ in range(30)]
+    text = lambda: [w for s in draw.choices(sentences, k=12) for w in s]
+    mixed = lambda words: draw.sample(words, len(words))
+    rows = [(i, " ".join(text()), "en", 1) for i in range(200)] + [(500 + i, " ".join(mixed(text())), "en", 0) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    got = {r.id: r.kept for r in language_model.classify(docs.drop("quality"), docs.select("doc_id", "quality")).collect()}
+    assert sum(got[i] for i in range(200)) >= 196 and not any(got[500 + i] for i in range(20))
+
+
+def test_word_probabilities_sum_to_one(spark):
+    trusted = ["the cat sat on the mat, the end", "a hat", "猫 the cat"]
+    model = language_model.fit_model(spark.createDataFrame([(bytearray(t.encode()),) for t in trusted], "text binary"))
+    words = sorted({w for t in trusted for w in re.findall(r"\w+|,", t)}) + ["unseen"]
+    starts = ["", "the ", "the cat ", "unseen the "]
+    rows = [(i, bytearray((s + w).encode())) for i, (s, w) in enumerate((s, w) for s in starts for w in ["", *words])]
+    found = {r.id: r.perplexity for r in language_model.perplexities(spark.createDataFrame(rows, "id long, text binary"), model).collect()}
+    for k, start in enumerate(starts):
+        first, *rest = (found[k * (len(words) + 1) + i] for i in range(len(words) + 1))
+        size = len(start.split())
+        assert np.isclose(sum(p ** -(size + 1) for p in rest), first**-size if size else 1)
 
 
 def test_licences_are_found_and_inherited(spark):
