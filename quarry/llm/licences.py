@@ -1,7 +1,7 @@
 """Licences of the files of a source tree: found in their text, or inherited from a directory.
 
-Each line of a file is compared with licence notices by the cosine of sparse TF-IDF vectors,
-whose document frequencies come from all files; a licence file is also compared as a whole.
+Every passage of a file is compared with licence notices of its length by the cosine of
+TF-IDF vectors, whose document frequencies come from all files.
 A file without a notice of its own takes the licence file of its nearest ancestor
 directory, by joins on the distinct directories.
 """
@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -39,47 +40,79 @@ def terms_of(text: bytes) -> list[bytes]:
     return _TERM.findall(text.lower())
 
 
+class _Template:
+    """A notice as a unit vector of TF-IDF weights by term number."""
+
+    def __init__(self, licence: str, terms: list[bytes], numbers: Mapping[bytes, int], rarity: np.ndarray, min_cosine: float) -> None:
+        self.licence, self.length = licence, len(terms)
+        times = np.bincount([numbers[t] for t in terms], minlength=len(rarity))
+        self.weights = times * rarity / np.linalg.norm(times * rarity)
+        # No text without any of these terms can be close enough; the rarest ones rule out the most texts.
+        self.needed: set[bytes] = set()
+        left = 1.0
+        for term in sorted(set(terms), key=lambda t: (-rarity[numbers[t]], t)):
+            if math.sqrt(max(left, 0.0)) < min_cosine:
+                break
+            self.needed.add(term)
+            left -= self.weights[numbers[term]] ** 2
+
+
 class NoticeMatcher:
-    """TF-IDF vectors of the notices, and the terms without which no text can be close to them."""
-
-    def __init__(self, notices: Mapping[str, str], held: Mapping[bytes, int], files: int, min_cosine: float) -> None:
-        self._files, self._held, self._least = files, held, min_cosine
-        self._notices = {name: self._vector(terms_of(text.encode())) for name, text in sorted(notices.items())}
-        needed: set[bytes] = set()
-        for vector in self._notices.values():
-            left = 1.0
-            for term, weight in sorted(vector.items(), key=lambda x: (-x[1], x[0])):
-                if math.sqrt(max(left, 0.0)) < min_cosine:
-                    break
-                needed.add(term)
-                left -= weight * weight
-        self._needed = regex.compile(rb"(?<![a-z0-9])(?:" + b"|".join(map(regex.escape, sorted(needed))) + rb")(?![a-z0-9])")
-
-    def _vector(self, terms: list[bytes]) -> dict[bytes, float]:
-        rarity = {t: n * (1 + math.log((1 + self._files) / (1 + self._held.get(t, 0)))) for t, n in Counter(terms).items()}
-        size = math.sqrt(sum(w * w for w in rarity.values())) or 1.0
-        return {t: w / size for t, w in rarity.items()}
-
-    def best(self, text: bytes, whole: bool) -> tuple[str | None, float]:
-        """The notice closest to a line of the text, or to all of it if ``whole``, and its cosine."""
-        lowered = text.lower()
-        blocks, at = [], 0
-        while match := self._needed.search(lowered, at):  # once a line, so that long lines take linear time
-            start = lowered.rfind(b"\n", at, match.start()) + 1 or at
-            end = lowered.find(b"\n", match.end())
-            at = end + 1 if end >= 0 else len(lowered)
-            blocks.append(lowered[start:at])
-        if whole and blocks:
-            blocks.append(lowered)
+    """Compares passages of texts with notices by the cosine of their TF-IDF vectors."""
+
+    def __init__(self, notices: Iterable[tuple[str, str]], held: Mapping[bytes, int], files: int, min_cosine: float) -> None:
+        split = [(name, terms_of(text.encode())) for name, text in notices]
+        self._numbers = {t: i for i, t in enumerate(sorted({t for _, terms in split for t in terms}))}
+        # The last place stands for all terms that no notice has.
+        self._rarity = 1 + np.log((1 + files) / (1 + np.array([*(held.get(t, 0) for t in self._numbers), 0])))
+        self._least = min_cosine
+        self._templates = [_Template(name, terms, self._numbers, self._rarity, min_cosine) for name, terms in split]
+        self._needed = set().union(*(t.needed for t in self._templates))
+
+    def best(self, text: bytes) -> tuple[str | None, float]:
+        """The notice closest to a passage of as many terms, across line breaks, and its cosine."""
+        terms = terms_of(text)
+        if self._needed.isdisjoint(terms):
+            return None, 0.0
+        present, other = set(terms), {}
+        known = len(self._numbers)
+        numbers = [self._numbers[t] if t in self._numbers else known + other.setdefault(t, len(other)) for t in terms]
+        places = np.minimum(numbers, known)
         found = (None, 0.0)
-        for block in set(blocks):
-            vector = self._vector(terms_of(block))
-            for name, notice in self._notices.items():
-                cosine = sum(w * vector.get(t, 0.0) for t, w in notice.items())
-                if cosine >= self._least and (cosine, name) > (found[1], found[0] or ""):
-                    found = (name, cosine)
+        for template in self._templates:
+            if not template.needed.isdisjoint(present):
+                cosine = self._closest(template, numbers, places)
+                if cosine >= self._least and (cosine, template.licence) > (found[1], found[0] or ""):
+                    found = (template.licence, cosine)
         return found
 
+    def _closest(self, template: _Template, numbers: list[int], places: np.ndarray) -> float:
+        """The highest cosine of any passage, or one below the least that counts.
+
+        Repeated terms only lengthen a passage's vector, so the length without repeats gives
+        an upper bound; passages above it are followed term by term.
+        """
+        rarity = self._rarity[places]
+        size = min(template.length, len(numbers))
+        dots, squares = (np.concatenate([[0.0], np.cumsum(x)]) for x in (template.weights[places] * rarity, rarity**2))
+        dots, squares = dots[size:] - dots[:-size], squares[size:] - squares[:-size]
+        best, last, counts, square = 0.0, -size, Counter(), 0.0
+        for start in np.flatnonzero(dots >= (self._least - 1e-9) * np.sqrt(squares)).tolist():
+            if start - last >= size:
+                counts, square, last = Counter(), 0.0, start - size
+                gone = []
+            else:
+                gone = range(last, start)
+            for i in gone:
+                counts[numbers[i]] -= 1
+                square -= rarity[i] ** 2 * (2 * counts[numbers[i]] + 1)
+            for i in range(last + size, start + size):
+                square += rarity[i] ** 2 * (2 * counts[numbers[i]] + 1)
+                counts[numbers[i]] += 1
+            last = start
+            best = max(best, dots[start] / math.sqrt(square))
+        return min(round(float(best), 9), 1.0)
+
 
 def _files_holding(files: DataFrame, terms: set[bytes]) -> dict[bytes, int]:
     """In how many files each of a few terms occurs."""
@@ -105,11 +138,11 @@ def scan(
     """
     texts = raw_text(files, id_column, text_column, F.coalesce(F.col(path_column), F.lit("")).alias("path"))
     terms = {t for notice in notices.values() for t in terms_of(notice.encode())}
-    matcher = NoticeMatcher(notices, _files_holding(texts, terms), files.count(), min_cosine)
+    matcher = NoticeMatcher(notices.items(), _files_holding(texts, terms), files.count(), min_cosine)
 
     def per_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
         names = [p.rpartition("/")[2].lower() in LICENCE_FILES for p in batch["path"].to_pylist()]
-        found = [matcher.best(t, whole) for t, whole in zip(batch["text"].to_pylist(), names)]
+        found = [matcher.best(t) for t in batch["text"].to_pylist()]
         licence, cosine = zip(*found)
         columns = [batch["id"], batch["path"], pa.array(names), pa.array(licence, pa.string()), pa.array(cosine, pa.float64())]
         return pa.record_batch(columns, names=["id", "path", "is_licence_file", "licence", "cosine"])

@@ -150,6 +150,16 @@ def test_licences_are_found_and_inherited(spark):
     }
 
 
+def test_notices_are_found_inside_lines_and_across_them(spark):
+    texts = [
+        "We wrote this library last year. Released under the MIT License. Patches are welcome at any time.",
+        "# Licensed under the Apache\n# License, Version\n# 2.0\nimport os",
+        "license " * 3000,
+    ]
+    files = spark.createDataFrame([(i, f"{i}.txt", t) for i, t in enumerate(texts)], "doc_id long, path string, text string")
+    assert {r.id: r.licence for r in licences.scan(files).collect()} == {0: "MIT", 1: "Apache-2.0", 2: None}
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     rows = [(f"f{i % 3}", 40_000 * i, i, bytearray(b"record %d" % i)) for i in range(300)] + [(None, None, 999, None)]
     # The second copy is damaged on purpose: one record changed, one lost and one added.
