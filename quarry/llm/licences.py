@@ -1,9 +1,12 @@
 """Licences of the files of a source tree: found in their text, or inherited from a directory.
 
 Every passage of a file is compared with licence notices of its length by the cosine of
-TF-IDF vectors, whose document frequencies come from all files.
+TF-IDF vectors, whose document frequencies come from all files. A licence file is also
+compared as a whole with the full licence texts.
+
 A file without a notice of its own takes the licence file of its nearest ancestor
-directory, by joins on the distinct directories.
+directory, by joins on the distinct directories. A licence file that is not recognised
+gives the licence 'unknown', as what lies below it is not under the terms farther up.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,36 @@ NOTICES = {
     "MIT": "Released under the MIT License",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
+# The paragraphs that licences tell authors to put at the top of their files.
+_GNU = (
+    "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by the "
+    "Free Software Foundation; either version {2} of the License, or (at your option) any later version. This {0} is distributed "
+    "in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS "
+    "FOR A PARTICULAR PURPOSE. See the GNU {1} for more details."
+)
+HEADERS = {
+    "AGPL-3.0": _GNU.format("program", "Affero General Public License", "3"),
+    "Apache-2.0": (
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the '
+        "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable "
+        'law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES '
+        "OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and "
+        "limitations under the License."
+    ),
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "GPL-2.0": _GNU.format("program", "General Public License", "2"),
+    "GPL-3.0": _GNU.format("program", "General Public License", "3"),
+    "LGPL-2.1": _GNU.format("library", "Lesser General Public License", "2.1"),
+    "LGPL-3.0": _GNU.format("library", "Lesser General Public License", "3"),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    ),
+}
+# Full texts of at most so many terms are also looked for inside other files, as authors paste them there.
+PASTED_TERMS = 400
+UNKNOWN = "unknown"
 LICENCE_FILES = ("license", "licence", "copying", "license.txt", "licence.txt", "license.md", "licence.md", "copying.txt")
 MIN_COSINE = 0.8
 
@@ -40,6 +74,12 @@ def terms_of(text: bytes) -> list[bytes]:
     return _TERM.findall(text.lower())
 
 
+def full_texts() -> dict[str, str]:
+    """Whole licences by SPDX identifier."""
+    found = resources.files("quarry.llm").joinpath("licence_texts").iterdir()
+    return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in found if f.name.endswith(".txt")}
+
+
 class _Template:
     """A notice as a unit vector of TF-IDF weights by term number."""
 
@@ -60,13 +100,18 @@ class _Template:
 class NoticeMatcher:
     """Compares passages of texts with notices by the cosine of their TF-IDF vectors."""
 
-    def __init__(self, notices: Iterable[tuple[str, str]], held: Mapping[bytes, int], files: int, min_cosine: float) -> None:
-        split = [(name, terms_of(text.encode())) for name, text in notices]
+    def __init__(
+        self, notices: Iterable[tuple[str, str]], texts: Iterable[tuple[str, str]], held: Mapping[bytes, int], files: int, min_cosine: float
+    ) -> None:
+        whole = [(name, terms_of(text.encode())) for name, text in texts]
+        passages = [(name, terms_of(text.encode())) for name, text in notices] + [x for x in whole if len(x[1]) <= PASTED_TERMS]
+        split = passages + whole
         self._numbers = {t: i for i, t in enumerate(sorted({t for _, terms in split for t in terms}))}
         # The last place stands for all terms that no notice has.
         self._rarity = 1 + np.log((1 + files) / (1 + np.array([*(held.get(t, 0) for t in self._numbers), 0])))
         self._least = min_cosine
-        self._templates = [_Template(name, terms, self._numbers, self._rarity, min_cosine) for name, terms in split]
+        templates = [_Template(name, terms, self._numbers, self._rarity, min_cosine) for name, terms in split]
+        self._templates, self._whole = templates[: len(passages)], templates[len(passages) :]
         self._needed = set().union(*(t.needed for t in self._templates))
 
     def best(self, text: bytes) -> tuple[str | None, float]:
@@ -86,6 +131,20 @@ class NoticeMatcher:
                     found = (template.licence, cosine)
         return found
 
+    def best_whole(self, text: bytes) -> tuple[str | None, float]:
+        """The closest of the full licences to all of a text and of the notices to a passage of it."""
+        times = Counter(terms_of(text))
+        weights = np.zeros(len(self._rarity))
+        square = 0.0
+        for term, n in times.items():
+            at = self._numbers.get(term, len(self._numbers))
+            square += (n * self._rarity[at]) ** 2
+            if at < len(self._numbers):
+                weights[at] = n * self._rarity[at]
+        cosine, licence = max(((float(t.weights @ weights) / math.sqrt(square or 1.0), t.licence) for t in self._whole), default=(0.0, None))
+        notice = self.best(text)
+        return (licence, min(round(cosine, 9), 1.0)) if cosine >= max(self._least, notice[1]) else notice
+
     def _closest(self, template: _Template, numbers: list[int], places: np.ndarray) -> float:
         """The highest cosine of any passage, or one below the least that counts.
 
@@ -137,19 +196,20 @@ def scan(
     path counts as '' and inherits nothing but from the root; a null text has no notice.
     """
     texts = raw_text(files, id_column, text_column, F.coalesce(F.col(path_column), F.lit("")).alias("path"))
-    terms = {t for notice in notices.values() for t in terms_of(notice.encode())}
-    matcher = NoticeMatcher(notices.items(), _files_holding(texts, terms), files.count(), min_cosine)
+    passages, whole = [*notices.items(), *HEADERS.items()], sorted(full_texts().items())
+    terms = {t for _, notice in passages + whole for t in terms_of(notice.encode())}
+    matcher = NoticeMatcher(passages, whole, _files_holding(texts, terms), files.count(), min_cosine)
 
     def per_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
         names = [p.rpartition("/")[2].lower() in LICENCE_FILES for p in batch["path"].to_pylist()]
-        found = [matcher.best(t) for t in batch["text"].to_pylist()]
-        licence, cosine = zip(*found)
-        columns = [batch["id"], batch["path"], pa.array(names), pa.array(licence, pa.string()), pa.array(cosine, pa.float64())]
+        found = [matcher.best_whole(t) if whole else matcher.best(t) for t, whole in zip(batch["text"].to_pylist(), names)]
+        columns = [batch["id"], batch["path"], pa.array(names), pa.array([n for n, _ in found], pa.string()), pa.array([c if n else None for n, c in found], pa.float64())]
         return pa.record_batch(columns, names=["id", "path", "is_licence_file", "licence", "cosine"])
 
     schema = "id long, path string, is_licence_file boolean, licence string, cosine double"
     own = staged(map_rows(texts, per_slice, schema).withColumn("folder", F.regexp_extract("path", "^(.*)/", 1)), "licences")
-    own_file = own.where("is_licence_file AND licence IS NOT NULL")
+    own = own.withColumn("licence", F.when(F.col("is_licence_file"), F.coalesce("licence", F.lit(UNKNOWN))).otherwise(F.col("licence")))
+    own_file = own.where("is_licence_file")
     granted = own_file.groupBy("folder").agg(F.max_by(F.struct("licence", "cosine", "path"), F.struct("cosine", "path")).alias("given"))
     parts = F.split("folder", "/")
     above = F.explode(F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))).alias("above")

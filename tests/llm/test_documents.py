@@ -160,6 +160,17 @@ def test_notices_are_found_inside_lines_and_across_them(spark):
     assert {r.id: r.licence for r in licences.scan(files).collect()} == {0: "MIT", 1: "Apache-2.0", 2: None}
 
 
+def test_full_licences_are_told_apart_and_unknown_ones_stop_inheritance(spark):
+    texts = licences.full_texts()
+    rows = [(i, f"{name}/LICENSE", "Copyright (c) 2020 Some Author\n\n" + text) for i, (name, text) in enumerate(sorted(texts.items()))]
+    rows += [(100 + i, f"h{i}.c", "/* " + text.replace(" the ", "\n * the ") + " */\nint x;") for i, text in enumerate(licences.HEADERS.values())]
+    # Made up: a licence of the same wording but another name.
+    rows += [(99, "AGPL/COPYING", texts["GPL-3.0"].replace("GNU General", "GNU Affero General"))]
+    rows += [(200, "MIT/sub/LICENSE", "You may read this on Sundays only."), (201, "MIT/sub/x.c", "int x;"), (202, "MIT/x.c", "int x;")]
+    got = {r.id: r.licence for r in licences.scan(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert got == dict(enumerate(sorted(texts))) | {100 + i: n for i, n in enumerate(licences.HEADERS)} | {99: "AGPL-3.0", 200: "unknown", 201: "unknown", 202: "MIT"}
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     rows = [(f"f{i % 3}", 40_000 * i, i, bytearray(b"record %d" % i)) for i in range(300)] + [(None, None, 999, None)]
     # The second copy is damaged on purpose: one record changed, one lost and one added.
