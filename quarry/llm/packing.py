@@ -29,8 +29,8 @@ from quarry.llm.tokens import newer_characters, text_encoder
 WINDOW = 2048
 SHARD_TOKENS = 2_000_000
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-# A seed's terms of the highest BM25 weight that are looked up in the index.
-QUERY_TERMS = 48
+# Terms that more than one text in so many holds have their weights in full rows, which add up faster than lists.
+COMMON = 8
 
 _MIX = np.uint32(2654435761)
 PIECES = "id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, likeness long"
@@ -92,15 +92,23 @@ class LexicalIndex:
         by_holder = np.argsort(self.holders, kind="stable")
         self._own = np.split(by_holder, np.cumsum(np.bincount(self.holders, minlength=len(texts)))[:-1])
         self._terms, self.size = terms, len(texts)
+        common = np.flatnonzero(np.diff(self.starts) * COMMON > len(texts))
+        self._row_of = np.full(len(rarity), -1)
+        self._row_of[common] = np.arange(len(common))
+        self._rows = np.zeros((len(common), len(texts)), dtype=np.float32)
+        rows = self._row_of[terms]
+        self._rows[rows[rows >= 0], self.holders[rows >= 0]] = self.weights[rows >= 0]
 
     def scores(self, seed: int) -> np.ndarray:
-        """BM25 score of every sequence for the seed's weightiest terms."""
-        own = self._own[seed]
-        if len(own) > QUERY_TERMS:
-            own = own[np.argpartition(-self.weights[own], QUERY_TERMS)[:QUERY_TERMS]]
-        spans = [slice(self.starts[t], self.starts[t + 1]) for t in self._terms[own]]
-        holders = np.concatenate([self.holders[s] for s in spans])
-        return np.bincount(holders, np.concatenate([self.weights[s] for s in spans]), self.size)
+        """BM25 score of every sequence for all terms of the seed."""
+        terms = self._terms[self._own[seed]]
+        rows = self._row_of[terms]
+        found = self._rows[rows[rows >= 0]].sum(axis=0, dtype=np.float32).astype(np.float64)
+        spans = [slice(a, b) for a, b in zip(self.starts[terms[rows < 0]].tolist(), self.starts[terms[rows < 0] + 1].tolist())]
+        if spans:
+            holders = np.concatenate([self.holders[s] for s in spans])
+            found += np.bincount(holders, np.concatenate([self.weights[s] for s in spans]), self.size)
+        return found
 
 
 def fill_windows(texts: list[np.ndarray], rarity: np.ndarray, window: int) -> Iterator[tuple[int, int, int, int, int]]:
