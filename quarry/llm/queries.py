@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import embeddings, language_model, packing, piece_encoding, quality_rules, simhash, token_blocks
+from quarry.llm import (
+    embeddings,
+    fill_in_middle,
+    language_model,
+    packing,
+    piece_encoding,
+    quality_rules,
+    repeated_text,
+    simhash,
+    token_blocks,
+)
 from quarry.llm import token_counts as transducers
 from quarry.sources.tables import read_table
 from quarry.workspace import fresh_folder
@@ -79,3 +89,21 @@ def piece_encodings(spark: SparkSession, data_dir: str, model: str | None = None
     docs = read_table(spark, data_dir, "documents")
     found = piece_encoding.encode_pieces(docs, model or vocabulary_file("piece_bpe_32k.model"), ranked=True, with_ids=False)
     return found.drop("ids").withColumnRenamed("id", "doc_id")
+
+
+def middle_filling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document how it was rearranged to train filling in the middle, with checksums of result and restored text."""
+    made = fill_in_middle.rearrange(read_table(spark, data_dir, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    digests = [F.sha2(c.cast("binary"), 256).alias(n) for c, n in ((F.col("output"), "output_sha256"), (text, "restored_sha256"))]
+    return made.select(F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document how much of it repeats 100 bytes or more of an earlier text, and a checksum of the rest."""
+    cut = repeated_text.remove_repeats(read_table(spark, data_dir, "documents"), length=100)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return cut.select(
+        F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
