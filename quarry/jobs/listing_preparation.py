@@ -5,8 +5,8 @@ Windows-1251, skips header lines, binds fields by position,
 keeps the eight stored columns as whole numbers where numeric, drops incomplete rows and
 rows available 15 days a year or fewer, then publishes
 
-* ``processed_listings`` – a declared comma-separated hand-off table, rows replaced
-  (``identified_listings`` if it keeps the listing id, as it then has a column more), and
+* ``processed_listings`` – a declared comma-separated hand-off table, rows replaced; with
+  the listing id first if it is kept, and
 * ``price_distribution`` – mean, least and greatest price and rows per district group.
 """
 
@@ -28,10 +28,6 @@ HANDOFF_COLUMNS = (
 )
 
 
-def handoff_name(keep_id: bool) -> str:
-    return "identified_listings" if keep_id else "processed_listings"
-
-
 def handoff_schema(keep_id: bool) -> str:
     columns = ((("id", "bigint"),) if keep_id else ()) + HANDOFF_COLUMNS
     return ", ".join(f"{n} {t}" for n, t in columns)
@@ -64,9 +60,10 @@ def run(spark: SparkSession, parsed: DataFrame, outputs: Outputs, keep_id: bool
     that table rather than from a second parse of the raw lines.
     """
     rows = prepared_rows(parsed, keep_id)
-    name = handoff_name(keep_id)
-    table = outputs.name(name)
-    create_text_table(spark, table, handoff_schema(keep_id), outputs.path(name))
+    table = outputs.name("processed_listings")
+    if spark.catalog.tableExists(table) and spark.table(table).columns != rows.columns:
+        spark.sql(f"DROP TABLE {table}")
+    create_text_table(spark, table, handoff_schema(keep_id), outputs.path("processed_listings"))
     insert_overwrite(rows, table)
     handed_off = spark.table(table).select(*STORED_COLUMNS)
     save_as_table(price_summary(handed_off), outputs.name("price_distribution"), outputs.path("price_distribution"))

@@ -23,6 +23,7 @@ from quarry.sources.exports import (
     snapshot_date,
     split_lines,
 )
+from quarry.sources.published import publish_table
 from quarry.sources.tables import read_table, save_as_table
 
 # Order of versions of one listing: newest snapshot, then latest arrival, then file and line.
@@ -76,13 +77,13 @@ def listing_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_current_listings(listings: DataFrame, export: DataFrame, outputs: Outputs) -> DataFrame:
-    """Replace the table ``current_listings`` by a snapshot updated from export lines.
+    """Replace the table ``current_listings`` by ``listings`` updated from export lines.
 
-    The snapshot must not be that table itself; a repeated run leaves the same rows.
+    ``listings`` is a first snapshot, and on later days the table ``current_listings``
+    itself. A repeated or restarted run leaves the same rows.
     """
     merged = upsert(current_listings(listings).select(*FIELD_NAMES), latest_state(export).select(*FIELD_NAMES), "id")
-    save_as_table(merged, outputs.name("current_listings"), outputs.path("current_listings"))
-    return outputs.spark.table(outputs.name("current_listings"))
+    return publish_table(merged, outputs.name("current_listings"), outputs.path("current_listings"))
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import hash_bucket
 from quarry.jobs import listing_preparation as preparation_job
 from quarry.jobs import price_daily
+from quarry.jobs import price_estimation as estimation_job
 from quarry.jobs import price_scoring as scoring_job
 from quarry.jobs import price_training
 from quarry.jobs.common import Outputs
+from quarry.models.backtest import monthly_backtest
 from quarry.models.price import (
     TRAIN_BUCKETS,
     category_index as index_values,
@@ -28,7 +30,7 @@ from quarry.models.price import (
 )
 from quarry.operators.cleaning import CATEGORICAL, STORED_COLUMNS, clean_listings
 from quarry.plans.exports import EXPORT_LINES_CTE
-from quarry.sources.exports import parse_export
+from quarry.sources.exports import parse_export, snapshot_date
 from quarry.sources.tables import read_table
 
 
@@ -84,6 +86,20 @@ def price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("id", "prediction", *STORED_COLUMNS)
 
 
+def unpriced_listing_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices of listings that have none, from the model saved by an earlier training run."""
+    outputs, model_path = _outputs(spark, "price-estimates")
+    price_training.run(spark, cleaned_with_id(spark, data_dir), model_path, outputs, split="hash")
+    return estimation_job.run(spark, read_table(spark, data_dir, "listings"), model_path, outputs)
+
+
+def price_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of the exports, how well a model of all earlier months predicts its prices."""
+    parsed = parse_export(read_table(spark, data_dir, "listing_export"))
+    month = F.trunc(snapshot_date(F.col("file_name")), "month").alias("month")
+    return monthly_backtest(clean_listings(parsed.select("*", month).where("month IS NOT NULL"), keep=("month",)))
+
+
 def price_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw export lines to published predictions in one run (preparation, training, scoring)."""
     outputs, model_path = _outputs(spark, "price-daily")

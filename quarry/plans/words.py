@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.tokens import explode_tokens, tokens
+from quarry.jobs import word_index as word_index_job
 from quarry.sources.tables import read_table
 from quarry.sources.text import read_counts_text, render_counts, text_sink
 from quarry.workspace import fresh_folder
@@ -38,6 +39,11 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_counts_text(spark, out)
 
 
+def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word and file its occurrences and first line, published as an index sorted by word."""
+    return word_index_job.run(spark, text_rows(spark, data_dir, "text_lines", ["file_name", "line_no", "line"]), fresh_folder(spark, "word-index"))
+
+
 def word_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts rendered as 'word<TAB>count' lines."""
     return render_counts(word_counts(text_rows(spark, data_dir, "text_lines", ["line"])))
@@ -148,3 +154,13 @@ DOCUMENT_WORD_COUNT_SQL = """
 WITH toks AS (SELECT unnest(regexp_split_to_array(text, '[ \\t\\n\\r\\f]+')) AS word FROM documents)
 SELECT word, count(*) AS count FROM toks WHERE word <> '' GROUP BY word
 """
+
+WORD_INDEX_SQL = """
+WITH toks AS (
+  SELECT file_name, line_no, unnest(regexp_split_to_array(line, '[ \\t\\n\\r\\f]+')) AS word FROM text_lines
+),
+held AS (
+  SELECT word, file_name, count(*) AS occurrences, min(line_no) AS first_line FROM toks WHERE word <> '' GROUP BY ALL
+)
+SELECT word, file_name, occurrences, first_line, count(*) OVER (PARTITION BY word) AS files FROM held
+"""

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from quarry.sources.published import publish, read_published, versions
+
+__all__ = ["file_stream", "overwrite_each_batch", "read_published", "run_until_done", "start", "upsert_each_batch"]
+
 
 def file_stream(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files arriving in ``path`` as a stream of rows of ``schema``."""
@@ -21,17 +24,11 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str, files_
 def overwrite_each_batch(output_path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` sink replacing the published table by each batch's full result.
 
-    The table alternates between two folders. Each result goes to the folder that is not
-    published, and only then a marker names it, so readers always find a whole table and a
-    stop at any point leaves the one before. Read it with :func:`read_published`.
+    A stop at any point leaves the table before. Read it with :func:`read_published`.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        number, folder = _marker(spark, output_path) or (-1, "v1")
-        target = "v1" if folder == "v0" else "v0"
-        batch.write.mode("overwrite").parquet(f"{output_path}/{target}")
-        _mark(spark, output_path, number + 1, target)
+        publish(batch, output_path)
 
     return write
 
@@ -40,62 +37,27 @@ def upsert_each_batch(output: str, key: str) -> Callable[[DataFrame, int], None]
     """A ``foreachBatch`` sink merging each batch's rows into the published table by ``key``.
 
     Rows of the batch (one per key) replace the table's rows of the same key and new keys
-    are inserted. The table alternates between two folders: each batch reads the version
-    the newest marker in ``_batch`` names, writes the merged rows into the other folder, and only
-    then adds a marker of its own, so readers never see a half-written version and no stop
-    can lose the one before. A batch replayed
-    after a failure finds the marker at its own id or before it, reads the same earlier
-    version and rewrites the same result.
+    are inserted. Each version records the stream and the batch that made it: a batch
+    replayed after a failure starts from the same earlier version again, and a stream with a new
+    checkpoint, which sends all rows again, starts from an empty table.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = batch.persist()
-        marked = _marker(spark, output)
-        if marked is None:
-            previous, target = None, "v0"
-        else:
-            marked_batch, folder = marked
-            other = "v1" if folder == "v0" else "v0"
-            if marked_batch < batch_id:
-                previous, target = folder, other
-            else:
-                # A replay of the batch the marker already records: its input version is
-                # still in the other folder (none for the first batch).
-                previous, target = (other if batch_id > 0 else None), folder
+        own = [v for v in versions(spark, output) if v.writer == stream]
+        earlier = [v for v in own if v.step < batch_id]
         merged = batch
-        if previous is not None:
-            current = spark.read.parquet(f"{output}/{previous}")
+        if earlier:
+            current = spark.read.parquet(f"{output}/{earlier[0].folder}")
             merged = current.join(batch.select(key), key, "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{output}/{target}")
-        _mark(spark, output, batch_id, target)
+        publish(merged, output, stream, batch_id, replay=len(own) > len(earlier))
         batch.unpersist()
 
     return write
 
 
-def _mark(spark: SparkSession, output: str, number: int, folder: str) -> None:
-    marker = spark.createDataFrame([(number, folder)], "batch long, folder string")
-    marker.coalesce(1).write.mode("append").json(f"{output}/_batch")
-
-
-def _marker(spark: SparkSession, output: str) -> tuple[int, str] | None:
-    try:
-        marks = spark.read.schema("batch long, folder string").json(f"{output}/_batch")
-        row = marks.orderBy(marks["batch"].desc()).first()
-    except AnalysisException:
-        return None
-    return None if row is None else (int(row["batch"]), row["folder"])
-
-
-def read_published(spark: SparkSession, output: str) -> DataFrame:
-    """The current version of a table published by one of the sinks above."""
-    marked = _marker(spark, output)
-    if marked is None:
-        raise FileNotFoundError(f"no published version under {output}")
-    return spark.read.parquet(f"{output}/{marked[1]}")
-
-
 def start(
     stream: DataFrame,
     checkpoint: str,

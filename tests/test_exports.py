@@ -46,6 +46,9 @@ def test_published_lines_and_listings_are_replaced_by_a_second_run(spark, case,
     for _ in range(2):
         q.publish_quarantine(export, outputs)
         merged = q.publish_current_listings(listings, export, outputs)
+    before = sorted(merged.drop("latitude").collect(), key=lambda r: r.id)
+    merged = q.publish_current_listings(merged, export, outputs)
+    assert sorted(merged.drop("latitude").collect(), key=lambda r: r.id) == before
     raw = {(r.file_name, r.line_no): r.raw for r in export.collect()}
     failing = {(r["file_name"], r["line_no"]) for r in rows if r["problems"]}
     bad = spark.table(outputs.name("export_quarantine")).collect()

@@ -1,6 +1,14 @@
 import pytest
 
-from quarry.streaming.common import overwrite_each_batch, read_published, upsert_each_batch
+from quarry.sources.published import publish_table
+from quarry.streaming.common import (
+    file_stream,
+    overwrite_each_batch,
+    read_published,
+    run_until_done,
+    start,
+    upsert_each_batch,
+)
 
 
 def test_upsert_sink_survives_a_replayed_batch(spark, tmp_path):
@@ -38,3 +46,34 @@ def test_replacing_sink_keeps_the_last_table_when_a_batch_stops_half_way(spark,
     assert read_published(spark, out).count() == 5
     write(spark.range(9), 2)
     assert read_published(spark, out).count() == 9
+
+
+def _replayed(spark, source, output, checkpoint):
+    sink = upsert_each_batch(output, "id")
+    run_until_done(start(file_stream(spark, source, "id bigint, v string", files_per_batch=1), checkpoint, sink, "append"))
+    return sorted(map(tuple, read_published(spark, output).collect()))
+
+
+def test_a_new_checkpoint_over_an_old_table_loses_nothing(spark, tmp_path):
+    source, output = str(tmp_path / "source"), str(tmp_path / "table")
+    for rows in ([(0, "old"), (1, "old"), (2, "x")], [(0, "new"), (1, "new"), (3, "y")]):
+        spark.createDataFrame(rows, "id bigint, v string").coalesce(1).write.mode("append").parquet(source)
+    first = _replayed(spark, source, output, str(tmp_path / "first"))
+    again = _replayed(spark, source, output, str(tmp_path / "second"))
+    clean = _replayed(spark, source, str(tmp_path / "clean"), str(tmp_path / "third"))
+    assert first == again == clean and len(clean) == 4
+    spark.createDataFrame([(2, "z")], "id bigint, v string").coalesce(1).write.mode("append").parquet(source)
+    assert _replayed(spark, source, output, str(tmp_path / "second")) == [(i, "z" if i == 2 else v) for i, v in clean]
+
+
+def test_a_replaced_table_can_be_its_own_input(spark, tmp_path):
+    name, path = "own_input", str(tmp_path / "table")
+    publish_table(spark.range(3), name, path)
+    for _ in range(3):
+        publish_table(spark.table(name).selectExpr("id + 1 AS id"), name, path)
+    assert sorted(r.id for r in spark.table(name).collect()) == [3, 4, 5]
+    failing = spark.table(name).selectExpr("IF(id < 5, id, raise_error('stopped')) AS id")
+    with pytest.raises(Exception, match="stopped"):
+        publish_table(failing, name, path)
+    assert read_published(spark, path).count() == spark.table(name).count() == 3
+    assert publish_table(spark.range(2).selectExpr("id", "'a' AS v"), name, path).columns == ["id", "v"]
