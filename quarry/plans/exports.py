@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from quarry.functions.keys import is_whole_number
 from quarry.jobs.common import Outputs
@@ -16,6 +17,7 @@ from quarry.operators.upsert import latest_versions, upsert
 from quarry.sources.exports import (
     FIELD_NAMES,
     FIELD_TYPES,
+    checked_lines,
     decimal_number,
     iso_date,
     parse_export,
@@ -45,9 +47,11 @@ def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_quarantine(export: DataFrame, outputs: Outputs) -> DataFrame:
     """Replace two tables: ``accepted_lines``, the good data lines unchanged, and
     ``export_quarantine``, the failing lines with their reasons; returns the latter's keys."""
-    good, bad = quarantine_split(export)
+    checked = checked_lines(export).persist(StorageLevel.MEMORY_AND_DISK)
+    good, bad = quarantine_split(checked)
     save_as_table(good, outputs.name("accepted_lines"), outputs.path("accepted_lines"))
     save_as_table(bad, outputs.name("export_quarantine"), outputs.path("export_quarantine"))
+    checked.unpersist()
     return outputs.spark.table(outputs.name("export_quarantine")).select("file_name", "line_no", "reason")
 
 
@@ -163,12 +167,12 @@ def export_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file its lines, listings, share of failing lines and arrival delay, to rank unreliable batches."""
     export = read_table(spark, data_dir, "listing_export")
-    ids = parse_export(export).where(F.col("id").isNotNull()).select("file_name", "id").distinct()
-    listings = ids.groupBy("file_name").agg(F.count(F.lit(1)).alias("listings"))
-    failing = quarantine_split(export)[1].select("file_name", "line_no").distinct()
-    quarantined = failing.groupBy("file_name").agg(F.count(F.lit(1)).alias("quarantined_lines"))
+    lines = checked_lines(export).groupBy("file_name", "line_no").agg(
+        F.any_value("id").alias("id"), F.any_value(F.size("problems") > 0).alias("failing")
+    )
+    found = lines.groupBy("file_name").agg(F.count_distinct("id").alias("listings"), F.count_if("failing").alias("quarantined_lines"))
     return (
-        export_files(export).join(listings, "file_name", "left").join(quarantined, "file_name", "left")
+        export_files(export).join(found, "file_name", "left")
         .na.fill(0, ["listings", "quarantined_lines"])
         .select(
             "file_name", "snapshot_date", "lines", "listings", "quarantined_lines",

@@ -158,14 +158,20 @@ def _any(tests: list[Column]) -> Column:
     return result
 
 
-def quarantine_split(export: DataFrame, codepage: str = "cp1251") -> tuple[DataFrame, DataFrame]:
-    """Split data lines into (good lines as export rows, one row per failing line and reason, with the line).
+def checked_lines(export: DataFrame, codepage: str = "cp1251") -> DataFrame:
+    """Every data line as it is, with its listing ``id`` and an array of its ``problems``."""
+    split = split_lines(export, codepage)
+    found = F.struct(whole_number(F.col("fields")["id"], "bigint").alias("id"), line_problems().alias("problems"))
+    return split.select(*export.columns, F.inline(F.array(found)))
+
+
+def quarantine_split(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split checked lines into (good lines as export rows, one row per failing line and reason, with the line).
 
-    Problems are computed once per line in a single pass; good lines keep the export's
-    columns unchanged, and repeated failing lines give one row per reason.
+    Good lines keep the export's columns unchanged, and repeated failing lines give one row
+    per reason. Keep ``checked`` while both are written, so that lines are parsed once.
     """
-    checked = split_lines(export, codepage).withColumn("problems", line_problems())
-    good = checked.where(F.size("problems") == 0).select(*export.columns)
+    good = checked.where(F.size("problems") == 0).drop("id", "problems")
     reasons = checked.select("file_name", "line_no", F.explode("problems").alias("reason"), "raw")
     bad = reasons.groupBy("file_name", "line_no", "reason").agg(F.min("raw").alias("raw"))
     return good, bad

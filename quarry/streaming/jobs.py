@@ -21,7 +21,8 @@ from quarry.plans.records import RECORD_MESSAGES_SQL
 from quarry.plans.words import WORD_COUNT_SQL
 from quarry.sources.delimited import PC_SCHEMA
 from quarry.sources.exports import FIELD_NAMES, parse_export, snapshot_date
-from quarry.streaming.common import file_stream, overwrite_each_batch, start, upsert_each_batch
+from quarry.streaming.changes import append_changes
+from quarry.streaming.common import file_stream, overwrite_each_batch, start
 
 # Layouts of the arriving files, so a stream can start before its first file lands.
 EXPORT_LINE_SCHEMA = "file_name string, line_no int, received_at timestamp_ntz, raw binary"
@@ -62,8 +63,8 @@ def export_upsert(
 
     The state holds one version per id and only ever moves to a newer one by the order
     (snapshot date, arrival, file, line), so a late file never overrides newer data. Each
-    batch emits the ids it touched (update mode), and those rows are upserted into the
-    published table; read it with :func:`quarry.streaming.common.read_published`.
+    batch emits the ids it touched (update mode), and only those rows are written, to a log of
+    changes; read it with :func:`quarry.streaming.changes.read_changes`.
     """
     lines = file_stream(spark, source, EXPORT_LINE_SCHEMA, files_per_batch)
     parsed = parse_export(lines).where(F.col("id").isNotNull()).withColumn("snapshot_date", snapshot_date(F.col("file_name")))
@@ -73,7 +74,7 @@ def export_upsert(
         F.max_by(F.struct(*payload), F.struct(*[F.col(c) for c in VERSION_ORDER])).alias("v")
     )
     published = latest.select(*[F.col("id") if c == "id" else F.col(f"v.{c}").alias(c) for c in columns])
-    return start(published, checkpoint, upsert_each_batch(output, "id"), "update", trigger, "export_upsert")
+    return start(published, checkpoint, append_changes(output), "update", trigger, "export_upsert")
 
 
 def stock_coverage(
@@ -107,10 +108,14 @@ def word_counts(
     spark: SparkSession, source: str, output: str, checkpoint: str, column: str = "line",
     files_per_batch: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Running word counts of streamed text lines; counts never decrease."""
+    """Running word counts of streamed text lines; counts never decrease.
+
+    Each batch writes the words it touched to a log of changes; read it with
+    :func:`quarry.streaming.changes.read_changes`.
+    """
     lines = file_stream(spark, source, TEXT_LINE_SCHEMA, files_per_batch)
     counts = lines.select(explode_tokens(F.col(column))).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return start(counts, checkpoint, overwrite_each_batch(output), "complete", trigger, "word_counts")
+    return start(counts, checkpoint, append_changes(output), "update", trigger, "word_counts")
 
 
 def draw_hourly(

@@ -6,6 +6,8 @@ import sys
 
 import pyarrow.parquet as pq
 
+from quarry.streaming.changes import read_changes
+
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
@@ -45,7 +47,7 @@ def test_word_count_application(tmp_path):
     assert sorted(lines) == sorted(["a\t2", "A\t1", "a,\t1", "b\t1"])
 
 
-def test_stream_application_resumes_from_checkpoint(tmp_path):
+def test_stream_application_resumes_from_checkpoint(spark, tmp_path):
     import pyarrow as pa
 
     source = tmp_path / "source"
@@ -56,8 +58,10 @@ def test_stream_application_resumes_from_checkpoint(tmp_path):
     _run("quarry.jobs.streams", *args, cwd=str(tmp_path))
     pq.write_table(pa.table({"file_name": ["g"], "line_no": [0], "line": ["c c a"]}), str(source / "2.parquet"))
     _run("quarry.jobs.streams", *args, cwd=str(tmp_path))
-    counts = dict(zip(*pq.read_table(str(tmp_path / "out" / "v1")).select(["word", "count"]).to_pydict().values()))
-    assert counts == {"a": 2, "b": 2, "c": 3}
+    counts = {"a": 2, "b": 2, "c": 3}
+    assert {r.word: r["count"] for r in read_changes(spark, str(tmp_path / "out"), "word").collect()} == counts
+    _run("quarry.jobs.streams", "word-counts", "--compact", "--output", str(tmp_path / "out"), cwd=str(tmp_path))
+    assert {r.word: r["count"] for r in read_changes(spark, str(tmp_path / "out"), "word").collect()} == counts
 
 
 def test_daily_price_application_from_raw_files(tmp_path, data_root):

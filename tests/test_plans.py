@@ -57,18 +57,20 @@ def test_partial_aggregation_before_shuffle(spark, sf001):
     assert "partial_count" in plan
 
 
-@pytest.mark.parametrize("plan", ["prepared", "quarantine", "field_quality", "latest"])
+@pytest.mark.parametrize("plan", ["prepared", "quarantine", "field_quality", "latest", "profile"])
 def test_export_lines_parsed_once(spark, sf001, plan):
     from quarry.jobs.listing_preparation import prepared_rows
-    from quarry.sources.exports import parse_export, quarantine_split
+    from quarry.sources.exports import checked_lines, parse_export, quarantine_split
 
     export = spark.read.parquet(f"{sf001}/listing_export.parquet")
     frames = {
         "prepared": lambda: prepared_rows(parse_export(export)),
-        "quarantine": lambda: quarantine_split(export)[1],
+        "quarantine": lambda: quarantine_split(checked_lines(export))[1],
         "field_quality": lambda: exports.export_field_quality(spark, sf001),
         "latest": lambda: exports.export_latest_state(spark, sf001),
+        "profile": lambda: exports.export_file_profile(spark, sf001),
     }
     text = _formatted(frames[plan]())
     filters = [line for line in text.splitlines() if line.startswith("Condition")]
     assert all("from_csv" not in line for line in filters)
+    assert text.count("from_csv") <= 2  # the step that parses, and its list of outputs

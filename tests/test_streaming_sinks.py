@@ -1,6 +1,7 @@
 import pytest
 
 from quarry.sources.published import publish_table
+from quarry.streaming.changes import append_changes, compact, read_changes
 from quarry.streaming.common import (
     file_stream,
     overwrite_each_batch,
@@ -48,13 +49,21 @@ def test_replacing_sink_keeps_the_last_table_when_a_batch_stops_half_way(spark,
     assert read_published(spark, out).count() == 9
 
 
-def _replayed(spark, source, output, checkpoint):
-    sink = upsert_each_batch(output, "id")
-    run_until_done(start(file_stream(spark, source, "id bigint, v string", files_per_batch=1), checkpoint, sink, "append"))
+def _published(spark, output):
     return sorted(map(tuple, read_published(spark, output).collect()))
 
 
-def test_a_new_checkpoint_over_an_old_table_loses_nothing(spark, tmp_path):
+def _current(spark, output):
+    return sorted(map(tuple, read_changes(spark, output, "id").collect()))
+
+
+@pytest.mark.parametrize("make_sink,read", [(lambda out: upsert_each_batch(out, "id"), _published), (append_changes, _current)], ids=["table", "log"])
+def test_a_new_checkpoint_over_an_old_table_loses_nothing(spark, tmp_path, make_sink, read):
+    def _replayed(spark, source, output, checkpoint):
+        stream = file_stream(spark, source, "id bigint, v string", files_per_batch=1)
+        run_until_done(start(stream, checkpoint, make_sink(output), "append"))
+        return read(spark, output)
+
     source, output = str(tmp_path / "source"), str(tmp_path / "table")
     for rows in ([(0, "old"), (1, "old"), (2, "x")], [(0, "new"), (1, "new"), (3, "y")]):
         spark.createDataFrame(rows, "id bigint, v string").coalesce(1).write.mode("append").parquet(source)
@@ -77,3 +86,21 @@ def test_a_replaced_table_can_be_its_own_input(spark, tmp_path):
         publish_table(failing, name, path)
     assert read_published(spark, path).count() == spark.table(name).count() == 3
     assert publish_table(spark.range(2).selectExpr("id", "'a' AS v"), name, path).columns == ["id", "v"]
+
+
+def test_a_log_of_changes_holds_only_what_changed(spark, tmp_path):
+    out, schema = str(tmp_path), "id bigint, v string"
+    write = append_changes(out)
+    write(spark.createDataFrame([(1, "a"), (2, "b")], schema), 0)
+    for _ in range(2):  # the same batch again, as after a failure before its commit
+        write(spark.createDataFrame([(2, None), (3, "c")], schema), 1)
+    assert _current(spark, out) == [(1, "a"), (2, None), (3, "c")]
+    assert spark.read.parquet(f"{out}/changes/None/1").count() == 2
+    for _ in range(2):
+        compact(spark, out, "id")
+        assert _current(spark, out) == [(1, "a"), (2, None), (3, "c")]
+    write(spark.createDataFrame([(1, "A")], schema), 2)
+    failing = spark.createDataFrame([(3, "x")], schema).selectExpr("id", "raise_error('stopped') AS v")
+    with pytest.raises(Exception, match="stopped"):
+        write(failing, 3)
+    assert _current(spark, out) == [(1, "A"), (2, None), (3, "c")]
