@@ -61,10 +61,11 @@ HEADERS = {
         "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
     ),
 }
-# Full texts of at most so many terms are also looked for inside other files, as authors paste them there.
-PASTED_TERMS = 400
 UNKNOWN = "unknown"
-LICENCE_FILES = ("license", "licence", "copying", "license.txt", "licence.txt", "license.md", "licence.md", "copying.txt")
+# Names such as LICENSE, LICENCE.rst, LICENSE-MIT or COPYING.LESSER, but not those of code and settings.
+LICENCE_FILE = regex.compile(
+    r"(?:un)?(?:licen[cs]es?|copying)(?:[-_.](?!(?:.*\.)?(?:py|js|ts|go|rs|c|h|cc|cpp|hpp|cs|java|rb|php|sh|json|ya?ml|toml|xml|ini)$).+)?", regex.IGNORECASE
+)
 MIN_COSINE = 0.8
 
 _TERM = regex.compile(rb"[a-z0-9]+(?:\.[0-9]+)*")
@@ -104,7 +105,8 @@ class NoticeMatcher:
         self, notices: Iterable[tuple[str, str]], texts: Iterable[tuple[str, str]], held: Mapping[bytes, int], files: int, min_cosine: float
     ) -> None:
         whole = [(name, terms_of(text.encode())) for name, text in texts]
-        passages = [(name, terms_of(text.encode())) for name, text in notices] + [x for x in whole if len(x[1]) <= PASTED_TERMS]
+        # Full licences are also looked for inside other files, as authors paste them there.
+        passages = [(name, terms_of(text.encode())) for name, text in notices] + whole
         split = passages + whole
         self._numbers = {t: i for i, t in enumerate(sorted({t for _, terms in split for t in terms}))}
         # The last place stands for all terms that no notice has.
@@ -123,9 +125,10 @@ class NoticeMatcher:
         known = len(self._numbers)
         numbers = [self._numbers[t] if t in self._numbers else known + other.setdefault(t, len(other)) for t in terms]
         places = np.minimum(numbers, known)
-        found = (None, 0.0)
+        found, held = (None, 0.0), np.unique(places)
         for template in self._templates:
-            if not template.needed.isdisjoint(present):
+            # Even a passage of nothing but shared terms can't be closer than the notice's weight on them.
+            if not template.needed.isdisjoint(present) and np.linalg.norm(template.weights[held]) >= self._least - 1e-9:
                 cosine = self._closest(template, numbers, places)
                 if cosine >= self._least and (cosine, template.licence) > (found[1], found[0] or ""):
                     found = (template.licence, cosine)
@@ -191,9 +194,12 @@ def scan(
     """(id, path, licence, cosine, found_in) of every row of ``files``.
 
     ``found_in`` is the file's own path, or that of the licence file it inherits from;
-    licence, cosine and ``found_in`` are null where there is neither. Of several licence
-    files in a directory the closest to its notice counts, then the last by path. A null
-    path counts as '' and inherits nothing but from the root; a null text has no notice.
+    licence, cosine and ``found_in`` are null where there is neither. Several licences in
+    one directory are one grant, such as 'Apache-2.0 OR MIT', with the path of the file closest to its
+    notice, then the last by path. Of several licences in one text the closest counts, then the
+    last by name. A null path counts as '' and inherits nothing but from the root; a null text has no
+    notice. Repeated rows get equal results, texts of any length are read whole, other columns are
+    ignored, and an empty table gives an empty one.
     """
     texts = raw_text(files, id_column, text_column, F.coalesce(F.col(path_column), F.lit("")).alias("path"))
     passages, whole = [*notices.items(), *HEADERS.items()], sorted(full_texts().items())
@@ -201,7 +207,7 @@ def scan(
     matcher = NoticeMatcher(passages, whole, _files_holding(texts, terms), files.count(), min_cosine)
 
     def per_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
-        names = [p.rpartition("/")[2].lower() in LICENCE_FILES for p in batch["path"].to_pylist()]
+        names = [LICENCE_FILE.fullmatch(p.rpartition("/")[2]) is not None for p in batch["path"].to_pylist()]
         found = [matcher.best_whole(t) if whole else matcher.best(t) for t, whole in zip(batch["text"].to_pylist(), names)]
         columns = [batch["id"], batch["path"], pa.array(names), pa.array([n for n, _ in found], pa.string()), pa.array([c if n else None for n, c in found], pa.float64())]
         return pa.record_batch(columns, names=["id", "path", "is_licence_file", "licence", "cosine"])
@@ -210,7 +216,9 @@ def scan(
     own = staged(map_rows(texts, per_slice, schema).withColumn("folder", F.regexp_extract("path", "^(.*)/", 1)), "licences")
     own = own.withColumn("licence", F.when(F.col("is_licence_file"), F.coalesce("licence", F.lit(UNKNOWN))).otherwise(F.col("licence")))
     own_file = own.where("is_licence_file")
-    granted = own_file.groupBy("folder").agg(F.max_by(F.struct("licence", "cosine", "path"), F.struct("cosine", "path")).alias("given"))
+    closest = F.max_by(F.struct("cosine", "path"), F.struct("cosine", "path"))
+    granted = own_file.groupBy("folder").agg(F.array_join(F.array_sort(F.collect_set("licence")), " OR ").alias("licence"), closest.alias("closest"))
+    granted = granted.select("folder", F.struct("licence", "closest.*").alias("given"))
     parts = F.split("folder", "/")
     above = F.explode(F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))).alias("above")
     inherited = (

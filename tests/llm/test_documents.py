@@ -171,6 +171,40 @@ def test_full_licences_are_told_apart_and_unknown_ones_stop_inheritance(spark):
     assert got == dict(enumerate(sorted(texts))) | {100 + i: n for i, n in enumerate(licences.HEADERS)} | {99: "AGPL-3.0", 200: "unknown", 201: "unknown", 202: "MIT"}
 
 
+def test_licence_files_of_any_name_and_pasted_licences(spark):
+    texts = licences.full_texts()
+    rows = [
+        (1, "a/LICENSE-MIT", texts["MIT"]), (2, "a/LICENSE-APACHE", texts["Apache-2.0"]), (3, "a/x.rs", "fn"), (4, "b/COPYING.LESSER", texts["LGPL-3.0"]),
+        (5, "b/x.c", ""), (6, "c/README.md", "words of our own " * 200 + texts["LGPL-3.0"] + " more words" * 300), (7, "d/licence.py", "import os"),
+        (8, "d/x.py", None), (9, "e/LICENCE.rst", "Released under the MIT License"), (9, "e/LICENCE.rst", "Released under the MIT License"), (10, "e/x", "x"),
+    ]
+    files = spark.createDataFrame([(*r, "clash", 1) for r in rows], "doc_id long, path string, text string, licence string, id int")
+    found = licences.scan(files).collect()
+    assert len(found) == len(rows) and {r.id: r.licence for r in found} == {
+        1: "MIT", 2: "Apache-2.0", 3: "Apache-2.0 OR MIT", 4: "LGPL-3.0", 5: "LGPL-3.0", 6: "LGPL-3.0", 7: None, 8: None, 9: "MIT", 10: "MIT",
+    }
+    assert licences.scan(files.limit(0)).count() == 0
+
+
+def test_cosines_match_a_direct_calculation(spark):
+    draw = random.Random(9)
+    notice = licences.terms_of(licences.NOTICES["MPL-2.0"].encode())
+    texts = [" ".join(t.decode() for t in (draw.sample(notice, 14) + [b"zyx"] * draw.randint(0, 3))) for _ in range(20)] + [licences.NOTICES["MPL-2.0"]]
+    files = spark.createDataFrame([(i, f"{i}.txt", t) for i, t in enumerate(texts)], "doc_id long, path string, text string")
+    split = [licences.terms_of(t.encode()) for t in texts]
+    # A term that no licence has counts as the rarest.
+    rarity = lambda term: 1 + np.log((1 + len(texts)) / (1 + sum(term in t for t in split) * (term != b"zyx")))
+
+    def cosine(a, b):
+        weights = [{t: x.count(t) * rarity(t) for t in x} for x in (a, b)]
+        return sum(weights[0][t] * weights[1].get(t, 0) for t in weights[0]) / np.prod([np.sqrt(sum(v * v for v in w.values())) for w in weights])
+
+    for row in licences.scan(files).collect():
+        passages = [split[row.id][i : i + len(notice)] for i in range(max(1, len(split[row.id]) - len(notice) + 1))]
+        best = max(cosine(notice, p) for p in passages)
+        assert row.licence == ("MPL-2.0" if best >= 0.8 else None) and (row.cosine is None or np.isclose(row.cosine, best))
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     rows = [(f"f{i % 3}", 40_000 * i, i, bytearray(b"record %d" % i)) for i in range(300)] + [(None, None, 999, None)]
     # The second copy is damaged on purpose: one record changed, one lost and one added.
