@@ -80,7 +80,8 @@ def near_duplicate_vectors(
     Vectors are linked when their labels are equal and their cosine is at least
     ``threshold``. Rows with a null label, or a vector that is null, empty, zero or has null
     or non-finite parts, link with nothing. Vectors of another length are never linked.
-    Equal vectors are compared once and counted as often as they occur.
+    Equal vectors are compared once and counted as often as they occur. Rows without an id link
+    with nothing, other columns are ignored, and an empty table gives an empty one.
     """
     vector = F.col(vector_column).cast("array<double>")
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)

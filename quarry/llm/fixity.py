@@ -57,7 +57,7 @@ def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     Both frames have the columns file, offset, record_id and record (bytes). The fault is
     'changed', 'missing' (only the primary has it) or 'added' (only the replica has it). Equal
     records repeated at one offset count as one; a null record counts as an empty one, a null
-    file as '' and a null offset as -1. Two empty copies are equal.
+    file as '' and a null offset as -1. Two empty copies are equal. Other columns are ignored.
     """
     records = staged(record_hashes(primary, replica), "record-hashes")
     levels = [staged(_parents(records.dropDuplicates(["copy", "file", "place", "digest"]), LEAF_BYTES), "hash-tree")]

@@ -292,7 +292,8 @@ def classify(
     tenth that sets the thresholds: per language, the ``QUANTILE`` of their perplexities.
     A language without such documents, or a null one, gets the highest
     threshold of all. Texts without words are rejected. Without trusted text every text
-    is kept and has no perplexity.
+    with a byte in it is kept and has no perplexity. Repeated rows and repeated ids get a row each, other
+    columns are ignored, and an empty table gives an empty one. Texts of any length are read whole.
     """
     trusted = (
         labels.where(F.col(trusted_column) > 0).select(F.col(id_column).cast("long").alias("id")).where("id IS NOT NULL").distinct()

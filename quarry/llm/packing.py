@@ -151,7 +151,8 @@ def _pack_shard(rarity: np.ndarray, window: int):
             return
         rows = pa.Table.from_batches(parts).sort_by([(c, "ascending") for c in ("likeness", "id", "start", "ids_crc32")])
         texts = [np.frombuffer(ids, "<u4") for ids in rows["ids"].to_pylist()]
-        doc, base, total = (rows[c].to_numpy() for c in ("id", "start", "doc_tokens"))
+        doc = rows["id"].to_pylist()  # may hold nulls
+        base, total = (rows[c].to_numpy() for c in ("start", "doc_tokens"))
         first = TaskContext.get().partitionId() << 32
         out = [
             (doc[i], base[i] + start, length, zlib.crc32(texts[i][start : start + length].tobytes()), total[i], 2 * (first + sequence) + 1, offset)
@@ -171,7 +172,8 @@ def pack_sequences(
     Returns the pieces: (id, start, length, ids_crc32, doc_tokens, sequence_id, offset), where
     ``start`` counts the document's ids before the piece and ``offset`` the sequence's.
     ``end_id`` follows each document, so a null or empty text is one id long. Rows with the
-    same id are packed one by one; an empty table gives no sequences.
+    same id are packed one by one; an empty table gives no sequences. Other columns are
+    ignored. Of equally close neighbours the first in the shard's order comes next.
     """
     pieces = staged(map_rows(raw_text(docs, id_column, text_column), _cut_windows(vocabulary, end_id, window), PIECES), "pieces")
     remainders = pieces.where("ids IS NOT NULL")

@@ -239,6 +239,8 @@ def assess(docs: DataFrame, field: LineField | None, id_column: str = "doc_id",
     three-word windows, reject a text at once (``base_failed``); otherwise the share of
     words in content lines decides. A null or empty text has no words and is rejected.
     Without a fitted field (no labels of both kinds) only the first two rules apply.
+    Repeated rows and repeated or null ids get a row each, other columns are ignored, and an empty
+    table gives an empty one.
     """
 
     def per_slice(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -137,7 +137,8 @@ def write_tokens(docs: DataFrame, folder: str, vocabulary: str, end_id: int, id_
     """Encode every whole text and write a token table to ``folder``, in ascending id order.
 
     ``end_id`` follows each document. A null text counts as empty and an id that occurs
-    several times has a document for each row; rows without an id come first.
+    several times has a document for each row; rows without an id come first. Other columns
+    are ignored, and an empty table gives a table without documents.
     """
     ordered = raw_text(docs, id_column, text_column).repartitionByRange("id").sortWithinPartitions("id", "text")
     ordered.mapInArrow(_segments(vocabulary, end_id), SEGMENTS).write.option("compression", "uncompressed").parquet(folder)

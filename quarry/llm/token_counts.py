@@ -219,7 +219,11 @@ def token_counter(path: str) -> TokenCounter:
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, limit: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id, n_bytes, n_tokens, over_limit) of every row, over its whole text; null counts as empty."""
+    """(id, n_bytes, n_tokens, over_limit) of every row, over its whole text, however long.
+
+    A null text counts as an empty one. Repeated rows and repeated or null ids get a row each, other
+    columns are ignored, and an empty table gives an empty one.
+    """
 
     def per_slice(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch["text"].to_pylist()
