@@ -3,6 +3,11 @@
 Each stage reads what the one before it kept and writes its own result as Parquet:
 quality rules, a perplexity classifier, one document of each group of near copies, and
 packing into sequences.
+
+Every stage but the last returns the columns of its documents unchanged, whatever their names. A null
+text counts as an empty one, which the first stage rejects. Rows that share an id, or have none, are
+kept together if one of them is kept; near_duplicates then leaves one of equal rows. An empty
+table passes every stage as an empty one.
 """
 
 from __future__ import annotations
