@@ -24,16 +24,21 @@ def _hash_of(children: Column) -> Column:
     return F.sha2(F.array_join(F.transform(F.array_sort(children), lambda c: F.concat_ws(":", c["place"], c["digest"])), ","), 256)
 
 
+def measured(record: Column) -> tuple[Column, Column]:
+    """(length, digest) of a record's bytes; a null record counts as an empty one."""
+    body = F.coalesce(record.cast("binary"), F.lit(b""))
+    return F.octet_length(body).cast("long").alias("length"), F.sha2(body, 256).alias("digest")
+
+
 def record_hashes(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """(copy, file, place, record_id, length, digest) of every record of both copies."""
     sides = []
     for copy, records in (("primary", primary), ("replica", replica)):
-        body = F.coalesce(F.col("record").cast("binary"), F.lit(b""))
+        known = measured(F.col("record")) if "record" in records.columns else ("length", "digest")
         sides.append(
             records.select(
                 F.lit(copy).alias("copy"), F.coalesce("file", F.lit("")).alias("file"),
-                F.coalesce(F.col("offset").cast("long"), F.lit(-1)).alias("place"), F.col("record_id").cast("long").alias("record_id"),
-                F.octet_length(body).cast("long").alias("length"), F.sha2(body, 256).alias("digest"),
+                F.coalesce(F.col("offset").cast("long"), F.lit(-1)).alias("place"), F.col("record_id").cast("long").alias("record_id"), *known,
             )
         )
     return sides[0].unionByName(sides[1])
@@ -54,7 +59,8 @@ def _differing(nodes: DataFrame, *keys: str) -> DataFrame:
 def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """(file, offset, record_id, length, fault) of every record that differs between two copies.
 
-    Both frames have the columns file, offset, record_id and record (bytes). The fault is
+    Both frames have the columns file, offset, record_id and record (bytes), or instead of the
+    record its length and digest as :func:`measured` gives them. The fault is
     'changed', 'missing' (only the primary has it) or 'added' (only the replica has it). Equal
     records repeated at one offset count as one; a null record counts as an empty one, a null
     file as '' and a null offset as -1. Two empty copies are equal. Other columns are ignored.
