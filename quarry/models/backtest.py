@@ -27,8 +27,8 @@ LEAST_TRAINING_ROWS = 1000
 DEPENDENT = 1e-12
 
 
-def category_sums(rows: DataFrame) -> DataFrame:
-    """Per month and combination of categories: n, the sums of all measures and of their products."""
+def category_sums(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per value of ``keys`` and combination of categories: n, the sums of all measures and of their products."""
 
     def total(*columns: str):
         value = F.lit(1).cast("long")
@@ -36,7 +36,7 @@ def category_sums(rows: DataFrame) -> DataFrame:
             value = value * F.col(column).cast("long")
         return F.sum(value.cast("decimal(20,0)")).alias("*".join(columns))
 
-    return rows.groupBy("month", *CATEGORICAL).agg(
+    return rows.groupBy(*keys, *CATEGORICAL).agg(
         F.count(F.lit(1)).alias("n"), *[total(m) for m in MEASURES], *[total(a, b) for a, b in PRODUCTS]
     )
 
@@ -124,7 +124,7 @@ def monthly_backtest(rows: DataFrame, least_rows: int = LEAST_TRAINING_ROWS) ->
     holds one row of sums per month and combination of categories, however many listings there are.
     """
     rows = rows.select("month", *CATEGORICAL, *MEASURES).persist(StorageLevel.MEMORY_AND_DISK)
-    cells = [row.asDict() for row in category_sums(rows).orderBy("month").collect()]
+    cells = [row.asDict() for row in category_sums(rows, "month").orderBy("month").collect()]
     schema = ", ".join(["month date, train_rows long", *(f"{c} string" for c in CATEGORICAL), "base double", *(f"w_{m} double" for m in NUMERIC)])
     fits = rows.sparkSession.createDataFrame(list(_monthly_fits(cells, least_rows)) if cells else [], schema)
     predicted = F.col("base")

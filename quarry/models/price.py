@@ -11,7 +11,8 @@ least-squares normal equations (a features² matrix, a few hundred columns here)
 with a tree aggregation, so only those small results reach the driver. Slots that others
 imply exactly (district groups by their neighbourhoods) are left out of the regression with
 a ``VectorSlicer``: the fitted values are those of the full design, and the equations are
-solved directly. The solver refuses more than 4,096 features with an error. Coefficients of
+solved directly. Spark's solver takes at most 4,096 features. With more, the category with the most values is
+eliminated through its group sums, so that only the other columns are solved for. Coefficients of
 a rank-deficient design are not unique; predictions are.
 """
 
@@ -22,6 +23,7 @@ from collections.abc import Iterable, Sequence
 from fractions import Fraction
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import (
     OneHotEncoder,
     OneHotEncoderModel,
@@ -30,17 +32,20 @@ from pyspark.ml.feature import (
     VectorAssembler,
     VectorSlicer,
 )
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.storagelevel import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import hash_bucket
+from quarry.models.backtest import RunningFit, category_sums
 from quarry.operators.cleaning import CATEGORICAL, NUMERIC, STORED_COLUMNS
 
 LABEL = "price"
 SEED = 42
 TRAIN_SHARE = 0.8
+SOLVER_SLOTS = 4096  # features that Spark's direct solver takes
 TRAIN_BUCKETS = 80  # buckets 0..79 of 100 train, 80..99 hold out
 
 
@@ -102,6 +107,34 @@ def independent_slots(prepared: DataFrame, indexed: Sequence[str], widths: Seque
     return [starts[column] + level for column, level in levels] + varying
 
 
+def eliminated_fit(train: DataFrame, labels: Sequence[Sequence[str]], regression: LinearRegression) -> LinearRegressionModel:
+    """The regression on all feature slots, however many values its widest category has.
+
+    ``labels`` are the values of each category in the order of their slots, the last one being the
+    baseline. The driver holds one row of sums per combination of categories.
+    """
+    known = train.select(*[F.col(c).cast("string").alias(c) for c in CATEGORICAL], *NUMERIC, LABEL).dropna(subset=list(CATEGORICAL))
+    cells = [row.asDict() for row in category_sums(known).collect()]
+    narrow = sum(map(len, labels)) - max(map(len, labels)) + len(NUMERIC)
+    if narrow > SOLVER_SLOTS:
+        raise ValueError(f"{narrow} feature slots besides the widest category; at most {SOLVER_SLOTS} can be solved for")
+    fit = RunningFit(cells)
+    for cell in cells:
+        fit.add(cell)
+    own, other = fit.solve()
+    weights = [float(other[fit.other[c]]) for c in NUMERIC]
+    intercept = fit.centre[LABEL] - sum(w * fit.centre[c] for w, c in zip(weights, NUMERIC))
+    slots = []
+    for column, values in zip(CATEGORICAL, labels):
+        effects = [float(own[fit.own[v]] if column == fit.widest else other[fit.other[column, v]]) for v in values]
+        intercept += effects[-1]
+        slots += [effect - effects[-1] for effect in effects[:-1]]
+    # Spark has no Python constructor for a model with given coefficients.
+    java_class = train.sparkSession._jvm.org.apache.spark.ml.regression.LinearRegressionModel
+    model = LinearRegressionModel(java_class(regression.uid, _py2java(train.sparkSession.sparkContext, Vectors.dense(slots + weights)), float(intercept)))
+    return model.setFeaturesCol(regression.getFeaturesCol()).setPredictionCol(regression.getPredictionCol())
+
+
 def fit_price_model(train: DataFrame) -> PipelineModel:
     """Fit the pipeline on training rows only.
 
@@ -116,6 +149,9 @@ def fit_price_model(train: DataFrame) -> PipelineModel:
     encoder = next(s for s in features.stages if isinstance(s, OneHotEncoderModel))
     regression = stages[-1]
     indexed, widths = encoder.getInputCols(), [size - 1 for size in encoder.categorySizes]
+    if sum(widths) + len(NUMERIC) > SOLVER_SLOTS:
+        indexer = next(s for s in features.stages if isinstance(s, StringIndexerModel))
+        return PipelineModel(stages=[*features.stages, eliminated_fit(train, indexer.labelsArray, regression)])
     needed = [regression.getFeaturesCol(), regression.getLabelCol(), *indexed, *NUMERIC]
     cached = features.transform(train).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     try:

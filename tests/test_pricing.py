@@ -2,8 +2,10 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.feature import StringIndexer
+from pyspark.sql import functions as F
 
 from quarry.jobs.common import Outputs
+from quarry.models import price
 from quarry.models.price import fit_price_model, hash_split, load_model, save_model, score
 from quarry.operators.cleaning import CATEGORICAL, NUMERIC, STORED_COLUMNS
 from quarry.plans import pricing as q
@@ -180,3 +182,33 @@ def test_coefficients_reproduce_the_predictions(spark, sf001):
     for listing, prediction in predicted.items():
         indices, values = slots[listing]
         assert abs(intercept + sum(coefs[i] * v for i, v in zip(indices, values)) - prediction) <= 1e-6 * max(1.0, abs(prediction))
+
+
+def test_regression_with_more_neighbourhoods_than_the_solver_takes(spark, tmp_path):
+    """The residuals of a least-squares fit add up to zero in every category, and with every numeric column."""
+    row = F.col("id")
+    draw = lambda k, size: F.pmod(F.xxhash64(row, F.lit(k)), F.lit(size)).cast("int")
+    # Made-up listings: 5,000 neighbourhoods of 40 groups, some with one listing.
+    place = F.when(row < 5000, row).otherwise(draw(1, 4000)).cast("int")
+    rows = spark.range(25_000).select(
+        F.concat(F.lit("g"), place % 40).alias("neighbourhood_group"), F.concat(F.lit("n"), place).alias("neighbourhood"),
+        F.concat(F.lit("r"), draw(2, 3)).alias("room_type"), (draw(3, 300) + place % 97 + 20).alias("price"),
+        *[draw(4 + i, 50 * (i + 1)).alias(c) for i, c in enumerate(NUMERIC)],
+    )
+    save_model(fit_price_model(rows), str(tmp_path / "model"))
+    found = score(load_model(str(tmp_path / "model")), rows).toPandas()
+    assert len(found) == 25_000
+    residual = found["price"] - found["prediction"]
+    for column in CATEGORICAL:
+        assert residual.groupby(found[column]).sum().abs().max() < 1e-5
+    for column in NUMERIC:
+        assert abs((residual * found[column]).sum()) < 1e-3
+
+
+def test_eliminating_the_widest_category_changes_no_prediction(spark, sf001, monkeypatch):
+    train, holdout = hash_split(q.cleaned_with_id(spark, sf001))
+    plain = {r.id: r.prediction for r in score(fit_price_model(train), holdout, ("id",)).collect()}
+    monkeypatch.setattr(price, "SOLVER_SLOTS", 30)
+    wide = {r.id: r.prediction for r in score(fit_price_model(train), holdout, ("id",)).collect()}
+    assert train.select("neighbourhood").distinct().count() > 30
+    assert plain.keys() == wide.keys() and max(abs(plain[i] - wide[i]) for i in plain) < 1e-6
