@@ -1,10 +1,10 @@
 """Near-duplicate vectors by cosine, with int8 tile products and exact error bounds.
 
-Vectors of one label are dealt to tiles, and a tile compares all its vectors in one matrix
-product of int8 values. A unit vector u is s*q + e with int8 values q, a scale s and a
+Vectors of one label are dealt to tiles as int8 values, and a tile compares all of them in one matrix
+product. A unit vector u is s*q + e with int8 values q, a scale s and a
 rest e of known length r, so the product of two unit vectors lies within r + r' + 3*r*r'
-of s*s'*(q.q'). Pairs clear of the threshold by that bound are decided; only the others are
-computed again in double precision.
+of s*s'*(q.q'). Pairs clear of the threshold by that bound are decided; only the vectors of
+the others are sent in full, to compute those pairs in double precision.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from quarry.llm.staging import in_tiles, staged, whole_groups
 BLOCK_ROWS = 1024
 # Room for the rounding of double precision in the bounds themselves.
 ROUNDING = 1e-9
+TILE = ["label", "tile_x", "tile_y"]
+LINKS = "node long, fingerprint long, label long, tile_x int, tile_y int, own_block int, n_links long, root long, unsure boolean"
 
 
 def quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -34,40 +36,70 @@ def quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return unit, values, scale, np.linalg.norm(unit - scale[:, None] * values, axis=1)
 
 
-def linked_pairs(vectors: np.ndarray, threshold: float) -> np.ndarray:
-    """Matrix of the pairs of rows whose cosine is at least ``threshold``, the diagonal left out."""
-    unit, values, scale, rest = quantised(vectors)
+def decided_pairs(values: np.ndarray, scale: np.ndarray, rest: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Matrices of the pairs of rows whose cosine surely is at least ``threshold``, and of those that may or may not be."""
     # Sums of int8 products up to 2^24 are exact in single precision, where products are fast.
     exact = np.float32 if values.shape[1] * 127 * 127 < 1 << 24 else np.float64
     wide = values.astype(exact)
     near = (wide @ wide.T) * scale[:, None] * scale[None, :]
     bound = rest[:, None] + rest[None, :] + 3 * np.outer(rest, rest) + ROUNDING
     linked = near - bound >= threshold
-    a, b = np.nonzero(~linked & (near + bound >= threshold))
+    return linked, ~linked & (near + bound >= threshold)
+
+
+def computed_pairs(unit: np.ndarray, unsure: np.ndarray, threshold: float) -> np.ndarray:
+    """Matrix of those ``unsure`` pairs of unit vectors whose product is at least ``threshold``."""
+    linked = np.zeros_like(unsure)
+    a, b = np.nonzero(unsure)
     for at in range(0, len(a), 100_000):
         left, right = a[at : at + 100_000], b[at : at + 100_000]
         linked[left, right] = np.einsum("ij,ij->i", unit[left], unit[right]) >= threshold
-    np.fill_diagonal(linked, False)
     return linked
 
 
-def _compare_tiles(threshold: float):
-    """Per vector of a tile: the other vectors linked to it there, copies counted, and a link to follow."""
+def _with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the int8 values, scale and length of the rest of each vector."""
+    for batch in batches:
+        sizes = batch["vector"].value_lengths().to_numpy()
+        codes, scales, rests = np.empty(len(sizes), object), np.zeros(len(sizes)), np.zeros(len(sizes))
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            vectors = batch["vector"].take(pa.array(rows)).flatten().to_numpy().reshape(-1, size)
+            _, values, scales[rows], rests[rows] = quantised(vectors)
+            for row, code in zip(rows.tolist(), values):
+                codes[row] = code.tobytes()
+        columns = [*batch.columns, pa.array(codes, pa.binary()), pa.array(scales), pa.array(rests)]
+        yield pa.record_batch(columns, names=[*batch.schema.names, "codes", "scale", "rest"])
+
+
+def _compare_tiles(threshold: float, in_full: bool):
+    """Per vector of a tile: the other vectors linked to it there, copies counted, and a link to follow.
+
+    Codes decide most pairs. Vectors of the others are ``unsure``: they come again with their full
+    values, and then only those pairs are decided.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, starts in whole_groups(batches, ["label", "tile_x", "tile_y"]):
+        for rows, starts in whole_groups(batches, TILE):
             for start, end in zip(starts, [*starts[1:], rows.num_rows]):
                 tile = rows.slice(int(start), int(end - start))
-                node, copies, own = (tile[c].to_numpy() for c in ("node", "copies", "own_block"))
-                vectors = np.array(tile["vector"].to_pylist(), dtype=np.float64)
-                linked = linked_pairs(vectors, threshold)
+                node, copies, own, scale, rest = (tile[c].to_numpy() for c in ("node", "copies", "own_block", "scale", "rest"))
+                values = np.frombuffer(b"".join(tile["codes"].to_pylist()), np.int8).reshape(len(node), -1)
+                linked, unsure = decided_pairs(values, scale, rest, threshold)
+                apart = ~np.eye(len(node), dtype=bool)
                 if tile["tile_x"][0].as_py() != tile["tile_y"][0].as_py():
-                    linked &= own[:, None] != own[None, :]
-                a, b = np.nonzero(linked)
+                    apart &= own[:, None] != own[None, :]
+                unsure &= apart
+                if in_full:
+                    vectors = tile["vector"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+                    linked, unsure = computed_pairs(quantised(vectors)[0], unsure, threshold), np.zeros_like(unsure)
+                a, b = np.nonzero(linked & apart)
                 n_links = np.bincount(a, copies[b], len(node)).astype(np.int64)
-                root = star_roots(a, b, node)
-                found = n_links > 0
-                yield pa.record_batch({"node": pa.array(node[found]), "n_links": pa.array(n_links[found]), "root": pa.array(root[found])})
+                again = unsure.any(axis=1)
+                found = np.flatnonzero((n_links > 0) | again)
+                made = {"n_links": pa.array(n_links[found]), "root": pa.array(star_roots(a, b, node)[found]), "unsure": pa.array(again[found])}
+                kept = tile.select(["node", "fingerprint", *TILE, "own_block"]).take(pa.array(found)).combine_chunks()
+                yield from pa.table({c: kept[c] for c in kept.column_names} | made).to_batches()
 
     return run
 
@@ -92,10 +124,15 @@ def near_duplicate_vectors(
     )
     rows = staged(rows.withColumn("vector", F.when(F.col("label").isNotNull(), F.col("vector"))), "vectors")
     comparable = rows.where("label IS NOT NULL AND id IS NOT NULL")
-    distinct = staged(comparable.groupBy("label", "vector").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
+    distinct = comparable.groupBy("label", "vector").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"), F.xxhash64("vector").alias("fingerprint"))
+    coded = "label long, vector array<double>, node long, copies long, fingerprint long, codes binary, scale double, rest double"
+    distinct = staged(distinct.mapInArrow(_with_codes, coded), "distinct-vectors")
     sizes = distinct.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
-    tiles = in_tiles(distinct.join(sizes, "label"), ["label"], "node", "n", BLOCK_ROWS)
-    found = staged(tiles.drop("n").mapInArrow(_compare_tiles(threshold), "node long, n_links long, root long"), "vector-links")
+    tiles = in_tiles(distinct.drop("vector").join(sizes, "label"), ["label"], "node", "n", BLOCK_ROWS)
+    by_codes = staged(tiles.drop("n").mapInArrow(_compare_tiles(threshold, False), LINKS), "vector-links")
+    unsure = by_codes.where("unsure").select("node", "fingerprint", *TILE, "own_block").join(distinct.drop("label"), ["node", "fingerprint"])
+    in_full = unsure.repartition(*TILE).sortWithinPartitions(*TILE).mapInArrow(_compare_tiles(threshold, True), LINKS)
+    found = by_codes.unionByName(staged(in_full, "computed-links")).where("n_links > 0")
     counts = found.groupBy("node").agg(F.sum("n_links").alias("linked"))
     components = connected_components(found, "node", "root")
     nodes = (

@@ -79,6 +79,31 @@ def test_vector_links_match_brute_force(spark):
     assert got == {i: (len(near[i]), component[i]) for i in range(len(rows))}
 
 
+def test_vectors_at_the_threshold_are_computed_in_full(spark, monkeypatch):
+    """Links whose cosine lies closer to the threshold than int8 values can tell, over many tiles."""
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 16)
+    draw = np.random.default_rng(4)
+    base = draw.standard_normal(32)
+    base /= np.linalg.norm(base)
+    side = draw.standard_normal((60, 32))
+    side -= np.outer(side @ base, base)
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    cosine = 0.93 + draw.uniform(-1e-3, 1e-3, 60)
+    vectors = np.vstack([base, cosine[:, None] * base + np.sqrt(1 - cosine**2)[:, None] * side, side[:5]])
+    frame = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label string")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.93
+    np.fill_diagonal(linked, False)
+    _, values, scale, rest = embeddings.quantised(vectors)
+    sure, unsure = embeddings.decided_pairs(values, scale, rest, 0.93)
+    assert unsure[0].sum() > 50 and not (sure & ~linked & ~np.eye(len(vectors), dtype=bool)).any() and not (linked & ~sure & ~unsure).any()
+    got = {r.id: (r.n_links, r.component) for r in embeddings.near_duplicate_vectors(frame, 0.93).collect()}
+    component = np.arange(len(vectors))
+    for _ in vectors:
+        component = np.array([min(component[i], *component[linked[i]], len(vectors)) for i in range(len(vectors))])
+    assert got == {i: (int(linked[i].sum()), int(component[i])) for i in range(len(vectors))}
+
+
 def test_text_statistics_and_line_labels(spark):
     draw = random.Random(5)
     # Made-up boilerplate: lines of menu entries and marked words.
