@@ -115,9 +115,11 @@ class LineField:
         """Whether each line is content, by Viterbi decoding of the whole sequence."""
         scores = (unpacked(features) @ self.weights).tolist()
         (bb, bc), (cb, cc) = self.change.tolist()
-        boiler, content = 0.0, 0.0
-        came_from = []
-        for score in scores:
+        if not scores:
+            return np.zeros(0, dtype=bool)
+        boiler, content = 0.0, scores[0]
+        came_from = [(False, True)]  # no label comes before the first line
+        for score in scores[1:]:
             to_boiler = content + cb > boiler + bb
             to_content = content + cc >= boiler + bc
             came_from.append((to_boiler, to_content))

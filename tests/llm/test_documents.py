@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter, defaultdict
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -162,6 +164,57 @@ def test_word_probabilities_sum_to_one(spark):
         assert np.isclose(sum(p ** -(size + 1) for p in rest), first**-size if size else 1)
 
 
+def test_perplexity_matches_a_plain_model(spark):
+    """Interpolated modified Kneser-Ney over word trigrams, counted and evaluated word by word."""
+    draw = random.Random(9)
+    words = [f"w{i}" for i in range(1500)]
+    text = lambda: draw.choices(words, [(i + 1) ** -1.5 for i in range(1500)], k=draw.randint(1, 60))
+    trusted, others = [text() for _ in range(150)], [text() for _ in range(20)] + [["w0", "unseen", "w1", "w2"], ["unseen"]]
+    grams = lambda ws: list(zip(["", "", *ws], ["", *ws], ws))
+    three = Counter(g for t in trusted for g in grams(t))
+    two = Counter(g[1:] for g in three)
+    counts = [Counter(g[1:] for g in two), two, three]
+
+    of_count = [Counter(found.values()) for found in counts]
+
+    def discount(count, order):
+        n, k = of_count[order], min(count, 3)
+        return k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k]
+
+    after = [defaultdict(list) for _ in counts]
+    for order, found in enumerate(counts):
+        for gram, count in found.items():
+            after[order][gram[:-1]].append((count, discount(count, order)))
+
+    def probability(gram):
+        if not gram:
+            return 1 / (len(counts[0]) + 1)
+        lower, order = probability(gram[1:]), len(gram) - 1
+        following = after[order].get(gram[:-1])
+        if not following:
+            return lower
+        count = counts[order][gram]
+        own = count - discount(count, order) if count else 0
+        return (own + sum(d for _, d in following) * lower) / sum(c for c, _ in following)
+
+    model = language_model.fit_model(spark.createDataFrame([(bytearray(" ".join(t).encode()),) for t in trusted], "text binary"))
+    rows = spark.createDataFrame([(i, bytearray(" ".join(t).encode())) for i, t in enumerate(others)], "id long, text binary")
+    found = {r.id: r.perplexity for r in language_model.perplexities(rows, model).collect()}
+    for i, ws in enumerate(others):
+        assert np.isclose(found[i], np.exp(-np.mean([np.log(probability(g)) for g in grams(ws)])), rtol=1e-4)
+
+
+def test_line_labels_are_the_best_of_all_labelings():
+    draw = np.random.default_rng(2)
+    for lines in [0, *range(1, 9)] * 4:
+        field = quality_rules.LineField(draw.standard_normal(len(quality_rules.FEATURES)), 2 * draw.standard_normal((2, 2)))
+        features = draw.integers(0, 1 << len(quality_rules.FEATURES), lines)
+        scores = quality_rules.unpacked(features) @ field.weights
+        total = lambda labels: sum(s for s, l in zip(scores, labels) if l) + sum(field.change[a, b] for a, b in pairwise(labels))
+        best = max(product([0, 1], repeat=lines), key=total)
+        assert field.content(features).astype(int).tolist() == list(best)
+
+
 def test_licences_are_found_and_inherited(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.txt", "some words"), (3, "a/b/LICENSE", "Licensed under CC BY-NC 4.0"),
