@@ -4,7 +4,7 @@ The model is an interpolated modified Kneser-Ney model over word trigrams. It gr
 trusted text: all trigrams are kept, in shards by the hash of their words, and no task holds
 more than a shard.
 
-Documents are scored in slices. A slice asks every shard once for each of its distinct
+Documents are scored in slices, and slices in a few rounds, so that the disk never holds the questions of all. A slice asks every shard once for each of its distinct
 n-grams, so a common n-gram costs a slice no more than a rare one, and the answers meet the
 slice's texts again. A document is rejected when its perplexity lies above what nearly all
 trusted documents of its language reach that the model has not seen.
@@ -13,25 +13,30 @@ trusted documents of its language reach that the model has not seen.
 from __future__ import annotations
 
 import unicodedata
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from quarry.llm.staging import raw_text, staged
+from quarry.llm.staging import raw_text, shuffles_removed
+from quarry.workspace import fresh_folder
 
 # Trusted documents in ten that set the thresholds instead of training the model.
 HELD_OUT = 1
 LANGUAGE_SHARES = 256
 QUANTILE = 0.99
 SLICE_BYTES = 4_000_000
-LEAST_SHARDS, SHARD_GRAMS = 256, 2_000_000
+# Bytes of trusted text that a shard of the model stands for.
+LEAST_SHARDS, SHARD_BYTES = 64, 8_000_000
+# Parts in which the model is counted, rounds in which texts are scored, and the least text for another one.
+PARTS, ROUNDS, PART_BYTES = 4, 8, 8_000_000
 
 _SPACE, _SINGLE, _LETTER = 0, 1, 2
 # Scripts written without spaces: each character counts as a word.
@@ -107,75 +112,173 @@ def trigrams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return a, b, c, n_words
 
 
-def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows with a column ``text``, cut into tables of about ``SLICE_BYTES`` of text."""
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    """The texts of a column ``text``, in lists of about ``SLICE_BYTES``."""
     waiting, size = [], 0
     for batch in batches:
-        at = 0
-        for i, text in enumerate(batch["text"]):
-            size += len(text.as_buffer() or b"")
+        for text in batch["text"].to_pylist():
+            waiting.append(text)
+            size += len(text)
             if size >= SLICE_BYTES:
-                yield pa.Table.from_batches([*waiting, batch.slice(at, i + 1 - at)])
-                waiting, size, at = [], 0, i + 1
-        if at < batch.num_rows:
-            waiting.append(batch.slice(at))
+                yield waiting
+                waiting, size = [], 0
     if waiting:
-        yield pa.Table.from_batches(waiting)
+        yield waiting
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in _in_slices(batches):
-        a, b, c, _ = trigrams_of(part["text"].to_pylist())
-        _, at, n = np.unique(gram_keys(a, b, c), return_index=True, return_counts=True)
-        for i in range(0, len(at), 100_000):
-            some = at[i : i + 100_000]
-            yield pa.record_batch({"a": a[some], "b": b[some], "c": c[some], "n": n[i : i + 100_000]})
+def _count_trigrams(part: int, parts: int):
+    """Counts of the trigrams whose middle word belongs to one of several parts of all words."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _in_slices(batches):
+            a, b, c, _ = trigrams_of(texts)
+            own = b.view(np.uint64) % np.uint64(parts) == part
+            a, b, c = a[own], b[own], c[own]
+            _, at, n = np.unique(gram_keys(a, b, c), return_index=True, return_counts=True)
+            for i in range(0, len(at), 100_000):
+                some = at[i : i + 100_000]
+                yield pa.record_batch({"a": a[some], "b": b[some], "c": c[some], "n": n[i : i + 100_000]})
+
+    return run
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64- or 32-bit numbers, compressed with their first bytes together, then their second, and so on."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n: int, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    raw = np.frombuffer(pa.decompress(packed, n * size, "zstd"), np.uint8)
+    return np.ascontiguousarray(raw.reshape(size, n).T).view(kind).ravel()
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Ordered keys by their distances, which have fewer bytes."""
+    return _packed(np.diff(keys, prepend=np.int64(0)))
+
+
+def _unpacked_keys(packed: bytes, n: int) -> np.ndarray:
+    return np.cumsum(_unpacked(packed, n, np.int64))
+
+
+_SUMS = ("size", "grams", "sum", "n1", "n2", "n3", "n4")
+_GRAMS = pa.schema([("shard", pa.int32()), ("words", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), *((n, pa.int64()) for n in _SUMS)])
+
+
+def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sums of their counts."""
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[:, order]
+    first = np.diff(keys, prepend=keys[:1] - 1) != 0
+    if first.all():
+        return keys, counts
+    return keys[first], np.add.reduceat(counts, np.flatnonzero(first), axis=1)
+
+
+def _described(shard: int, words: int, keys: np.ndarray, counts: np.ndarray) -> dict:
+    own = counts[0]
+    return {
+        "shard": shard, "words": words, "size": len(keys), "keys": _packed_keys(keys), "counts": _packed(counts.ravel()),
+        "grams": int((own > 0).sum()), "sum": int(own.sum()), **{f"n{k}": int((own == k).sum()) for k in (1, 2, 3, 4)},
+    }
+
+
+def _pack(rows: pa.Table) -> pa.Table:
+    """The counts of a shard's n-grams, a row for each n.
+
+    Of each n-gram: its own count, and of the n-grams that continue it the sum of their counts
+    and how many have a count of one, of two, and of more.
+    """
+    key, kind, n, times = (rows[k].to_numpy() for k in ("key", "kind", "n", "times"))
+    made = []
+    for words in (1, 2, 3):
+        some = np.abs(kind) == words
+        if some.any():
+            k, m, t, after = key[some], n[some], times[some], kind[some] < 0
+            counts = np.stack([np.where(after, 0, m), *(np.where(after & on, x, 0) for on, x in ((True, m * t), (m == 1, t), (m == 2, t), (m > 2, t)))])
+            made.append(_described(rows["shard"][0].as_py(), words, *_merged(k, counts)))
+    return pa.Table.from_pylist(made, _GRAMS)
+
+
+def _grams_of(model: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of a shard's n-grams of so many words, from all parts."""
+    keys, counts = [np.zeros(0, np.int64)], [np.zeros((5, 0), np.int64)]
+    for row in model.filter(pc.equal(model["words"], words)).to_pylist():
+        keys.append(_unpacked_keys(row["keys"], row["size"]))
+        counts.append(_unpacked(row["counts"], 5 * row["size"], np.int64).reshape(5, -1))
+    return _merged(np.concatenate(keys), np.concatenate(counts, axis=1))
+
+
+def _join_words(model: pa.Table) -> pa.Table:
+    """What :func:`_pack` says of single words, whose counts come from several parts."""
+    return pa.Table.from_pylist([_described(model["shard"][0].as_py(), 1, *_grams_of(model, 1))], _GRAMS)
 
-def _discount(grams: DataFrame) -> Column:
+
+def _discounts(by_count: Row) -> tuple[float, float, float]:
     """Modified Kneser-Ney discounts for counts of one, two, and three or more."""
-    by_count = {r.n: r["count"] for r in grams.where("n <= 4").groupBy("n").count().collect()}
-    once, twice = by_count.get(1, 0), by_count.get(2, 0)
+    once, twice = by_count.n1 or 0, by_count.n2 or 0
     share = once / (once + 2 * twice) if once and twice else 0.5
     discounts = []
     for k in (1, 2, 3):
-        same, next_one = by_count.get(k, 0), by_count.get(k + 1, 0)
+        same, next_one = by_count[f"n{k}"] or 0, by_count[f"n{k + 1}"] or 0
         guess = k - (k + 1) * share * next_one / same if same and next_one else 0.5 * k
         discounts.append(min(max(guess, 0.05), k - 0.05))
-    return F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
+    return tuple(discounts)
 
 
 class Model(NamedTuple):
-    """An n-gram's discounted count, and the total and held-back counts of what follows it, by key."""
+    """Counts of all n-grams in a table bucketed by shard, and what turns them into probabilities."""
 
-    grams: DataFrame
-    size: int
+    table: str
+    shards: int
+    discounts: tuple[tuple[float, float, float], ...]  # for one, two and three words
     total: float
     unseen: float  # probability of a word that trusted text does not hold
 
 
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.length("text"))).first()[0] or 0
+
+
 def fit_model(trusted: DataFrame) -> Model | None:
-    """The model of all texts in column ``text`` (UTF-8 bytes); None if they hold no word."""
-    counted = trusted.select("text").mapInArrow(_count_trigrams, "a long, b long, c long, n long")
-    three = staged(counted.groupBy("a", "b", "c").agg(F.sum("n").alias("n")), "trigrams")
-    two = staged(three.groupBy("b", "c").agg(F.count(F.lit(1)).alias("n")), "bigrams")
-    one = staged(two.groupBy("c").agg(F.count(F.lit(1)).alias("n")), "words")
-    zero = F.lit(0.0)
-    parts = []
-    for grams, words in ((three, ["a", "b", "c"]), (two, ["b", "c"]), (one, ["c"])):
-        discount = _discount(grams)
-        parts.append(grams.select(F.xxhash64(*words).alias("key"), (F.col("n") - discount).alias("own"), zero.alias("total"), zero.alias("held_back")))
-        sums = [F.sum("n").cast("double").alias("total"), F.sum(discount).alias("held_back")]
-        if len(words) > 1:
-            parts.append(grams.groupBy(*words[:-1]).agg(*sums).select(F.xxhash64(*words[:-1]).alias("key"), zero.alias("own"), "total", "held_back"))
-        else:
-            whole = grams.agg(*sums, F.count(F.lit(1)).alias("words")).first()
-    if not whole.words:
+    """The model of all texts in column ``text`` (UTF-8 bytes); None if they hold no word.
+
+    Trigrams are counted in up to ``PARTS`` parts, one after the other, so that only a part of
+    them lies uncompressed on disk. The table stays until it is dropped.
+    """
+    spark, size = trusted.sparkSession, _text_bytes(trusted)
+    shards, parts = LEAST_SHARDS, min(PARTS, 1 + size // PART_BYTES)
+    while shards * SHARD_BYTES < size:
+        shards *= 2
+    # Shards are ranges of the keys, so that a slice's answers in shard order are in the order of its keys.
+    shard = (F.shiftright("key", (2**64 // shards).bit_length() - 1) + F.lit(shards // 2)).cast("int")
+    table, buckets = f"quarry_ngrams_{uuid.uuid4().hex[:12]}", shards // 4
+    for part in range(parts):
+        counted = trusted.select("text").mapInArrow(_count_trigrams(part, parts), "a long, b long, c long, n long")
+        three = counted.groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
+        # All trigrams around a middle word are in one part, and so are all that end in a pair of words.
+        two = three.groupBy("b", "c").agg(F.count("n").alias("n"))
+        one = two.groupBy("c").agg(F.count("n").alias("n"))
+        after = two.groupBy("b", "n").agg(F.count("n").alias("times"))
+        rows = None
+        for grams, words, kind in ((three, "abc", 3), (three, "ab", -2), (two, "bc", 2), (after, "b", -1), (one, "c", 1)):
+            times = F.col("times") if grams is after else F.lit(1).cast("long").alias("times")
+            some = grams.select(F.xxhash64(*words).alias("key"), F.lit(kind).alias("kind"), "n", times)
+            rows = rows.unionByName(some) if rows else some
+        packed = rows.withColumn("shard", shard).repartition(buckets, "shard").groupBy("shard").applyInArrow(_pack, from_arrow_schema(_GRAMS))
+        with shuffles_removed(spark):
+            packed.write.mode("append").bucketBy(buckets, "shard").format("parquet").saveAsTable(table)
+    grams = spark.table(table)
+    sums = [F.sum(c).alias(c) for c in _SUMS]
+    by_words = {r.words: r for r in grams.where("words > 1").groupBy("words").agg(*sums).collect()}
+    whole = grams.where("words = 1").groupBy("shard").applyInArrow(_join_words, from_arrow_schema(_GRAMS)).agg(*sums).first()
+    if not whole.grams:
+        spark.sql(f"DROP TABLE {table}")
         return None
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return Model(rows, 2 * three.count(), whole.total, whole.held_back / whole.total / (whole.words + 1))
+    discounts = _discounts(whole), _discounts(by_words[2]), _discounts(by_words[3])
+    held_back = np.dot(discounts[0], [whole.n1, whole.n2, whole.grams - whole.n1 - whole.n2])
+    return Model(table, shards, discounts, float(whole["sum"]), float(held_back) / whole["sum"] / (whole.grams + 1))
 
 
 def _keys_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -192,51 +295,54 @@ def _shard_bounds(keys: np.ndarray, shards: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, firsts), len(keys))
 
 
-def _ask(shards: int, columns: list[str], schema: pa.Schema):
-    """Each slice's texts, with ``shard`` null, and its n-gram keys for each shard."""
+def _ask(shards: int):
+    """The distinct n-gram keys of a slice's texts, a row for each shard."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for i, part in enumerate(_in_slices(batches)):
-            n = part.num_rows
-            head = {"slice": pa.array([first + i] * n, pa.int64()), "shard": pa.nulls(n, pa.int32()), "keys": pa.nulls(n, pa.binary())}
-            yield from pa.table(head | {k: part[k] for k in columns}).cast(schema).to_batches()
-            keys, _, _ = _keys_of(part["text"].to_pylist())
-            ends = _shard_bounds(keys, shards)
-            asked = np.flatnonzero(np.diff(ends))
-            n = len(asked)
-            head = {
-                "slice": pa.array([first + i] * n, pa.int64()), "shard": pa.array(asked, pa.int32()),
-                "keys": pa.array([keys[ends[s] : ends[s + 1]].tobytes() for s in asked], pa.binary()),
-            }
-            yield from pa.table(head | {k: pa.nulls(n, schema.field(k).type) for k in columns}).cast(schema).to_batches()
+    def run(texts: pa.Table) -> pa.Table:
+        keys, _, _ = _keys_of(texts["text"].to_pylist())
+        ends = _shard_bounds(keys, shards)
+        asked = np.flatnonzero(np.diff(ends))
+        return pa.table({
+            "slice": pa.array([texts["slice"][0].as_py()] * len(asked), pa.int64()), "shard": pa.array(asked, pa.int32()),
+            "size": pa.array(np.diff(ends)[asked], pa.int64()),
+            "keys": pa.array([_packed_keys(keys[ends[s] : ends[s + 1]]) for s in asked], pa.binary()),
+        })
 
     return run
 
 
-def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
-    """For each row of keys their three values, as a table of 32-bit numbers."""
-    order = np.argsort(model["key"].to_numpy())
-    keys, starts = np.unique(model["key"].to_numpy()[order], return_index=True)
-    values = np.zeros((len(keys) + 1, 3), dtype=np.float32)
-    if len(keys):
-        for i, name in enumerate(("own", "total", "held_back")):
-            values[:-1, i] = np.add.reduceat(model[name].to_numpy()[order], starts)
-    found = []
-    for wanted in asked["keys"]:
-        wanted = np.frombuffer(wanted.as_buffer(), np.int64)
-        at = np.searchsorted(keys, wanted)
-        known = at < len(keys)
-        known[known] = keys[at[known]] == wanted[known]
-        found.append(values[np.where(known, at, len(keys))].tobytes())
-    return pa.table({"slice": asked["slice"], "shard": asked["shard"], "found": pa.array(found, pa.binary())})
+def _answer(discounts: tuple[tuple[float, float, float], ...]):
+    """For each row of keys their discounted counts, and the total and held-back counts of what follows them."""
+
+    def values_of(model: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
+        keys, (own, total, *by_count) = _grams_of(model, words)
+        discount = np.array([0.0, *discounts[words - 1]])[np.minimum(own, 3)]
+        held_back = np.dot(discounts[min(words, 2)], by_count)
+        return keys, np.stack([own - discount, total, held_back], axis=1).astype(np.float32)
+
+    def run(asked: pa.Table, model: pa.Table) -> pa.Table:
+        found = []
+        if asked.num_rows:
+            keys, values = (np.concatenate(x) for x in zip(*(values_of(model, words) for words in (1, 2, 3))))
+            order = np.argsort(keys, kind="stable")
+            keys, values = keys[order], np.append(values[order], np.zeros((1, 3), np.float32), axis=0)
+            for packed, n in zip(asked["keys"].to_pylist(), asked["size"].to_pylist()):
+                wanted = _unpacked_keys(packed, n)
+                at = np.searchsorted(keys, wanted)
+                known = at < len(keys)
+                known[known] = keys[at[known]] == wanted[known]
+                found.append(_packed(values[np.where(known, at, len(keys))].T.ravel()))
+        return pa.table({"slice": asked["slice"], "shard": asked["shard"], "size": asked["size"], "found": pa.array(found, pa.binary())})
+
+    return run
 
 
 def _score(total: float, unseen: float, keep: tuple[str, ...]):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         _, places, n_words = _keys_of(texts["text"].to_pylist())
         answers = answers.sort_by("shard")
-        values = np.frombuffer(b"".join(answers["found"].to_pylist()), np.float32).reshape(-1, 3)
+        parts = [_unpacked(f, 3 * n, np.float32).reshape(3, n) for f, n in zip(answers["found"].to_pylist(), answers["size"].to_pylist())]
+        values = np.concatenate([np.zeros((3, 0), np.float32), *parts], axis=1).T
         p = values[places[4], 0] / total + unseen
         for gram, context in ((2, 3), (0, 1)):
             own, (_, after, held_back) = values[places[gram], 0], values[places[context]].T
@@ -253,29 +359,27 @@ def _score(total: float, unseen: float, keep: tuple[str, ...]):
 def perplexities(docs: DataFrame, model: Model, *keep: str) -> DataFrame:
     """(id, perplexity per word, kept columns) of every row with columns ``id`` and ``text`` (bytes).
 
-    A text without words has no perplexity (null).
+    A text without words has no perplexity (null). Texts are scored in up to ``ROUNDS`` rounds, each
+    of which reads ``docs`` again, so that only one round's questions and answers lie on disk.
     """
-    shards = LEAST_SHARDS
-    while shards * SHARD_GRAMS < model.size:
-        shards *= 2
-    docs = docs.select("id", "text", *keep)
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    own = [(f.name, f.type) for f in to_arrow_schema(docs.schema)]
-    schema = pa.schema([("slice", pa.int64()), ("shard", pa.int32()), ("keys", pa.binary()), *own])
-    asked = staged(docs.mapInArrow(_ask(shards, docs.columns, schema), f"slice long, shard int, keys binary, {kinds}"), "slices")
-    # Shards are ranges of the keys, so that a slice's answers in shard order are in the order of its keys.
-    width = 2**64 // shards
-    shard = (F.shiftright("key", width.bit_length() - 1) + F.lit(shards // 2)).cast("int")
-    requests = asked.where("shard IS NOT NULL").select("slice", "shard", "keys")
-    answers = (
-        requests.groupBy("shard").cogroup(model.grams.withColumn("shard", shard).groupBy("shard"))
-        .applyInArrow(_answer, "slice long, shard int, found binary")
-    )
-    texts = asked.where("shard IS NULL").select("slice", *docs.columns)
+    spark, size = docs.sparkSession, _text_bytes(docs)
+    rounds = min(ROUNDS, 1 + size // PART_BYTES)
+    slices = rounds * (1 + size // rounds // min(SLICE_BYTES, max(SLICE_BYTES // 4, size // rounds // 16)))
+    number = F.pmod(F.xxhash64("id", "text"), F.lit(slices)).alias("slice")
+    texts = docs.select(number, "id", "text", *keep)
     kept = "".join(f", `{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema.fields) if keep else ""
-    return texts.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
-        _score(model.total, model.unseen, keep), f"id long, perplexity double{kept}"
-    )
+    schema, folder = f"id long, perplexity double{kept}", fresh_folder(spark, "perplexities")
+    for i in range(rounds):
+        some = texts.where(F.col("slice") % rounds == i)
+        asked = some.groupBy("slice").applyInArrow(_ask(model.shards), "slice long, shard int, size long, keys binary")
+        answers = (
+            asked.groupBy("shard").cogroup(spark.table(model.table).groupBy("shard"))
+            .applyInArrow(_answer(model.discounts), "slice long, shard int, size long, found binary")
+        )
+        scored = some.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(_score(model.total, model.unseen, keep), schema)
+        with shuffles_removed(spark):
+            scored.write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
 
 
 def classify(
@@ -308,7 +412,8 @@ def classify(
             "id", "lang", F.lit(None).cast("double").alias("perplexity"), F.lit(None).cast("double").alias("threshold"),
             (F.length("text") > 0).alias("kept"),
         )
-    scored = staged(perplexities(texts, model, "lang"), "perplexities")
+    scored = perplexities(texts, model, "lang")
+    docs.sparkSession.sql(f"DROP TABLE {model.table}")
     limits = (
         scored.join(trusted.where(held_out), "id")
         .groupBy("lang")
