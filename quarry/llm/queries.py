@@ -85,10 +85,10 @@ def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = No
 
 
 def piece_encodings(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
-    """Per document the pieces of its best cut, their checksum, and whether decoding restores the text."""
+    """Per document the ids of the pieces of its best cut, their number and checksum, and whether decoding restores the text."""
     docs = read_table(spark, data_dir, "documents")
-    found = piece_encoding.encode_pieces(docs, model or vocabulary_file("piece_bpe_32k.model"), ranked=True, with_ids=False)
-    return found.drop("ids").withColumnRenamed("id", "doc_id")
+    found = piece_encoding.encode_pieces(docs, model or vocabulary_file("piece_bpe_32k.model"), ranked=True)
+    return found.withColumnRenamed("id", "doc_id")
 
 
 def middle_filling(spark: SparkSession, data_dir: str) -> DataFrame:

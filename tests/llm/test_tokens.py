@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from quarry.llm import packing, piece_encoding, token_blocks, token_counts, tokens
+from quarry.llm import packing, piece_encoding, queries, token_blocks, token_counts, tokens
 
 # Made-up texts of odd characters: contractions, rare white space, marks, scripts and special strings.
 PARTS = ["a", "É", "'s", "'ll", "'", " ", "  ", "\n", "\t", "\x1c", "\x85", "　", "Σ", "²", "9", "한", "👍🏽", "_", "...", "<|endoftext|>", "\x00", "the", "ing"]
@@ -135,3 +135,8 @@ def test_pieces_are_those_of_the_library():
         assert encoder.decode(ids) == text
 
     same()
+
+
+def test_piece_encodings_hold_their_ids(spark, sf001):
+    for row in queries.piece_encodings(spark, sf001).limit(50).collect():
+        assert len(row.ids) == 4 * row.n_pieces and zlib.crc32(row.ids) == row.ids_crc32
