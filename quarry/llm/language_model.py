@@ -16,6 +16,7 @@ import unicodedata
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -81,9 +82,9 @@ def gram_keys(*words: np.ndarray) -> np.ndarray:
 
 def trigrams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of each word of all texts in turn and of the two before it, and each text's number of words."""
-    codes = [np.frombuffer(t.decode("utf-8", "replace").encode("utf-32-le", "replace"), "<u4") for t in texts]
-    sizes = np.array([len(c) for c in codes], dtype=np.int64)
-    joined = np.concatenate(codes) if codes else np.zeros(0, "<u4")
+    decoded = [t.decode("utf-8", "replace") for t in texts]
+    sizes = np.array([len(t) for t in decoded], dtype=np.int64)
+    joined = np.frombuffer("".join(decoded).encode("utf-32-le"), "<u4")
     kinds = _kinds()[np.minimum(joined, 0x20000)]
     first = kinds == _SINGLE
     follows = np.zeros(len(joined), dtype=bool)
@@ -99,10 +100,9 @@ def trigrams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
         none = np.zeros(0, dtype=np.int64)
         return none, none, none, n_words
     letters = joined[solid].astype(np.uint64)
-    lengths = np.diff(np.append(starts, len(letters)))
-    powers = np.multiply.accumulate(np.full(int(lengths.max()), _P3))
-    place = np.arange(len(letters)) - np.repeat(starts, lengths)
-    c = gram_keys(np.add.reduceat((letters + _P5) * _P2 * powers[place], starts).view(np.int64))
+    # Each letter times a power of its place in all texts; its word's first place is divided out of the sum.
+    powers, inverse = (np.multiply.accumulate(np.full(len(letters), p)) for p in (_P3, np.uint64(pow(int(_P3), -1, 2**64))))
+    c = gram_keys((np.add.reduceat((letters + _P5) * _P2 * powers, starts) * inverse[starts] * _P3).view(np.int64))
     b, a = np.empty_like(c), np.empty_like(c)
     b[1:], a[2:] = c[:-1], c[:-2]
     opening = (np.cumsum(n_words) - n_words)[n_words > 0]
@@ -126,18 +126,47 @@ def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
         yield waiting
 
 
-def _count_trigrams(part: int, parts: int):
-    """Counts of the trigrams whose middle word belongs to one of several parts of all words."""
+def _in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the keys, and whether each key in that order differs from the one before.
+
+    Places take the keys' lowest bits while sorting, which is several times faster than ``argsort``. Keys
+    that differ in those bits alone may stand in any order, so that one of them may count as new twice.
+    """
+    low = np.int64((1 << len(keys).bit_length()) - 1)
+    order = np.sort(keys & ~low | np.arange(len(keys))) & low
+    ordered = keys[order]
+    first = np.ones(len(keys), dtype=bool)
+    first[1:] = ordered[1:] != ordered[:-1]
+    return order, first
+
+
+_TRIGRAMS = pa.schema([("shard", pa.int32()), ("size", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())])
+
+
+def _count_trigrams(part: int, parts: int, shards: int):
+    """Counts of the trigrams whose middle word belongs to one of several parts of all words.
+
+    A middle word's trigrams go to several shards by the word before it, as one word may be in very many.
+    """
+    bits = shards.bit_length() - 1
+    low = (1 << bits // 2) - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in _in_slices(batches):
             a, b, c, _ = trigrams_of(texts)
             own = b.view(np.uint64) % np.uint64(parts) == part
             a, b, c = a[own], b[own], c[own]
-            _, at, n = np.unique(gram_keys(a, b, c), return_index=True, return_counts=True)
-            for i in range(0, len(at), 100_000):
-                some = at[i : i + 100_000]
-                yield pa.record_batch({"a": a[some], "b": b[some], "c": c[some], "n": n[i : i + 100_000]})
+            order, first = _in_order(gram_keys(a, b, c))
+            at = order[first]
+            a, b, c, n = a[at], b[at], c[at], np.diff(np.append(np.flatnonzero(first), len(order)))
+            shard = _shard_of(b, shards) & ~low | _shard_of(a, shards) & low
+            order = np.lexsort((b, shard))
+            words, n, ends = np.stack([b, a, c])[:, order], n[order], np.searchsorted(shard[order], np.arange(shards + 1))
+            rows = [
+                {"shard": s, "size": j - i, "words": pa.compress(words[:, i:j].tobytes(), "zstd", asbytes=True), "counts": _packed(n[i:j])}
+                for s, (i, j) in enumerate(pairwise(ends.tolist())) if i < j
+            ]
+            yield from pa.Table.from_pylist(rows, _TRIGRAMS).to_batches()
 
     return run
 
@@ -184,35 +213,106 @@ def _described(shard: int, words: int, keys: np.ndarray, counts: np.ndarray) ->
     }
 
 
-def _pack(rows: pa.Table) -> pa.Table:
-    """The counts of a shard's n-grams, a row for each n.
+_PAIRS = -2
+
+
+def _runs(shards: int, words: int, keys: np.ndarray, counts: np.ndarray, content: np.ndarray | None = None) -> list[dict]:
+    """Ordered keys (or ``content``, what they are made of) and their counts, a row for each shard."""
+    ends = _shard_bounds(keys, shards).tolist()
+    return [
+        {
+            "shard": s, "words": words, "size": j - i, "counts": _packed(counts[:, i:j].ravel()),
+            "keys": _packed_keys(keys[i:j]) if content is None else pa.compress(content[:, i:j].tobytes(), "zstd", asbytes=True),
+        }
+        for s, (i, j) in enumerate(pairwise(ends)) if i < j
+    ]
+
+
+def _continued(n: np.ndarray) -> np.ndarray:
+    """What an n-gram's continuation with count ``n`` adds to the five counts of the n-gram."""
+    return np.stack([np.zeros_like(n), n, n == 1, n == 2, n > 2]).astype(np.int64)
+
+
+def _own(n: np.ndarray) -> np.ndarray:
+    return np.stack([n, *[np.zeros_like(n)] * 4])
+
+
+def _join_trigrams(shards: int):
+    """From the trigrams of many slices: their counts, those of the pairs they continue, and the pairs that end them."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.to_pylist()
+        b, a, c = np.concatenate(
+            [np.frombuffer(pa.decompress(r["words"], 24 * r["size"], "zstd"), np.int64).reshape(3, -1) for r in rows], axis=1
+        )
+        n = np.concatenate([_unpacked(r["counts"], r["size"], np.int64) for r in rows])
+        keys = gram_keys(a, b, c)
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        n, at = np.add.reduceat(n[order], first), order[first]
+        a, b, c = a[at], b[at], c[at]
+        made = _runs(shards, 3, keys[first], n[None])
+        made += _runs(shards, 2, *_merged(gram_keys(a, b), _continued(n)))
+        pairs = gram_keys(b, c)
+        order = np.argsort(pairs, kind="stable")
+        pairs = pairs[order]
+        first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+        times = np.diff(np.append(first, len(pairs)))
+        made += _runs(shards, _PAIRS, pairs[first], times[None], np.stack([b, c])[:, order[first]])
+        return pa.Table.from_pylist(made, _GRAMS)
+
+    return run
+
+
+def _pack(shards: int):
+    """The counts of a shard's n-grams.
 
     Of each n-gram: its own count, and of the n-grams that continue it the sum of their counts
-    and how many have a count of one, of two, and of more.
+    and how many have a count of one, of two, and of more. The own count of fewer than three words is
+    the number of different words before them. Single words are counted for their own shards.
     """
-    key, kind, n, times = (rows[k].to_numpy() for k in ("key", "kind", "n", "times"))
-    made = []
-    for words in (1, 2, 3):
-        some = np.abs(kind) == words
-        if some.any():
-            k, m, t, after = key[some], n[some], times[some], kind[some] < 0
-            counts = np.stack([np.where(after, 0, m), *(np.where(after & on, x, 0) for on, x in ((True, m * t), (m == 1, t), (m == 2, t), (m > 2, t)))])
-            made.append(_described(rows["shard"][0].as_py(), words, *_merged(k, counts)))
-    return pa.Table.from_pylist(made, _GRAMS)
+
+    def run(rows: pa.Table) -> pa.Table:
+        shard, made = rows["shard"][0].as_py(), []
+        three = _grams_of(rows, 3)
+        if len(three[0]):
+            made.append(_described(shard, 3, *three))
+        pairs = rows.filter(pc.equal(rows["words"], _PAIRS)).to_pylist()
+        keys, counts = _grams_of(rows, 2)
+        if pairs:
+            b, c = np.concatenate(
+                [np.frombuffer(pa.decompress(r["keys"], 16 * r["size"], "zstd"), np.int64).reshape(2, -1) for r in pairs], axis=1
+            )
+            ends = gram_keys(b, c)
+            order = np.argsort(ends, kind="stable")
+            ends = ends[order]
+            first = np.flatnonzero(np.append(True, ends[1:] != ends[:-1]))
+            n = np.add.reduceat(np.concatenate([_unpacked(r["counts"], r["size"], np.int64) for r in pairs])[order], first)
+            b, c = b[order[first]], c[order[first]]
+            keys, counts = _merged(np.append(keys, ends[first]), np.append(counts, _own(n), axis=1))
+            made += _runs(shards, 1, *_merged(np.append(b, c), np.append(_continued(n), _own(np.ones_like(n)), axis=1)))
+        if len(keys):
+            made.append(_described(shard, 2, keys, counts))
+        return pa.Table.from_pylist(made, _GRAMS)
+
+    return run
 
 
 def _grams_of(model: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys and counts of a shard's n-grams of so many words, from all parts."""
-    keys, counts = [np.zeros(0, np.int64)], [np.zeros((5, 0), np.int64)]
+    kinds = 1 if words == 3 else 5  # nothing continues a trigram
+    keys, counts = [np.zeros(0, np.int64)], [np.zeros((kinds, 0), np.int64)]
     for row in model.filter(pc.equal(model["words"], words)).to_pylist():
         keys.append(_unpacked_keys(row["keys"], row["size"]))
-        counts.append(_unpacked(row["counts"], 5 * row["size"], np.int64).reshape(5, -1))
+        counts.append(_unpacked(row["counts"], kinds * row["size"], np.int64).reshape(kinds, -1))
     return _merged(np.concatenate(keys), np.concatenate(counts, axis=1))
 
 
 def _join_words(model: pa.Table) -> pa.Table:
-    """What :func:`_pack` says of single words, whose counts come from several parts."""
-    return pa.Table.from_pylist([_described(model["shard"][0].as_py(), 1, *_grams_of(model, 1))], _GRAMS)
+    """A shard's rows with those of single words, which come from all shards and parts, made one."""
+    words = pa.Table.from_pylist([_described(model["shard"][0].as_py(), 1, *_grams_of(model, 1))], _GRAMS)
+    return pa.concat_tables([model.filter(pc.greater(model["words"], 1)).cast(_GRAMS), words])
 
 
 def _discounts(by_count: Row) -> tuple[float, float, float]:
@@ -251,22 +351,13 @@ def fit_model(trusted: DataFrame) -> Model | None:
     shards, parts = LEAST_SHARDS, min(PARTS, 1 + size // PART_BYTES)
     while shards * SHARD_BYTES < size:
         shards *= 2
-    # Shards are ranges of the keys, so that a slice's answers in shard order are in the order of its keys.
-    shard = (F.shiftright("key", (2**64 // shards).bit_length() - 1) + F.lit(shards // 2)).cast("int")
     table, buckets = f"quarry_ngrams_{uuid.uuid4().hex[:12]}", shards // 4
     for part in range(parts):
-        counted = trusted.select("text").mapInArrow(_count_trigrams(part, parts), "a long, b long, c long, n long")
-        three = counted.groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
         # All trigrams around a middle word are in one part, and so are all that end in a pair of words.
-        two = three.groupBy("b", "c").agg(F.count("n").alias("n"))
-        one = two.groupBy("c").agg(F.count("n").alias("n"))
-        after = two.groupBy("b", "n").agg(F.count("n").alias("times"))
-        rows = None
-        for grams, words, kind in ((three, "abc", 3), (three, "ab", -2), (two, "bc", 2), (after, "b", -1), (one, "c", 1)):
-            times = F.col("times") if grams is after else F.lit(1).cast("long").alias("times")
-            some = grams.select(F.xxhash64(*words).alias("key"), F.lit(kind).alias("kind"), "n", times)
-            rows = rows.unionByName(some) if rows else some
-        packed = rows.withColumn("shard", shard).repartition(buckets, "shard").groupBy("shard").applyInArrow(_pack, from_arrow_schema(_GRAMS))
+        counted = trusted.select("text").mapInArrow(_count_trigrams(part, parts, shards), from_arrow_schema(_TRIGRAMS))
+        joined = counted.groupBy("shard").applyInArrow(_join_trigrams(shards), from_arrow_schema(_GRAMS))
+        packed = joined.groupBy("shard").applyInArrow(_pack(shards), from_arrow_schema(_GRAMS))
+        packed = packed.repartition(buckets, "shard").groupBy("shard").applyInArrow(_join_words, from_arrow_schema(_GRAMS))
         with shuffles_removed(spark):
             packed.write.mode("append").bucketBy(buckets, "shard").format("parquet").saveAsTable(table)
     grams = spark.table(table)
@@ -284,9 +375,21 @@ def fit_model(trusted: DataFrame) -> Model | None:
 def _keys_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(distinct keys in order, the places in them of each word's five n-grams, words of each text)."""
     a, b, c, n_words = trigrams_of(texts)
-    keys = np.concatenate([gram_keys(a, b, c), gram_keys(a, b), gram_keys(b, c), gram_keys(b), gram_keys(c)])
-    distinct, places = np.unique(keys, return_inverse=True)
-    return distinct, places.reshape(5, -1), n_words
+    start = np.array([_BEFORE_TEXT])
+    keys = np.concatenate([gram_keys(a, b, c), gram_keys(b, c), c, gram_keys(start, start), start])
+    order, first = _in_order(keys)
+    places = np.empty(len(keys), dtype=np.int64)
+    places[order] = np.cumsum(first) - 1
+    three, two, one = places[:-2].reshape(3, -1)
+    # The words before a word are the last ones of the trigram before it, unless a text begins.
+    opening = b == _BEFORE_TEXT
+    before_two, before_one = (np.where(opening, at, np.roll(p, 1)) for at, p in ((places[-2], two), (places[-1], one)))
+    return keys[order[first]], np.stack([three, before_two, two, before_one, one]), n_words
+
+
+def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Shards are ranges of the keys, so that a slice's answers in shard order are in the order of its keys."""
+    return (keys >> np.int64(65 - shards.bit_length())) + shards // 2
 
 
 def _shard_bounds(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -315,10 +418,12 @@ def _answer(discounts: tuple[tuple[float, float, float], ...]):
     """For each row of keys their discounted counts, and the total and held-back counts of what follows them."""
 
     def values_of(model: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
-        keys, (own, total, *by_count) = _grams_of(model, words)
-        discount = np.array([0.0, *discounts[words - 1]])[np.minimum(own, 3)]
-        held_back = np.dot(discounts[min(words, 2)], by_count)
-        return keys, np.stack([own - discount, total, held_back], axis=1).astype(np.float32)
+        keys, (own, *after) = _grams_of(model, words)
+        values = np.zeros((len(keys), 3), np.float32)
+        values[:, 0] = own - np.array([0.0, *discounts[words - 1]])[np.minimum(own, 3)]
+        if after:
+            values[:, 1], values[:, 2] = after[0], np.dot(discounts[words], after[1:])
+        return keys, values
 
     def run(asked: pa.Table, model: pa.Table) -> pa.Table:
         found = []
@@ -382,6 +487,17 @@ def perplexities(docs: DataFrame, model: Model, *keep: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder)
 
 
+def _save_trusted(texts: DataFrame, ids: DataFrame) -> str:
+    """A table of the texts with one of ``ids``, made in parts so that only a part of all texts is shuffled at a time."""
+    table, parts = f"quarry_trusted_{uuid.uuid4().hex[:12]}", min(ROUNDS, 1 + _text_bytes(texts) // PART_BYTES)
+    for part in range(parts):
+        # A merge join at every size: disk use then follows the input instead of jumping when the labels outgrow a broadcast.
+        some = texts.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).join(ids.hint("merge"), "id").select("text")
+        with shuffles_removed(texts.sparkSession):
+            some.write.mode("append").format("parquet").option("compression", "zstd").saveAsTable(table)
+    return table
+
+
 def classify(
     docs: DataFrame,
     labels: DataFrame,
@@ -405,15 +521,17 @@ def classify(
     held_out = F.pmod(F.xxhash64("id"), F.lit(10)) < HELD_OUT
     language = F.col(language_column).cast("string").alias("lang")
     texts = raw_text(docs, id_column, text_column, language)
-    # A merge join at every size: disk use then follows the input instead of jumping when the labels outgrow a broadcast.
-    model = fit_model(texts.join(trusted.where(~held_out).hint("merge"), "id").select("text"))
+    spark = docs.sparkSession
+    table = _save_trusted(texts, trusted.where(~held_out))
+    model = fit_model(spark.table(table))
+    spark.sql(f"DROP TABLE {table}")
     if model is None:
         return texts.select(
             "id", "lang", F.lit(None).cast("double").alias("perplexity"), F.lit(None).cast("double").alias("threshold"),
             (F.length("text") > 0).alias("kept"),
         )
     scored = perplexities(texts, model, "lang")
-    docs.sparkSession.sql(f"DROP TABLE {model.table}")
+    spark.sql(f"DROP TABLE {model.table}")
     limits = (
         scored.join(trusted.where(held_out), "id")
         .groupBy("lang")

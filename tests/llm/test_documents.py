@@ -3,8 +3,11 @@
 import os
 import random
 import re
+import threading
 from collections import Counter, defaultdict
+from contextlib import contextmanager, suppress
 from itertools import pairwise, product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -153,6 +156,41 @@ def test_perplexity_tells_word_order(spark):
     assert sum(got[i] for i in range(200)) >= 196 and not any(got[500 + i] for i in range(20))
 
 
+def test_model_takes_little_disk_while_it_is_made(spark, monkeypatch):
+    draw = random.Random(10)
+    # Made-up words, so that nearly every trigram is new.
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(20_000)]
+    rows = [(i, " ".join(draw.choices(words, k=1000)), "en", int(i % 3 == 0)) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int").repartition(4).localCheckpoint()
+    monkeypatch.setattr(language_model, "PART_BYTES", 2_000_000)
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+    used = lambda: sum(f.stat().st_size for folder in folders for f in Path(folder).rglob("shuffle_*.data") if f.exists())
+    before, most = used(), [0]
+    write = language_model.shuffles_removed
+
+    @contextmanager
+    def measured(session):
+        with write(session):
+            done = threading.Event()
+
+            def watch():
+                while not done.wait(0.02):
+                    with suppress(OSError):
+                        most[0] = max(most[0], used() - before)
+
+            watcher = threading.Thread(target=watch)
+            watcher.start()
+            try:
+                yield
+            finally:
+                done.set()
+                watcher.join()
+
+    monkeypatch.setattr(language_model, "shuffles_removed", measured)
+    assert language_model.classify(docs.drop("quality"), docs.select("doc_id", "quality")).count() == 900
+    assert most[0] < sum(len(r[1]) for r in rows)
+
+
 def test_perplexities_in_rounds_leave_only_results_on_disk(spark, monkeypatch):
     draw = random.Random(9)
     docs = spark.createDataFrame([(i, prose(draw, 400), "en", 1) for i in range(200)], "doc_id long, text string, lang string, quality int")
