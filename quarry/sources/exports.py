@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.codepage import decode_bytes
-from quarry.functions.keys import canonical_whole_number, is_whole_number
+from quarry.functions.keys import is_whole_number
 from quarry.operators.cleaning import LISTING_COLUMNS
 from quarry.sources.delimited import csv_scan_inferred
 
@@ -30,8 +30,8 @@ DATE_FIELDS = tuple(n for n, t in LISTING_COLUMNS if t == "date")
 SEPARATOR = ";"
 CSV_OPTIONS = {"sep": SEPARATOR, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-# A decimal number with '.' as point and optional surrounding blanks; group 1 is the number.
-DECIMAL_NUMBER = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+# A decimal number with '.' as point and optional surrounding blanks.
+DECIMAL_NUMBER = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Snapshot date in a file name such as 'exports/2026-01-13/batch-000009.csv'.
 SNAPSHOT_IN_NAME = r"exports/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
@@ -58,11 +58,12 @@ def text_fields(line: Column) -> Column:
 
 
 def whole_number(text: Column, dtype: str) -> Column:
-    return canonical_whole_number(text).try_cast(dtype)
+    # The cast itself reads signs, leading zeros and blanks, so each text is matched only once.
+    return F.when(is_whole_number(text), text.try_cast(dtype))
 
 
 def decimal_number(text: Column) -> Column:
-    return F.when(text.rlike(DECIMAL_NUMBER), F.regexp_extract(text, DECIMAL_NUMBER, 1).try_cast("double"))
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def iso_date(text: Column) -> Column:

@@ -2,10 +2,11 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.jobs.common import Outputs
 from quarry.plans import exports as q
-from quarry.sources.exports import FIELD_NAMES
+from quarry.sources.exports import FIELD_NAMES, decimal_number, whole_number
 from tests import export_python_reading as ref
 
 
@@ -230,3 +231,12 @@ def test_very_long_quoted_name(spark, tmp_path):
     frame.write.parquet(str(tmp_path / "listing_export.parquet"))
     assert q.listing_file_load(spark, str(tmp_path)).first()["name"] == name.replace('""', '"')
     assert q.export_quarantine(spark, str(tmp_path)).count() == 0
+
+
+def test_numbers_are_read_by_one_match_and_a_cast(spark):
+    texts = ["+007", "-0", " 12\x0b", "\t5\n", "99999999999", "1.5", "-.5e-3 ", "5.", "", "1 2", "1d", "NaN", None]
+    read = [whole_number(F.col("t"), "int").alias("i"), decimal_number(F.col("t")).alias("d")]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, t string").select("n", *read)
+    assert [r.i for r in found.sort("n").collect()] == [7, 0, 12, 5] + [None] * 9
+    assert [r.d for r in found.sort("n").collect()] == [7.0, 0.0, 12.0, 5.0, 99999999999.0, 1.5, -0.0005, 5.0] + [None] * 5
+    assert "regexp_extract" not in str(read)
