@@ -15,7 +15,7 @@ from __future__ import annotations
 import unicodedata
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -34,10 +34,11 @@ HELD_OUT = 1
 LANGUAGE_SHARES = 256
 QUANTILE = 0.99
 SLICE_BYTES = 4_000_000
+CACHED_BYTES = 50_000
 # Bytes of trusted text that a shard of the model stands for.
 LEAST_SHARDS, SHARD_BYTES = 64, 8_000_000
 # Parts in which the model is counted, rounds in which texts are scored, and the least text for another one.
-PARTS, ROUNDS, PART_BYTES = 4, 8, 8_000_000
+PARTS, ROUNDS, PART_BYTES = 10, 12, 8_000_000
 
 _SPACE, _SINGLE, _LETTER = 0, 1, 2
 # Scripts written without spaces: each character counts as a word.
@@ -64,45 +65,63 @@ def _kinds() -> np.ndarray:
     return table
 
 
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of an odd number, and those of its inverse."""
+    return tuple(np.multiply.accumulate(np.full(size, p)) for p in (_P3, np.uint64(pow(int(_P3), -1, 2**64))))
+
+
 def _rotated(x: np.ndarray, bits: int) -> np.ndarray:
     return x << np.uint64(bits) | x >> np.uint64(64 - bits)
 
 
+def _extended(key: np.ndarray | np.uint64, word: np.ndarray) -> np.ndarray:
+    """The key of an n-gram with one more word behind it."""
+    key = key + _P5 + np.uint64(8) ^ _rotated(word.view(np.uint64) * _P2, 31) * _P1
+    key = _rotated(key, 27) * _P1 + _P4
+    key = (key ^ key >> np.uint64(33)) * _P2
+    key = (key ^ key >> np.uint64(29)) * _P3
+    return key ^ key >> np.uint64(32)
+
+
 def gram_keys(*words: np.ndarray) -> np.ndarray:
     """The value of Spark's ``xxhash64`` of columns of longs."""
-    key = np.uint64(42)
-    for word in words:
-        key = key + _P5 + np.uint64(8) ^ _rotated(word.view(np.uint64) * _P2, 31) * _P1
-        key = _rotated(key, 27) * _P1 + _P4
-        key = (key ^ key >> np.uint64(33)) * _P2
-        key = (key ^ key >> np.uint64(29)) * _P3
-        key = key ^ key >> np.uint64(32)
-    return key.view(np.int64)
+    return reduce(_extended, words, np.uint64(42)).view(np.int64)
+
+
+def _few_at_once(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The texts in short lists, whose arrays fit the processor's cache."""
+    start, size = 0, 0
+    for end, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= CACHED_BYTES or end == len(texts):
+            yield texts[start:end]
+            start, size = end, 0
 
 
 def trigrams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of each word of all texts in turn and of the two before it, and each text's number of words."""
     decoded = [t.decode("utf-8", "replace") for t in texts]
-    sizes = np.array([len(t) for t in decoded], dtype=np.int64)
+    ends = np.cumsum([0, *map(len, decoded)])
     joined = np.frombuffer("".join(decoded).encode("utf-32-le"), "<u4")
-    kinds = _kinds()[np.minimum(joined, 0x20000)]
-    first = kinds == _SINGLE
-    follows = np.zeros(len(joined), dtype=bool)
-    follows[1:] = kinds[:-1] == _LETTER
-    text_starts = np.cumsum(sizes) - sizes
-    follows[text_starts[sizes > 0]] = False
-    first |= (kinds == _LETTER) & ~follows
-    before = np.concatenate([[0], np.cumsum(first)])
-    n_words = before[text_starts + sizes] - before[text_starts]
-    solid = kinds != _SPACE
-    starts = np.flatnonzero(first[solid])
+    kinds = _kinds()[np.minimum(joined, 0x20000).astype(np.intp)]
+    letter = kinds == _LETTER
+    first = letter.copy()
+    first[1:] &= ~letter[:-1]
+    text_starts = ends[:-1][np.diff(ends) > 0]
+    first[text_starts] = letter[text_starts]
+    starts = np.flatnonzero(first | (kinds == _SINGLE))
+    n_words = np.diff(np.searchsorted(starts, ends))
     if not len(starts):
         none = np.zeros(0, dtype=np.int64)
         return none, none, none, n_words
-    letters = joined[solid].astype(np.uint64)
     # Each letter times a power of its place in all texts; its word's first place is divided out of the sum.
-    powers, inverse = (np.multiply.accumulate(np.full(len(letters), p)) for p in (_P3, np.uint64(pow(int(_P3), -1, 2**64))))
-    c = gram_keys((np.add.reduceat((letters + _P5) * _P2 * powers, starts) * inverse[starts] * _P3).view(np.int64))
+    powers, inverse = _powers(max(len(joined), 2 * CACHED_BYTES))
+    letters = (joined.astype(np.uint64) + _P5) * _P2
+    letters *= powers[: len(joined)]
+    letters *= kinds != _SPACE
+    sums = np.append(np.uint64(0), np.cumsum(letters))[np.append(starts, len(letters))]
+    c = gram_keys((np.diff(sums) * inverse[starts] * _P3).view(np.int64))
     b, a = np.empty_like(c), np.empty_like(c)
     b[1:], a[2:] = c[:-1], c[:-2]
     opening = (np.cumsum(n_words) - n_words)[n_words > 0]
@@ -153,9 +172,12 @@ def _count_trigrams(part: int, parts: int, shards: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in _in_slices(batches):
-            a, b, c, _ = trigrams_of(texts)
-            own = b.view(np.uint64) % np.uint64(parts) == part
-            a, b, c = a[own], b[own], c[own]
+            found = []
+            for few in _few_at_once(texts):
+                a, b, c, _ = trigrams_of(few)
+                own = b.view(np.uint64) % np.uint64(parts) == part
+                found.append((a[own], b[own], c[own]))
+            a, b, c = (np.concatenate(x) for x in zip(*found))
             order, first = _in_order(gram_keys(a, b, c))
             at = order[first]
             a, b, c, n = a[at], b[at], c[at], np.diff(np.append(np.flatnonzero(first), len(order)))
@@ -163,7 +185,7 @@ def _count_trigrams(part: int, parts: int, shards: int):
             order = np.lexsort((b, shard))
             words, n, ends = np.stack([b, a, c])[:, order], n[order], np.searchsorted(shard[order], np.arange(shards + 1))
             rows = [
-                {"shard": s, "size": j - i, "words": pa.compress(words[:, i:j].tobytes(), "zstd", asbytes=True), "counts": _packed(n[i:j])}
+                {"shard": s, "size": j - i, "words": pa.compress(words[:, i:j].tobytes(), "zstd", asbytes=True), "counts": _packed_counts(n[None, i:j])}
                 for s, (i, j) in enumerate(pairwise(ends.tolist())) if i < j
             ]
             yield from pa.Table.from_pylist(rows, _TRIGRAMS).to_batches()
@@ -172,7 +194,7 @@ def _count_trigrams(part: int, parts: int, shards: int):
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """64- or 32-bit numbers, compressed with their first bytes together, then their second, and so on."""
+    """Numbers, compressed with their first bytes together, then their second, and so on."""
     return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T), "zstd", asbytes=True)
 
 
@@ -182,6 +204,20 @@ def _unpacked(packed: bytes, n: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(raw.reshape(size, n).T).view(kind).ravel()
 
 
+_WIDTHS = {1: np.uint8, 2: np.uint16, 4: np.uint32, 8: np.int64}
+
+
+def _packed_counts(counts: np.ndarray) -> bytes:
+    """Rows of counts in as many bytes each as the largest of all needs; the first byte tells how many."""
+    largest = int(counts.max(initial=0))
+    width = next(w for w, kind in _WIDTHS.items() if largest <= np.iinfo(kind).max)
+    return bytes([width]) + _packed(counts.astype(_WIDTHS[width]).ravel())
+
+
+def _unpacked_counts(packed: bytes, kinds: int, n: int) -> np.ndarray:
+    return _unpacked(packed[1:], kinds * n, _WIDTHS[packed[0]]).reshape(kinds, n)
+
+
 def _packed_keys(keys: np.ndarray) -> bytes:
     """Ordered keys by their distances, which have fewer bytes."""
     return _packed(np.diff(keys, prepend=np.int64(0)))
@@ -202,13 +238,13 @@ def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     first = np.diff(keys, prepend=keys[:1] - 1) != 0
     if first.all():
         return keys, counts
-    return keys[first], np.add.reduceat(counts, np.flatnonzero(first), axis=1)
+    return keys[first], np.add.reduceat(counts, np.flatnonzero(first), axis=1, dtype=np.int64)
 
 
 def _described(shard: int, words: int, keys: np.ndarray, counts: np.ndarray) -> dict:
     own = counts[0]
     return {
-        "shard": shard, "words": words, "size": len(keys), "keys": _packed_keys(keys), "counts": _packed(counts.ravel()),
+        "shard": shard, "words": words, "size": len(keys), "keys": _packed_keys(keys), "counts": _packed_counts(counts),
         "grams": int((own > 0).sum()), "sum": int(own.sum()), **{f"n{k}": int((own == k).sum()) for k in (1, 2, 3, 4)},
     }
 
@@ -221,7 +257,7 @@ def _runs(shards: int, words: int, keys: np.ndarray, counts: np.ndarray, content
     ends = _shard_bounds(keys, shards).tolist()
     return [
         {
-            "shard": s, "words": words, "size": j - i, "counts": _packed(counts[:, i:j].ravel()),
+            "shard": s, "words": words, "size": j - i, "counts": _packed_counts(counts[:, i:j]),
             "keys": _packed_keys(keys[i:j]) if content is None else pa.compress(content[:, i:j].tobytes(), "zstd", asbytes=True),
         }
         for s, (i, j) in enumerate(pairwise(ends)) if i < j
@@ -245,12 +281,12 @@ def _join_trigrams(shards: int):
         b, a, c = np.concatenate(
             [np.frombuffer(pa.decompress(r["words"], 24 * r["size"], "zstd"), np.int64).reshape(3, -1) for r in rows], axis=1
         )
-        n = np.concatenate([_unpacked(r["counts"], r["size"], np.int64) for r in rows])
+        n = np.concatenate([_unpacked_counts(r["counts"], 1, r["size"])[0] for r in rows])
         keys = gram_keys(a, b, c)
         order = np.argsort(keys, kind="stable")
         keys = keys[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        n, at = np.add.reduceat(n[order], first), order[first]
+        n, at = np.add.reduceat(n[order], first, dtype=np.int64), order[first]
         a, b, c = a[at], b[at], c[at]
         made = _runs(shards, 3, keys[first], n[None])
         made += _runs(shards, 2, *_merged(gram_keys(a, b), _continued(n)))
@@ -288,7 +324,8 @@ def _pack(shards: int):
             order = np.argsort(ends, kind="stable")
             ends = ends[order]
             first = np.flatnonzero(np.append(True, ends[1:] != ends[:-1]))
-            n = np.add.reduceat(np.concatenate([_unpacked(r["counts"], r["size"], np.int64) for r in pairs])[order], first)
+            n = np.concatenate([_unpacked_counts(r["counts"], 1, r["size"])[0] for r in pairs])[order]
+            n = np.add.reduceat(n, first, dtype=np.int64)
             b, c = b[order[first]], c[order[first]]
             keys, counts = _merged(np.append(keys, ends[first]), np.append(counts, _own(n), axis=1))
             made += _runs(shards, 1, *_merged(np.append(b, c), np.append(_continued(n), _own(np.ones_like(n)), axis=1)))
@@ -302,10 +339,10 @@ def _pack(shards: int):
 def _grams_of(model: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys and counts of a shard's n-grams of so many words, from all parts."""
     kinds = 1 if words == 3 else 5  # nothing continues a trigram
-    keys, counts = [np.zeros(0, np.int64)], [np.zeros((kinds, 0), np.int64)]
+    keys, counts = [np.zeros(0, np.int64)], [np.zeros((kinds, 0), np.uint8)]
     for row in model.filter(pc.equal(model["words"], words)).to_pylist():
         keys.append(_unpacked_keys(row["keys"], row["size"]))
-        counts.append(_unpacked(row["counts"], kinds * row["size"], np.int64).reshape(kinds, -1))
+        counts.append(_unpacked_counts(row["counts"], kinds, row["size"]))
     return _merged(np.concatenate(keys), np.concatenate(counts, axis=1))
 
 
@@ -373,18 +410,30 @@ def fit_model(trusted: DataFrame) -> Model | None:
 
 
 def _keys_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(distinct keys in order, the places in them of each word's five n-grams, words of each text)."""
-    a, b, c, n_words = trigrams_of(texts)
+    """(keys of the trigram, the pair and the word that end at each word in turn, where texts begin, words of each text).
+
+    The last two keys are those of the two words and of the word before a text.
+    """
     start = np.array([_BEFORE_TEXT])
-    keys = np.concatenate([gram_keys(a, b, c), gram_keys(b, c), c, gram_keys(start, start), start])
-    order, first = _in_order(keys)
+    no_words, found = gram_keys(start, start), []
+    for few in _few_at_once(texts):
+        _, b, c, n_words = trigrams_of(few)
+        opening = b == _BEFORE_TEXT
+        pairs = gram_keys(b, c)
+        # The two words before a word are the pair that ends there, unless a text begins.
+        trigrams = _extended(np.where(opening, no_words, np.roll(pairs, 1)).view(np.uint64), c).view(np.int64)
+        found.append((trigrams, pairs, c, opening, n_words))
+    trigrams, pairs, words, opening, n_words = (np.concatenate(x) for x in zip(*found))
+    return np.concatenate([trigrams, pairs, words, no_words, start]), opening, n_words
+
+
+def _places_of(keys: np.ndarray, order: np.ndarray, first: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where each word's trigram, the pair before it, its pair, the word before it and the word stand among the distinct keys."""
     places = np.empty(len(keys), dtype=np.int64)
     places[order] = np.cumsum(first) - 1
     three, two, one = places[:-2].reshape(3, -1)
-    # The words before a word are the last ones of the trigram before it, unless a text begins.
-    opening = b == _BEFORE_TEXT
     before_two, before_one = (np.where(opening, at, np.roll(p, 1)) for at, p in ((places[-2], two), (places[-1], one)))
-    return keys[order[first]], np.stack([three, before_two, two, before_one, one]), n_words
+    return three, before_two, two, before_one, one
 
 
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -403,6 +452,8 @@ def _ask(shards: int):
 
     def run(texts: pa.Table) -> pa.Table:
         keys, _, _ = _keys_of(texts["text"].to_pylist())
+        order, first = _in_order(keys)
+        keys = keys[order[first]]
         ends = _shard_bounds(keys, shards)
         asked = np.flatnonzero(np.diff(ends))
         return pa.table({
@@ -414,44 +465,39 @@ def _ask(shards: int):
     return run
 
 
-def _answer(discounts: tuple[tuple[float, float, float], ...]):
-    """For each row of keys their discounted counts, and the total and held-back counts of what follows them."""
-
-    def values_of(model: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
-        keys, (own, *after) = _grams_of(model, words)
-        values = np.zeros((len(keys), 3), np.float32)
-        values[:, 0] = own - np.array([0.0, *discounts[words - 1]])[np.minimum(own, 3)]
-        if after:
-            values[:, 1], values[:, 2] = after[0], np.dot(discounts[words], after[1:])
-        return keys, values
-
-    def run(asked: pa.Table, model: pa.Table) -> pa.Table:
-        found = []
-        if asked.num_rows:
-            keys, values = (np.concatenate(x) for x in zip(*(values_of(model, words) for words in (1, 2, 3))))
-            order = np.argsort(keys, kind="stable")
-            keys, values = keys[order], np.append(values[order], np.zeros((1, 3), np.float32), axis=0)
-            for packed, n in zip(asked["keys"].to_pylist(), asked["size"].to_pylist()):
-                wanted = _unpacked_keys(packed, n)
-                at = np.searchsorted(keys, wanted)
-                known = at < len(keys)
-                known[known] = keys[at[known]] == wanted[known]
-                found.append(_packed(values[np.where(known, at, len(keys))].T.ravel()))
-        return pa.table({"slice": asked["slice"], "shard": asked["shard"], "size": asked["size"], "found": pa.array(found, pa.binary())})
-
-    return run
+def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
+    """For each row of keys the counts that the model holds of them, zeros for unknown ones."""
+    found, sizes = [], asked["size"].to_pylist()
+    if sizes:
+        wanted = np.concatenate([_unpacked_keys(packed, n) for packed, n in zip(asked["keys"].to_pylist(), sizes)])
+        counts = np.zeros((5, len(wanted)), np.int64)
+        for words in (1, 2, 3):
+            keys, held = _grams_of(model, words)
+            if len(keys):
+                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                known = np.flatnonzero(keys[at] == wanted)
+                counts[: len(held), known] = held[:, at[known]]
+        found = [_packed_counts(counts[:, i:j]) for i, j in pairwise(np.cumsum([0, *sizes]).tolist())]
+    return pa.table({"slice": asked["slice"], "shard": asked["shard"], "size": asked["size"], "found": pa.array(found, pa.binary())})
 
 
-def _score(total: float, unseen: float, keep: tuple[str, ...]):
+def _score(model: Model, keep: tuple[str, ...]):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        _, places, n_words = _keys_of(texts["text"].to_pylist())
+        keys, opening, n_words = _keys_of(texts["text"].to_pylist())
+        three, before_two, two, before_one, one = _places_of(keys, *_in_order(keys), opening)
         answers = answers.sort_by("shard")
-        parts = [_unpacked(f, 3 * n, np.float32).reshape(3, n) for f, n in zip(answers["found"].to_pylist(), answers["size"].to_pylist())]
-        values = np.concatenate([np.zeros((3, 0), np.float32), *parts], axis=1).T
-        p = values[places[4], 0] / total + unseen
-        for gram, context in ((2, 3), (0, 1)):
-            own, (_, after, held_back) = values[places[gram], 0], values[places[context]].T
-            p = np.where(after > 0, (own + held_back * p) / np.maximum(after, 1), p)
+        parts = [_unpacked_counts(f, 5, n) for f, n in zip(answers["found"].to_pylist(), answers["size"].to_pylist())]
+        own, after, *by_count = np.concatenate([np.zeros((5, 0), np.uint8), *parts], axis=1)
+        after = after.astype(np.float32)
+
+        def discounted(words: int) -> np.ndarray:
+            return (own - np.array([0.0, *model.discounts[words - 1]])[np.minimum(own, 3)]).astype(np.float32)
+
+        p = discounted(1)[one] / model.total + model.unseen
+        for words, gram, context in ((2, two, before_one), (3, three, before_two)):
+            held_back = np.dot(model.discounts[words - 1], by_count).astype(np.float32)[context]
+            total = after[context]
+            p = np.where(total > 0, (discounted(words)[gram] + held_back * p) / np.maximum(total, 1), p)
         sums = np.concatenate([[0.0], np.cumsum(np.log2(p), dtype=np.float64)])
         ends = np.cumsum(n_words)
         bits = -(sums[ends] - sums[ends - n_words]) / np.maximum(n_words, 1)
@@ -479,9 +525,9 @@ def perplexities(docs: DataFrame, model: Model, *keep: str) -> DataFrame:
         asked = some.groupBy("slice").applyInArrow(_ask(model.shards), "slice long, shard int, size long, keys binary")
         answers = (
             asked.groupBy("shard").cogroup(spark.table(model.table).groupBy("shard"))
-            .applyInArrow(_answer(model.discounts), "slice long, shard int, size long, found binary")
+            .applyInArrow(_answer, "slice long, shard int, size long, found binary")
         )
-        scored = some.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(_score(model.total, model.unseen, keep), schema)
+        scored = some.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(_score(model, keep), schema)
         with shuffles_removed(spark):
             scored.write.mode("append").parquet(folder)
     return spark.read.schema(schema).parquet(folder)

@@ -10,6 +10,8 @@ from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 
@@ -204,6 +206,19 @@ def test_perplexities_in_rounds_leave_only_results_on_disk(spark, monkeypatch):
     assert all(np.isclose(in_rounds[i].perplexity, r.perplexity) and in_rounds[i].kept == r.kept for i, r in whole.items())
 
 
+def test_answers_are_much_smaller_than_questions(spark):
+    draw = random.Random(12)
+    words = [f"w{i}" for i in range(5000)]
+    texts = [" ".join(draw.choices(words, [1 / (i + 1) for i in range(5000)], k=300)).encode() for _ in range(400)]
+    model = language_model.fit_model(spark.createDataFrame([(bytearray(t),) for t in texts[:200]], "text binary"))
+    grams = spark.table(model.table).toArrow()
+    asked = language_model._ask(model.shards)(pa.table({"slice": pa.array([0] * 200, pa.int64()), "text": pa.array(texts[200:], pa.binary())}))
+    shards = [[t.filter(pc.equal(t["shard"], s)) for t in (asked, grams)] for s in range(model.shards)]
+    answered = pa.concat_tables([language_model._answer(*tables) for tables in shards])
+    size = lambda column: sum(map(len, column.to_pylist()))
+    assert answered["size"].to_pylist() == asked["size"].to_pylist() and size(answered["found"]) < 0.3 * size(asked["keys"])
+
+
 def test_word_probabilities_sum_to_one(spark):
     trusted = ["the cat sat on the mat, the end", "a hat", "猫 the cat"]
     model = language_model.fit_model(spark.createDataFrame([(bytearray(t.encode()),) for t in trusted], "text binary"))
