@@ -105,7 +105,8 @@ def parse_export(export: DataFrame, codepage: str = "cp1251") -> DataFrame:
     typed columns (such as dropping incomplete rows) stay above it: a filter pushed below
     would repeat the CSV parse for every column it tests. Each line is parsed once.
     """
-    split = split_lines(export, codepage)
+    lines = decode_lines(export.where(F.col("line_no") != 0), codepage)
+    split = lines.select("file_name", "line_no", "received_at", F.inline(F.array(F.struct(text_fields(F.col("line")).alias("fields")))))
     typed = F.struct(*[typed_field(name, F.col("fields")[name]).alias(name) for name in FIELD_NAMES])
     return split.select("file_name", "line_no", "received_at", F.inline(F.array(typed)))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry.jobs.common import Outputs
 from quarry.plans import exports as q
-from quarry.sources.exports import FIELD_NAMES, decimal_number, whole_number
+from quarry.sources.exports import FIELD_NAMES, decimal_number, parse_export, whole_number
 from tests import export_python_reading as ref
 
 
@@ -240,3 +240,8 @@ def test_numbers_are_read_by_one_match_and_a_cast(spark):
     assert [r.i for r in found.sort("n").collect()] == [7, 0, 12, 5] + [None] * 9
     assert [r.d for r in found.sort("n").collect()] == [7.0, 0.0, 12.0, 5.0, 99999999999.0, 1.5, -0.0005, 5.0] + [None] * 5
     assert "regexp_extract" not in str(read)
+
+
+def test_typed_lines_do_not_count_their_fields(spark, sf001):
+    parsed = parse_export(spark.read.parquet(f"{sf001}/listing_export.parquet"))
+    assert "regexp_replace" not in parsed._jdf.queryExecution().optimizedPlan().toString()
