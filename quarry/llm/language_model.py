@@ -22,7 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -35,10 +35,11 @@ LANGUAGE_SHARES = 256
 QUANTILE = 0.99
 SLICE_BYTES = 4_000_000
 CACHED_BYTES = 50_000
+COUNTED_AT_ONCE = 1_000_000
 # Bytes of trusted text that a shard of the model stands for.
 LEAST_SHARDS, SHARD_BYTES = 64, 8_000_000
 # Parts in which the model is counted, rounds in which texts are scored, and the least text for another one.
-PARTS, ROUNDS, PART_BYTES = 10, 12, 8_000_000
+PARTS, ROUNDS, PART_BYTES = 10, 7, 8_000_000
 
 _SPACE, _SINGLE, _LETTER = 0, 1, 2
 # Scripts written without spaces: each character counts as a word.
@@ -159,9 +160,59 @@ def _in_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, first
 
 
+_WORDS = pa.schema([("bytes", pa.int64()), ("size", pa.int64()), ("words", pa.binary()), ("places", pa.binary())])
+
+
+def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each slice of texts: its distinct words, frequent ones first, and the place there of each word in turn.
+
+    Two empty words stand before each text.
+    """
+    for texts in _in_slices(batches):
+        found = []
+        for few in _few_at_once(texts):
+            _, _, c, n_words = trigrams_of(few)
+            found.append(np.insert(c, np.repeat((np.cumsum(n_words) - n_words)[n_words > 0], 2), _BEFORE_TEXT))
+        words = np.concatenate(found)
+        order, first = _in_order(words)
+        starts = np.flatnonzero(first)
+        by_count = np.argsort(-np.diff(np.append(starts, len(words))))
+        rank, places = np.empty_like(by_count), np.empty_like(words)
+        rank[by_count] = np.arange(len(by_count))
+        places[order] = rank[np.cumsum(first) - 1]
+        row = {
+            "bytes": sum(map(len, texts)), "size": len(words),
+            "words": words[order[starts[by_count]]].tobytes(), "places": _packed_counts(places[None]),
+        }
+        yield from pa.Table.from_pylist([row], _WORDS).to_batches()
+
+
 _TRIGRAMS = pa.schema([("shard", pa.int32()), ("size", pa.int64()), ("words", pa.binary()), ("counts", pa.binary())])
 
 
+def _trigrams_around(part: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Of each row of numbered words, the trigrams whose middle word belongs to a part of all words."""
+    for numbered in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+        words = np.frombuffer(numbered["words"], np.int64)
+        places = _unpacked_counts(numbered["places"], 1, numbered["size"])[0]
+        own = words.view(np.uint64) % np.uint64(parts) == part
+        at = np.flatnonzero(own[places[1:-1]] & (words != _BEFORE_TEXT)[places[2:]])
+        yield np.stack([words[places[at + i]] for i in range(3)])
+
+
+def _many_at_once(found: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Arrays of trigrams joined to about ``COUNTED_AT_ONCE`` each, so that few repeat between them."""
+    waiting, size = [], 0
+    for trigrams in found:
+        waiting.append(trigrams)
+        size += trigrams.shape[1]
+        if size >= COUNTED_AT_ONCE:
+            yield np.concatenate(waiting, axis=1)
+            waiting, size = [], 0
+    if size:
+        yield np.concatenate(waiting, axis=1)
+
+
 def _count_trigrams(part: int, parts: int, shards: int):
     """Counts of the trigrams whose middle word belongs to one of several parts of all words.
 
@@ -171,18 +222,12 @@ def _count_trigrams(part: int, parts: int, shards: int):
     low = (1 << bits // 2) - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in _in_slices(batches):
-            found = []
-            for few in _few_at_once(texts):
-                a, b, c, _ = trigrams_of(few)
-                own = b.view(np.uint64) % np.uint64(parts) == part
-                found.append((a[own], b[own], c[own]))
-            a, b, c = (np.concatenate(x) for x in zip(*found))
+        for a, b, c in _many_at_once(_trigrams_around(part, parts, batches)):
             order, first = _in_order(gram_keys(a, b, c))
             at = order[first]
             a, b, c, n = a[at], b[at], c[at], np.diff(np.append(np.flatnonzero(first), len(order)))
             shard = _shard_of(b, shards) & ~low | _shard_of(a, shards) & low
-            order = np.lexsort((b, shard))
+            order, _ = _in_order(shard << 63 - bits | (b.view(np.uint64) >> np.uint64(bits + 1)).view(np.int64))
             words, n, ends = np.stack([b, a, c])[:, order], n[order], np.searchsorted(shard[order], np.arange(shards + 1))
             rows = [
                 {"shard": s, "size": j - i, "words": pa.compress(words[:, i:j].tobytes(), "zstd", asbytes=True), "counts": _packed_counts(n[None, i:j])}
@@ -233,7 +278,9 @@ _GRAMS = pa.schema([("shard", pa.int32()), ("words", pa.int32()), ("keys", pa.bi
 
 def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with the sums of their counts."""
-    order = np.argsort(keys, kind="stable")
+    if (keys[1:] > keys[:-1]).all():
+        return keys, counts
+    order = np.argsort(keys)
     keys, counts = keys[order], counts[:, order]
     first = np.diff(keys, prepend=keys[:1] - 1) != 0
     if first.all():
@@ -283,7 +330,7 @@ def _join_trigrams(shards: int):
         )
         n = np.concatenate([_unpacked_counts(r["counts"], 1, r["size"])[0] for r in rows])
         keys = gram_keys(a, b, c)
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         keys = keys[order]
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
         n, at = np.add.reduceat(n[order], first, dtype=np.int64), order[first]
@@ -291,7 +338,7 @@ def _join_trigrams(shards: int):
         made = _runs(shards, 3, keys[first], n[None])
         made += _runs(shards, 2, *_merged(gram_keys(a, b), _continued(n)))
         pairs = gram_keys(b, c)
-        order = np.argsort(pairs, kind="stable")
+        order = np.argsort(pairs)
         pairs = pairs[order]
         first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
         times = np.diff(np.append(first, len(pairs)))
@@ -321,7 +368,7 @@ def _pack(shards: int):
                 [np.frombuffer(pa.decompress(r["keys"], 16 * r["size"], "zstd"), np.int64).reshape(2, -1) for r in pairs], axis=1
             )
             ends = gram_keys(b, c)
-            order = np.argsort(ends, kind="stable")
+            order = np.argsort(ends)
             ends = ends[order]
             first = np.flatnonzero(np.append(True, ends[1:] != ends[:-1]))
             n = np.concatenate([_unpacked_counts(r["counts"], 1, r["size"])[0] for r in pairs])[order]
@@ -346,10 +393,15 @@ def _grams_of(model: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
     return _merged(np.concatenate(keys), np.concatenate(counts, axis=1))
 
 
-def _join_words(model: pa.Table) -> pa.Table:
-    """A shard's rows with those of single words, which come from all shards and parts, made one."""
-    words = pa.Table.from_pylist([_described(model["shard"][0].as_py(), 1, *_grams_of(model, 1))], _GRAMS)
-    return pa.concat_tables([model.filter(pc.greater(model["words"], 1)).cast(_GRAMS), words])
+def _join_parts(*words: int):
+    """A shard's rows, with one row for all n-grams of each of these numbers of words."""
+
+    def run(model: pa.Table) -> pa.Table:
+        joined = [_described(model["shard"][0].as_py(), n, *_grams_of(model, n)) for n in words]
+        others = model.filter(pc.invert(pc.is_in(model["words"], pa.array(words, pa.int32()))))
+        return pa.concat_tables([others.select(_GRAMS.names).cast(_GRAMS), pa.Table.from_pylist(joined, _GRAMS)])
+
+    return run
 
 
 def _discounts(by_count: Row) -> tuple[float, float, float]:
@@ -378,41 +430,64 @@ def _text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.length("text"))).first()[0] or 0
 
 
-def fit_model(trusted: DataFrame) -> Model | None:
+def _save_words(texts: DataFrame, ids: DataFrame | None) -> str:
+    """A table of the texts' numbered words, made in parts so that only a part of all texts is shuffled at a time."""
+    table, parts = f"quarry_words_{uuid.uuid4().hex[:12]}", 1 if ids is None else min(PARTS, 1 + _text_bytes(texts) // PART_BYTES)
+    for part in range(parts):
+        some = texts
+        if ids is not None:
+            # A merge join at every size: disk use then follows the input instead of jumping when the ids outgrow a broadcast.
+            some = texts.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).join(ids.hint("merge"), "id")
+        with shuffles_removed(texts.sparkSession):
+            numbered = some.select("text").mapInArrow(_number_words, from_arrow_schema(_WORDS))
+            numbered.write.mode("append").format("parquet").saveAsTable(table)
+    return table
+
+
+def fit_model(trusted: DataFrame, ids: DataFrame | None = None) -> Model | None:
     """The model of all texts in column ``text`` (UTF-8 bytes); None if they hold no word.
 
-    Trigrams are counted in up to ``PARTS`` parts, one after the other, so that only a part of
+    With ``ids``, only texts whose ``id`` is among them count. Words are read from the texts once. Trigrams
+    are then counted in up to ``PARTS`` parts, one after the other, so that only a part of
     them lies uncompressed on disk. The table stays until it is dropped.
     """
-    spark, size = trusted.sparkSession, _text_bytes(trusted)
+    spark, words = trusted.sparkSession, _save_words(trusted, ids)
+    size = spark.table(words).agg(F.sum("bytes")).first()[0] or 0
     shards, parts = LEAST_SHARDS, min(PARTS, 1 + size // PART_BYTES)
     while shards * SHARD_BYTES < size:
         shards *= 2
     table, buckets = f"quarry_ngrams_{uuid.uuid4().hex[:12]}", shards // 4
+
+    def save(grams: DataFrame, whole: Column) -> None:
+        with shuffles_removed(spark):
+            rows = grams.withColumn("whole", whole).write.mode("append").partitionBy("whole").bucketBy(buckets, "shard")
+            rows.format("parquet").saveAsTable(table)
+
     for part in range(parts):
         # All trigrams around a middle word are in one part, and so are all that end in a pair of words.
-        counted = trusted.select("text").mapInArrow(_count_trigrams(part, parts, shards), from_arrow_schema(_TRIGRAMS))
+        counted = spark.table(words).mapInArrow(_count_trigrams(part, parts, shards), from_arrow_schema(_TRIGRAMS))
         joined = counted.groupBy("shard").applyInArrow(_join_trigrams(shards), from_arrow_schema(_GRAMS))
         packed = joined.groupBy("shard").applyInArrow(_pack(shards), from_arrow_schema(_GRAMS))
-        packed = packed.repartition(buckets, "shard").groupBy("shard").applyInArrow(_join_words, from_arrow_schema(_GRAMS))
-        with shuffles_removed(spark):
-            packed.write.mode("append").bucketBy(buckets, "shard").format("parquet").saveAsTable(table)
-    grams = spark.table(table)
-    sums = [F.sum(c).alias(c) for c in _SUMS]
-    by_words = {r.words: r for r in grams.where("words > 1").groupBy("words").agg(*sums).collect()}
-    whole = grams.where("words = 1").groupBy("shard").applyInArrow(_join_words, from_arrow_schema(_GRAMS)).agg(*sums).first()
-    if not whole.grams:
+        packed = packed.repartition(buckets, "shard").groupBy("shard").applyInArrow(_join_parts(1), from_arrow_schema(_GRAMS))
+        save(packed, F.col("words") == 3)
+    spark.sql(f"DROP TABLE {words}")
+    # Several parts count the same words and pairs. Joined once, they take less disk, and no reader joins them again.
+    in_parts = spark.table(table).where("NOT whole").groupBy("shard")
+    save(in_parts.applyInArrow(_join_parts(1, 2), from_arrow_schema(_GRAMS)), F.lit(True))
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (whole = false)")
+    sums = {r.words: r for r in spark.table(table).groupBy("words").agg(*[F.sum(c).alias(c) for c in _SUMS]).collect()}
+    if not sums or not sums[1].grams:
         spark.sql(f"DROP TABLE {table}")
         return None
-    discounts = _discounts(whole), _discounts(by_words[2]), _discounts(by_words[3])
-    held_back = np.dot(discounts[0], [whole.n1, whole.n2, whole.grams - whole.n1 - whole.n2])
-    return Model(table, shards, discounts, float(whole["sum"]), float(held_back) / whole["sum"] / (whole.grams + 1))
+    single, discounts = sums[1], tuple(_discounts(sums[n]) for n in (1, 2, 3))
+    held_back = np.dot(discounts[0], [single.n1, single.n2, single.grams - single.n1 - single.n2])
+    return Model(table, shards, discounts, float(single["sum"]), float(held_back) / single["sum"] / (single.grams + 1))
 
 
-def _keys_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _keys_of(texts: list[bytes]) -> tuple[dict[int, np.ndarray], np.ndarray, np.ndarray]:
     """(keys of the trigram, the pair and the word that end at each word in turn, where texts begin, words of each text).
 
-    The last two keys are those of the two words and of the word before a text.
+    The last pair and the last word are those before a text.
     """
     start = np.array([_BEFORE_TEXT])
     no_words, found = gram_keys(start, start), []
@@ -424,16 +499,15 @@ def _keys_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         trigrams = _extended(np.where(opening, no_words, np.roll(pairs, 1)).view(np.uint64), c).view(np.int64)
         found.append((trigrams, pairs, c, opening, n_words))
     trigrams, pairs, words, opening, n_words = (np.concatenate(x) for x in zip(*found))
-    return np.concatenate([trigrams, pairs, words, no_words, start]), opening, n_words
+    return {3: trigrams, 2: np.append(pairs, no_words), 1: np.append(words, start)}, opening, n_words
 
 
-def _places_of(keys: np.ndarray, order: np.ndarray, first: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Where each word's trigram, the pair before it, its pair, the word before it and the word stand among the distinct keys."""
+def _places_of(keys: np.ndarray) -> np.ndarray:
+    """Where each key stands among the distinct keys in order."""
+    order, first = _in_order(keys)
     places = np.empty(len(keys), dtype=np.int64)
     places[order] = np.cumsum(first) - 1
-    three, two, one = places[:-2].reshape(3, -1)
-    before_two, before_one = (np.where(opening, at, np.roll(p, 1)) for at, p in ((places[-2], two), (places[-1], one)))
-    return three, before_two, two, before_one, one
+    return places
 
 
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -447,57 +521,68 @@ def _shard_bounds(keys: np.ndarray, shards: int) -> np.ndarray:
     return np.append(np.searchsorted(keys, firsts), len(keys))
 
 
+_ASKED = pa.schema([("slice", pa.int64()), ("shard", pa.int32()), ("words", pa.int32()), ("size", pa.int64()), ("keys", pa.binary())])
+
+
 def _ask(shards: int):
-    """The distinct n-gram keys of a slice's texts, a row for each shard."""
+    """The distinct n-gram keys of a slice's texts, a row for each shard and number of words."""
 
     def run(texts: pa.Table) -> pa.Table:
-        keys, _, _ = _keys_of(texts["text"].to_pylist())
-        order, first = _in_order(keys)
-        keys = keys[order[first]]
-        ends = _shard_bounds(keys, shards)
-        asked = np.flatnonzero(np.diff(ends))
-        return pa.table({
-            "slice": pa.array([texts["slice"][0].as_py()] * len(asked), pa.int64()), "shard": pa.array(asked, pa.int32()),
-            "size": pa.array(np.diff(ends)[asked], pa.int64()),
-            "keys": pa.array([_packed_keys(keys[ends[s] : ends[s + 1]]) for s in asked], pa.binary()),
-        })
+        slice_, rows = texts["slice"][0].as_py(), []
+        for words, keys in _keys_of(texts["text"].to_pylist())[0].items():
+            order, first = _in_order(keys)
+            keys = keys[order[first]]
+            for shard, (i, j) in enumerate(pairwise(_shard_bounds(keys, shards).tolist())):
+                if i < j:
+                    rows.append({"slice": slice_, "shard": shard, "words": words, "size": j - i, "keys": _packed_keys(keys[i:j])})
+        return pa.Table.from_pylist(sorted(rows, key=lambda r: r["shard"]), _ASKED)
 
     return run
 
 
 def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
     """For each row of keys the counts that the model holds of them, zeros for unknown ones."""
-    found, sizes = [], asked["size"].to_pylist()
-    if sizes:
-        wanted = np.concatenate([_unpacked_keys(packed, n) for packed, n in zip(asked["keys"].to_pylist(), sizes)])
-        counts = np.zeros((5, len(wanted)), np.int64)
-        for words in (1, 2, 3):
-            keys, held = _grams_of(model, words)
-            if len(keys):
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                known = np.flatnonzero(keys[at] == wanted)
-                counts[: len(held), known] = held[:, at[known]]
-        found = [_packed_counts(counts[:, i:j]) for i, j in pairwise(np.cumsum([0, *sizes]).tolist())]
-    return pa.table({"slice": asked["slice"], "shard": asked["shard"], "size": asked["size"], "found": pa.array(found, pa.binary())})
+    found, rows = [b""] * asked.num_rows, asked.select(["words", "size", "keys"]).to_pylist()
+    for words in {r["words"] for r in rows}:
+        own = [i for i, r in enumerate(rows) if r["words"] == words]
+        wanted = np.concatenate([_unpacked_keys(rows[i]["keys"], rows[i]["size"]) for i in own])
+        keys, held = _grams_of(model, words)
+        counts = np.zeros((len(held), len(wanted)), held.dtype)
+        if len(keys):
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            known = np.flatnonzero(keys[at] == wanted)
+            counts[:, known] = held[:, at[known]]
+        for i, (first, end) in zip(own, pairwise(np.cumsum([0, *(rows[i]["size"] for i in own)]).tolist())):
+            found[i] = _packed_counts(counts[:, first:end])
+    return asked.drop_columns("keys").append_column("found", pa.array(found, pa.binary()))
+
+
+def _answers_of(answers: pa.Table, words: int) -> np.ndarray:
+    """Counts of a slice's distinct n-grams of so many words, in the order of their keys."""
+    kinds = 1 if words == 3 else 5
+    rows = answers.filter(pc.equal(answers["words"], words)).sort_by("shard").select(["found", "size"]).to_pylist()
+    return np.concatenate([np.zeros((kinds, 0), np.uint8), *(_unpacked_counts(r["found"], kinds, r["size"]) for r in rows)], axis=1)
 
 
 def _score(model: Model, keep: tuple[str, ...]):
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         keys, opening, n_words = _keys_of(texts["text"].to_pylist())
-        three, before_two, two, before_one, one = _places_of(keys, *_in_order(keys), opening)
-        answers = answers.sort_by("shard")
-        parts = [_unpacked_counts(f, 5, n) for f, n in zip(answers["found"].to_pylist(), answers["size"].to_pylist())]
-        own, after, *by_count = np.concatenate([np.zeros((5, 0), np.uint8), *parts], axis=1)
-        after = after.astype(np.float32)
+        places = {words: _places_of(k) for words, k in keys.items()}
+        counts = {words: _answers_of(answers, words) for words in keys}
 
         def discounted(words: int) -> np.ndarray:
-            return (own - np.array([0.0, *model.discounts[words - 1]])[np.minimum(own, 3)]).astype(np.float32)
-
-        p = discounted(1)[one] / model.total + model.unseen
-        for words, gram, context in ((2, two, before_one), (3, three, before_two)):
+            own = counts[words][0]
+            kept = (own - np.array([0.0, *model.discounts[words - 1]])[np.minimum(own, 3)]).astype(np.float32)
+            return kept[places[words][: len(opening)]]
+
+        p = discounted(1) / model.total + model.unseen
+        for words in (2, 3):
+            _, after, *by_count = counts[words - 1]
+            before = places[words - 1]
+            context = np.where(opening, before[-1], np.roll(before[:-1], 1))
             held_back = np.dot(model.discounts[words - 1], by_count).astype(np.float32)[context]
-            total = after[context]
-            p = np.where(total > 0, (discounted(words)[gram] + held_back * p) / np.maximum(total, 1), p)
+            total = after.astype(np.float32)[context]
+            p = np.where(total > 0, (discounted(words) + held_back * p) / np.maximum(total, 1), p)
         sums = np.concatenate([[0.0], np.cumsum(np.log2(p), dtype=np.float64)])
         ends = np.cumsum(n_words)
         bits = -(sums[ends] - sums[ends - n_words]) / np.maximum(n_words, 1)
@@ -522,10 +607,10 @@ def perplexities(docs: DataFrame, model: Model, *keep: str) -> DataFrame:
     schema, folder = f"id long, perplexity double{kept}", fresh_folder(spark, "perplexities")
     for i in range(rounds):
         some = texts.where(F.col("slice") % rounds == i)
-        asked = some.groupBy("slice").applyInArrow(_ask(model.shards), "slice long, shard int, size long, keys binary")
+        asked = some.groupBy("slice").applyInArrow(_ask(model.shards), from_arrow_schema(_ASKED))
         answers = (
             asked.groupBy("shard").cogroup(spark.table(model.table).groupBy("shard"))
-            .applyInArrow(_answer, "slice long, shard int, size long, found binary")
+            .applyInArrow(_answer, "slice long, shard int, words int, size long, found binary")
         )
         scored = some.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(_score(model, keep), schema)
         with shuffles_removed(spark):
@@ -533,17 +618,6 @@ def perplexities(docs: DataFrame, model: Model, *keep: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder)
 
 
-def _save_trusted(texts: DataFrame, ids: DataFrame) -> str:
-    """A table of the texts with one of ``ids``, made in parts so that only a part of all texts is shuffled at a time."""
-    table, parts = f"quarry_trusted_{uuid.uuid4().hex[:12]}", min(ROUNDS, 1 + _text_bytes(texts) // PART_BYTES)
-    for part in range(parts):
-        # A merge join at every size: disk use then follows the input instead of jumping when the labels outgrow a broadcast.
-        some = texts.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == part).join(ids.hint("merge"), "id").select("text")
-        with shuffles_removed(texts.sparkSession):
-            some.write.mode("append").format("parquet").option("compression", "zstd").saveAsTable(table)
-    return table
-
-
 def classify(
     docs: DataFrame,
     labels: DataFrame,
@@ -568,9 +642,7 @@ def classify(
     language = F.col(language_column).cast("string").alias("lang")
     texts = raw_text(docs, id_column, text_column, language)
     spark = docs.sparkSession
-    table = _save_trusted(texts, trusted.where(~held_out))
-    model = fit_model(spark.table(table))
-    spark.sql(f"DROP TABLE {table}")
+    model = fit_model(texts, trusted.where(~held_out))
     if model is None:
         return texts.select(
             "id", "lang", F.lit(None).cast("double").alias("perplexity"), F.lit(None).cast("double").alias("threshold"),

@@ -206,6 +206,18 @@ def test_perplexities_in_rounds_leave_only_results_on_disk(spark, monkeypatch):
     assert all(np.isclose(in_rounds[i].perplexity, r.perplexity) and in_rounds[i].kept == r.kept for i, r in whole.items())
 
 
+def test_model_counted_in_parts_holds_each_gram_once(spark, monkeypatch):
+    draw = random.Random(14)
+    texts = [(bytearray(prose(draw, 300).encode()),) for _ in range(60)]
+    monkeypatch.setattr(language_model, "PART_BYTES", 20_000)
+    model = language_model.fit_model(spark.createDataFrame(texts, "text binary"))
+    grams = spark.table(model.table).toArrow()
+    for words in (1, 2, 3):
+        rows = grams.filter(pc.equal(grams["words"], words)).to_pylist()
+        keys = np.concatenate([language_model._unpacked_keys(r["keys"], r["size"]) for r in rows])
+        assert len(keys) and len(np.unique(keys)) == len(keys)
+
+
 def test_answers_are_much_smaller_than_questions(spark):
     draw = random.Random(12)
     words = [f"w{i}" for i in range(5000)]
